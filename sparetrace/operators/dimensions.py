@@ -11,6 +11,21 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Reference SQL (DuckDB) of the location lookup, over the raw source tables.
+ORG_COORDINATES_SQL = """WITH pl AS (SELECT DISTINCT * FROM places),
+city AS (SELECT country_code, city, min((latitude, longitude)) AS c FROM pl WHERE city IS NOT NULL
+         GROUP BY country_code, city),
+ctry AS (SELECT country_code, min((latitude, longitude)) AS k FROM pl WHERE city IS NULL GROUP BY country_code)
+SELECT o.org,
+  CASE WHEN o.latitude IS NOT NULL AND o.longitude IS NOT NULL THEN o.latitude
+       WHEN ci.c IS NOT NULL THEN ci.c[1] ELSE co.k[1] END AS latitude,
+  CASE WHEN o.latitude IS NOT NULL AND o.longitude IS NOT NULL THEN o.longitude
+       WHEN ci.c IS NOT NULL THEN ci.c[2] ELSE co.k[2] END AS longitude,
+  CASE WHEN o.latitude IS NOT NULL AND o.longitude IS NOT NULL THEN 'org'
+       WHEN ci.c IS NOT NULL THEN 'city' WHEN co.k IS NOT NULL THEN 'country' END AS source
+FROM orgs o LEFT JOIN city ci ON ci.country_code = o.country AND ci.city = o.city
+LEFT JOIN ctry co ON co.country_code = o.country"""
+
 
 def org_coordinates(orgs: DataFrame, places: DataFrame) -> DataFrame:
     """Coordinates of each org: its own, else its city's, else its country's."""

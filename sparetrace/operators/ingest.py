@@ -16,9 +16,61 @@ from pyspark.sql import functions as F
 
 from sparetrace.functions.dates import parse_mixed_date
 from sparetrace.functions.keys import is_valid_key, prime_of, strip_dot_zero
+from sparetrace.functions.sqltext import CLEAN_LEDGER, CURRENT_REPAIRS, valid_key_sql
 from sparetrace.sources.schemas import (DECLARATIONS, FAILURES, LEDGER_COLUMNS,
                                         REPAIRS_COLUMNS, column_names)
 
+# Reference SQL (DuckDB) of the ingest jobs, over the raw source tables.
+INGEST_LEDGER_SQL = f"WITH {CLEAN_LEDGER} SELECT * FROM clean"
+
+INGEST_REPAIRS_SQL = """SELECT DISTINCT ON (repair_key, extract_ts) * FROM repairs
+WHERE repair_key IS NOT NULL AND po IS NOT NULL AND extract_ts IS NOT NULL"""
+
+MERGE_REPAIR_UPDATES_SQL = f"WITH {CURRENT_REPAIRS} SELECT * FROM cur"
+
+INGEST_DECLARATIONS_SQL = """SELECT DISTINCT * FROM declarations
+WHERE declaration_date IS NOT NULL AND item IS NOT NULL AND request_number IS NOT NULL"""
+
+_PARSE_DATE = """CASE
+  WHEN regexp_matches(trim({c}), '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}$') THEN try_strptime(trim({c}), '%m/%d/%Y')::DATE
+  WHEN regexp_matches(trim({c}), '^\\d{{1,2}}/\\d{{1,2}}/\\d{{2}}$') THEN try_strptime(
+       regexp_replace(trim({c}), '/(\\d{{2}})$', '/' || CASE WHEN CAST(regexp_extract(trim({c}), '(\\d{{2}})$', 1) AS INT) >= 69
+       THEN '19' ELSE '20' END || regexp_extract(trim({c}), '(\\d{{2}})$', 1)), '%m/%d/%Y')::DATE
+  WHEN regexp_matches(trim({c}), '^\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}$') THEN try_strptime(trim({c}), '%Y-%m-%d')::DATE
+END"""
+
+INGEST_FAILURES_SQL = f"""SELECT regexp_replace(rma, '\\.0$', '') AS rma, elf_days,
+  CASE WHEN elf_days = 0 THEN 'FOA' WHEN elf_days > 0 AND elf_days < 180 THEN 'ELF'
+       WHEN elf_days >= 180 THEN 'IPFR180' ELSE label END AS label,
+  {_PARSE_DATE.format(c="elf_date")} AS elf_date,
+  {_PARSE_DATE.format(c="asset_install_date")} AS asset_install_date,
+  regexp_replace(part_no, '\\.0$', '') AS part_no, part_serial, part_description, part_item_type,
+  part_classification, supplier_name, supplier_site, family_name, product_group, product_identifier,
+  region, sub_region, program_flag, close_month, close_quarter, system_id, system_location
+FROM failures"""
+
+LOAD_TRACE_REQUESTS_SQL = f"""WITH t AS (
+  SELECT trace_id, key_type, regexp_replace(key_value, '^\\s+|\\s+$', '', 'g') AS key_value, direction, item
+  FROM trace_requests)
+SELECT min(trace_id) AS trace_id, key_type, key_value, direction, item,
+  CASE WHEN key_value = '' OR NOT {valid_key_sql('key_value')} THEN 'invalid' ELSE 'pending' END AS status
+FROM t GROUP BY key_type, key_value, direction, item"""
+
+SEED_ITEM_RESOLUTION_SQL = f"""WITH {CLEAN_LEDGER},
+req AS (SELECT trace_id, key_type, regexp_replace(key_value, '^\\s+|\\s+$', '', 'g') AS key_value, item
+        FROM trace_requests),
+idx AS (SELECT 'rma' AS key_type, rma AS key_value, item FROM clean WHERE rma IS NOT NULL
+        UNION ALL SELECT 'lpn', lpn, item FROM clean WHERE lpn IS NOT NULL
+        UNION ALL SELECT 'repair', po, item FROM clean WHERE po IS NOT NULL),
+hit AS (SELECT r.trace_id, count(*)::BIGINT AS n, list_sort(list_distinct(list(i.item))) AS items,
+          list_sort(list_distinct(list(split_part(i.item, '-', 1)))) AS primes
+        FROM req r JOIN idx i ON r.key_type = i.key_type AND r.key_value = i.key_value GROUP BY r.trace_id)
+SELECT r.trace_id, coalesce(h.n, 0)::BIGINT AS n_seed_rows, coalesce(h.items, []::VARCHAR[]) AS items,
+  coalesce(h.primes, []::VARCHAR[]) AS primes,
+  CASE WHEN h.n IS NULL THEN 'unfound' WHEN len(h.primes) > 1 AND r.item IS NULL THEN 'ambiguous'
+       ELSE 'found' END AS status
+FROM req r LEFT JOIN hit h USING (trace_id)"""
+
 LEDGER_REQUIRED = ["txn_key", "txn_day", "txn_type", "qty", "org", "item"]
 REPAIRS_REQUIRED = ["repair_key", "po", "extract_ts"]
 DECLARATIONS_REQUIRED = ["declaration_date", "item", "request_number"]

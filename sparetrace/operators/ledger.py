@@ -15,8 +15,84 @@ from pyspark.sql import functions as F
 from sparetrace.functions.keys import (BLANK, KEY_COLUMNS, blank_to_null, has,
                                        is_valid_key, prime_of)
 from sparetrace.operators.ingest import SEED_COLUMN, trim_ws
+from sparetrace.functions.sqltext import CLEAN_LEDGER, valid_key_sql
 from sparetrace.sources.schemas import LEDGER_COLUMNS
 
+_KEY_UNION = " UNION ALL ".join(
+    f"SELECT '{c}' AS key_type, {c} AS key_value, item FROM clean WHERE {valid_key_sql(c)}"
+    for c in KEY_COLUMNS)
+
+# Reference SQL (DuckDB) of the deterministic ledger jobs, over the raw source tables.
+VALID_KEYS_SQL = f"""WITH {CLEAN_LEDGER}, k AS ({_KEY_UNION})
+SELECT key_type, key_value, count(*)::BIGINT AS n_rows, count(DISTINCT item)::BIGINT AS n_items,
+       count(DISTINCT split_part(item, '-', 1))::BIGINT AS n_primes
+FROM k GROUP BY key_type, key_value"""
+
+SAME_PRIME_FILTER_SQL = f"""WITH {CLEAN_LEDGER}
+SELECT txn_key, item, split_part(item, '-', 1) AS prime FROM clean
+WHERE split_part(item, '-', 1) IN (SELECT split_part(item, '-', 1) FROM item_master)"""
+
+GROUPED_SHIPMENT_CHECK_SQL = f"""WITH {CLEAN_LEDGER}
+SELECT so, count(*)::BIGINT AS n_rows, sum(qty)::BIGINT AS net_qty, count(DISTINCT item)::BIGINT AS n_items,
+       coalesce(abs(sum(qty)) > 1, false) AS grouped
+FROM clean WHERE {valid_key_sql('so')} GROUP BY so"""
+
+FIELD_RETURNS_SQL = f"""WITH {CLEAN_LEDGER}
+SELECT txn_key, txn_day AS return_date,
+  CASE WHEN contains(upper(txn_sub_type), 'DEFECTIVE') THEN 'DEFECTIVE'
+       WHEN contains(upper(txn_sub_type), 'GOOD') THEN 'GOOD'
+       WHEN contains(upper(txn_sub_type), 'REP') THEN 'REPAIRED' ELSE 'UNKNOWN' END AS status,
+  reason, failure_description, item, engineer_id, org, rma, lpn, job, system_id, customer_id,
+  customer_name, customer_country, customer_pole, waybill, carrier
+FROM clean WHERE txn_type = 'RMA Receipt' AND (po_type IS NULL OR upper(po_type) <> 'REPAIR')"""
+
+MOVEMENT_CASES_SQL = f"""WITH {CLEAN_LEDGER}, c AS (
+SELECT txn_key, txn_type, CASE
+  WHEN txn_type = 'PO Receipt' AND po_type = 'DEFECTIVE' THEN 'Defective'
+  WHEN txn_type = 'PO Receipt' AND po_type = 'REPAIR' THEN 'Repair_supplier'
+  WHEN txn_type = 'PO Receipt' AND po_type = 'Affiliate' THEN 'Allocation'
+  WHEN txn_type = 'PO Receipt' AND po_type = 'HARVEST' THEN 'Harvest'
+  WHEN txn_type IN ('RMA Receipt', 'GPO RMA Receipt') AND so_type = 'GPO_US_CUST_RETURN' THEN 'DCOS'
+  WHEN txn_type = 'RMA Receipt' AND coalesce(contains(txn_sub_type, 'Repair'), false)
+       AND coalesce(contains(subinventory, 'STR'), false) THEN 'RDE'
+  WHEN txn_type = 'RMA Receipt' AND coalesce(contains(txn_sub_type, 'Repair'), false) THEN 'Repair'
+  WHEN txn_type = 'RMA Receipt' THEN 'RMA'
+  WHEN txn_type IN ('PO Receipt', 'RMA Receipt', 'GPO RMA Receipt') THEN 'Supplier'
+  WHEN txn_type = 'Sales order issue' AND coalesce(contains(txn_sub_type, 'Repair shipments'), false)
+       THEN 'Repair_supplier'
+  WHEN txn_type = 'Sales order issue' AND coalesce(contains(so_type, 'GPO') AND contains(so_type, 'FE')
+       AND contains(so_type, 'SHIPMENT'), false) THEN 'Dropship'
+  WHEN txn_type = 'Sales order issue' AND coalesce(contains(so_type, 'GPO') AND contains(so_type, 'DEF')
+       AND contains(so_type, 'AFFL'), false) THEN 'Defective'
+  WHEN txn_type = 'Sales order issue' AND coalesce(contains(so_type, 'GPO') AND contains(so_type, 'DCOS')
+       AND contains(so_type, 'SHIP'), false) THEN 'DCOS'
+  WHEN txn_type = 'Sales order issue' AND coalesce(contains(txn_category, 'Rebalancing'), false)
+       AND sopo_type = 'GOOD' AND pivot_code = 'Defective' THEN 'Defective'
+  WHEN txn_type = 'Sales order issue' AND coalesce(contains(txn_category, 'Rebalancing'), false)
+       AND sopo_type = 'GOOD' AND pivot_code = 'GIT' THEN 'Rebalancing'
+  WHEN txn_type = 'Sales order issue' AND coalesce(contains(txn_description, 'Allocation OU'), false)
+       THEN 'Allocation'
+END AS "case" FROM clean)
+SELECT txn_key, "case", CASE WHEN "case" IS NULL THEN NULL
+  WHEN txn_type IN ('PO Receipt', 'RMA Receipt', 'GPO RMA Receipt') THEN 'Received in'
+  ELSE 'Shipped from' END AS flow FROM c"""
+
+_CONTENT = ", ".join(c for c in LEDGER_COLUMNS if c != "txn_key")
+
+LEDGER_CONTENT_DEDUP_SQL = f"""WITH {CLEAN_LEDGER}
+SELECT max(txn_key) AS txn_key, count(*)::BIGINT AS n_copies FROM clean GROUP BY {_CONTENT}"""
+
+PART_NUMBER_PROFILE_SQL = f"""WITH {CLEAN_LEDGER}
+SELECT item, split_part(item, '-', 1) AS prime, count(*)::BIGINT AS n_rows,
+  (SELECT count(DISTINCT item) FROM clean)::BIGINT AS n_items_total
+FROM clean WHERE item IS NOT NULL GROUP BY item"""
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL)::BIGINT AS n_null, "
+    + (f"count_if(CAST({c} AS VARCHAR) = '{{Blank}}')::BIGINT" if c not in
+       ("txn_key", "txn_day", "qty", "job_open_date", "system_install_date") else "0::BIGINT")
+    + " AS n_blank, count(*)::BIGINT AS n_rows FROM ledger" for c in LEDGER_COLUMNS)
+
 
 def key_index(ledger: DataFrame, columns: list[str] = KEY_COLUMNS,
               extra: list[str] | None = None) -> DataFrame:

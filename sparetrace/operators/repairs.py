@@ -12,6 +12,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparetrace.functions.keys import BLANK, has, is_usable_serial
+from sparetrace.functions.sqltext import CLEAN_LEDGER, CURRENT_REPAIRS, usable_serial_sql
+
+# Reference SQL (DuckDB) of the repair jobs, over the raw source tables.
+SERIAL_REPAIR_HISTORY_SQL = f"""WITH {CURRENT_REPAIRS},
+ps AS (SELECT po, arg_min_null(serial, repair_key) AS serial FROM cur WHERE po IS NOT NULL GROUP BY po),
+acted AS (SELECT * FROM cur WHERE repair_action IS NOT NULL AND repair_action <> '{{Blank}}')
+SELECT ps.po AS query_po, a.repair_key, a.serial, a.po, a.arrival_date, a.repaired_date, a.receipt_date,
+       a.failure_code, a.repair_action
+FROM ps JOIN acted a ON (CASE WHEN {usable_serial_sql('ps.serial')} THEN a.serial = ps.serial ELSE a.po = ps.po END)"""
+
+REPAIRS_BY_SERIAL_SQL = f"""WITH {CURRENT_REPAIRS}
+SELECT repair_key, row_number() OVER (PARTITION BY serial ORDER BY repaired_date ASC NULLS LAST, repair_key)::INT AS seq,
+  item, item_description, serial, vendor_name, repaired_date, po, job, so, po_header, failure_code,
+  engineer_comments, supplier_comments, analyst_comments, repair_action
+FROM cur WHERE {usable_serial_sql('serial')}"""
+
+COMPONENT_USAGE_SQL = f"""WITH {CURRENT_REPAIRS}, pos AS (SELECT DISTINCT po FROM cur WHERE po IS NOT NULL)
+SELECT c.txn_reference, c.component, c.component_description, c.txn_day, c.qty, p.po AS repair_po,
+  coalesce(contains(upper(c.component), 'U'), false) OR coalesce(contains(upper(c.txn_reference), 'RECUP'), false) AS used
+FROM components c JOIN pos p ON starts_with(c.txn_reference, p.po || '-')"""
+
+PO_FIRST_SO_SQL = """SELECT customer_po, min(so) AS so, count(DISTINCT so)::BIGINT AS n_so
+FROM sales_orders WHERE customer_po IS NOT NULL GROUP BY customer_po"""
+
+NEXT_REPAIR_RECEIPT_SQL = f"""WITH {CLEAN_LEDGER}, {CURRENT_REPAIRS},
+sos AS (SELECT DISTINCT so FROM clean WHERE contains(so_type, 'REPAIR_SHIPMENT') AND so IS NOT NULL),
+sp AS (SELECT so, min(customer_po) AS customer_po FROM sales_orders GROUP BY so),
+rc AS (SELECT po, min(receipt_date) AS next_receipt FROM cur WHERE po IS NOT NULL GROUP BY po)
+SELECT s.so, sp.customer_po, rc.next_receipt,
+  CASE WHEN sp.customer_po IS NULL THEN 'Unfound' WHEN rc.po IS NULL THEN 'on the way for delivery'
+       WHEN rc.next_receipt IS NULL THEN 'NONE' ELSE 'received' END AS status
+FROM sos s LEFT JOIN sp USING (so) LEFT JOIN rc ON rc.po = sp.customer_po"""
+
+ASOF_LAST_REPAIR_SQL = f"""WITH {CURRENT_REPAIRS},
+q AS (SELECT * FROM cur WHERE {usable_serial_sql('serial')} AND arrival_date IS NOT NULL),
+cand AS (SELECT q.repair_key AS qk, c.* FROM q JOIN cur c ON c.serial = q.serial AND c.repair_key <> q.repair_key
+         AND c.receipt_date IS NOT NULL AND c.receipt_date::DATE < q.arrival_date::DATE
+         QUALIFY row_number() OVER (PARTITION BY q.repair_key
+                 ORDER BY c.repaired_date DESC NULLS LAST, c.repair_key DESC) = 1),
+cc AS (SELECT p.po, count(*)::BIGINT AS n FROM components k JOIN (SELECT DISTINCT po FROM cur) p
+       ON starts_with(k.txn_reference, p.po || '-') GROUP BY p.po)
+SELECT q.repair_key, q.serial, c.repair_key AS prev_repair_key, c.po AS prev_po,
+  c.failure_code AS prev_failure_code, c.repair_action AS prev_repair_action,
+  c.vendor_name AS prev_vendor_name, c.repaired_date AS prev_repaired_date,
+  CASE WHEN c.repair_key IS NULL THEN NULL ELSE coalesce(cc.n, 0) END::BIGINT AS prev_component_count
+FROM q LEFT JOIN cand c ON c.qk = q.repair_key LEFT JOIN cc ON cc.po = c.po"""
+
+REPAIR_SEARCH_WINDOW_SQL = f"""WITH {CURRENT_REPAIRS},
+r AS (SELECT repair_key, serial, greatest(arrival_date, repaired_date)::DATE AS d FROM cur
+      WHERE {usable_serial_sql('serial')}),
+n AS (SELECT *, lead(d) OVER w AS next_d, lag(d) OVER w AS prev_d FROM r
+      WINDOW w AS (PARTITION BY serial ORDER BY repair_key))
+SELECT repair_key, serial, d, d AS f_lower,
+  CASE WHEN d IS NOT NULL AND date_diff('day', d, next_d) > 30 THEN next_d END AS f_upper,
+  CASE WHEN d IS NOT NULL AND date_diff('day', prev_d, d) >= 20 THEN prev_d END AS b_lower,
+  d AS b_upper FROM n"""
+
 
 
 def po_serials(current: DataFrame) -> DataFrame:

@@ -306,3 +306,22 @@ def item_journey_summary_job(spark: SparkSession, root: str) -> DataFrame:
     jl = ds.journey_ledger()
     return jr.item_journey_summary(jl, jr.part_status(jl, ds.returns()), jr.warehouse_dwell(jl),
                                    jr.consumption_split(jl, _coords(ds)))
+
+
+def foa_route_dwell_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each part that failed on arrival: its route and the location where it waited longest.
+
+    FOA failures are matched to the journeys holding their RMA; only those
+    journeys are sequenced, so the windows run over the FOA subset.
+    """
+    from sparetrace.functions.keys import is_valid_key
+    ds = Dataset(spark, root)
+    foa = ds.failures().where(F.col("label") == "FOA").select("rma").distinct()
+    jl = ds.journey_ledger()
+    holders = (jl.where(is_valid_key("rma")).select("rma", "journey_id").distinct()
+               .join(foa, "rma", "left_semi"))
+    foa_jl = jl.join(holders.select("journey_id").distinct(), "journey_id", "left_semi")
+    route = jr.journey_route(foa_jl).select("journey_id", "route_text", "n_stops", "n_warehouses")
+    longest = jr.dwell_extremes(foa_jl).select("journey_id", "max_org", "max_days")
+    return (holders.join(route, "journey_id").join(longest, "journey_id", "left")
+            .select("rma", "journey_id", "route_text", "n_stops", "n_warehouses", "max_org", "max_days"))
