@@ -8,6 +8,7 @@ tests run both and compare.
 from __future__ import annotations
 
 from sparetrace.operators import dimensions, ingest, ledger, repairs
+from sparetrace.streaming import ledger_stream
 
 
 def reference_sql() -> dict[str, str]:
@@ -35,4 +36,5 @@ def reference_sql() -> dict[str, str]:
         "asof_last_repair": repairs.ASOF_LAST_REPAIR_SQL,
         "repair_search_window": repairs.REPAIR_SEARCH_WINDOW_SQL,
         "org_coordinates": dimensions.ORG_COORDINATES_SQL,
+        "declaration_stream_counts": ledger_stream.DECLARATION_STREAM_COUNTS_SQL,
     }
