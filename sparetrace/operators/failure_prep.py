@@ -72,7 +72,7 @@ def dictionary_lookup(failures: DataFrame, cutoff: str = "2023-01",
     """Encode failures closed from ``cutoff`` on with dictionaries fitted on earlier ones."""
     old = failures.where(F.col("close_month") < cutoff)
     new = failures.where(F.col("close_month") >= cutoff)
-    dicts = fit_dictionaries(old, list(columns))
+    dicts = fit_dictionaries(old, list(columns)).checkpoint()
     return encode(new.select("rma", *columns), dicts, list(columns))
 
 
@@ -213,7 +213,7 @@ def approx_quantile_bands(failures: DataFrame, accuracy: int = 10000) -> DataFra
 
 def _new_part_table(rows: DataFrame, columns: list[str]) -> DataFrame:
     df = with_system_age(rows)
-    dicts = fit_dictionaries(df, columns)
+    dicts = fit_dictionaries(df, columns).checkpoint()
     kept = df.where(~F.coalesce(F.col("system_age") < 0, F.lit(False)))
     mean = kept.select(F.avg("system_age")).scalar()
     enc = encode(kept.select("rma", "system_age", *columns), dicts, columns)

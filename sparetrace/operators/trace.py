@@ -131,12 +131,12 @@ class _Rounds:
 
     def completed(self) -> list[int]:
         return sorted(int(d.split("_")[1]) for d in storage.list_children(self.spark, self.work_dir)
-                      if d.startswith("round_") and storage.is_complete(self.spark, f"{self.work_dir}/{d}/done"))
+                      if d.startswith("round_") and storage.exists(self.spark, f"{self.work_dir}/{d}/_DONE"))
 
     def write(self, k: int, parts: dict[str, DataFrame]) -> None:
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{self.folder(k)}/{name}")
-        self.spark.createDataFrame([(k,)], "round int").write.mode("overwrite").parquet(f"{self.folder(k)}/done")
+        storage.touch(self.spark, f"{self.folder(k)}/_DONE")
 
     def read(self, name: str, upto: int) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.folder(k)}/{name}" for k in range(upto + 1)])
@@ -150,7 +150,7 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
     """
     work_dir = (work_dir or f"{checkpoint_dir(spark)}/trace-{uuid.uuid4().hex}").rstrip("/")
     prep = f"{work_dir}/prep"
-    if not storage.is_complete(spark, f"{prep}/done"):
+    if not storage.exists(spark, f"{prep}/_DONE"):
         plan, seeds = trace_plan(requests, ledger, current)
         plan.write.mode("overwrite").parquet(f"{prep}/plan")
         seeds.write.mode("overwrite").parquet(f"{prep}/seeds")
@@ -158,7 +158,7 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
         ledger.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{prep}/rows")
         repair_cols = ["repair_key", "po", "serial", "job", "so"]
         current.select(*repair_cols).write.mode("overwrite").parquet(f"{prep}/repairs")
-        spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(f"{prep}/done")
+        storage.touch(spark, f"{prep}/_DONE")
     plan = spark.read.parquet(f"{prep}/plan")
     seeds = spark.read.parquet(f"{prep}/seeds")
     index = spark.read.parquet(f"{prep}/index")
@@ -189,7 +189,7 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
         hits = front.join(index, ["key_type", "key_value"])
         hits = hits.join(scope, ["trace_id", "item"], "left_semi").join(window, "trace_id")
         hits = hits.where((F.col("lower").isNull() | (F.col("day") >= F.col("lower")))
-                          & (F.col("upper").isNull() | (F.col("day") <= F.col("upper"))))
+                          & (F.col("upper").isNull() | (F.col("day") <= F.col("upper")))).persist()
         # Grouped shipment: an SO probe whose rows net more than one unit in absolute value.
         grouped = (hits.where(F.col("key_type") == "so").groupBy("trace_id", "key_value")
                    .agg(F.sum("qty").alias("net")).where(F.abs("net") > 1)
@@ -211,7 +211,8 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
         nxt = (_row_keys(new_rows, F.col("expand")).unionByName(_repair_log_keys(new_rows, reps)).distinct()
                .join(visited, keys, "left_anti"))
         nxt.write.mode("overwrite").parquet(f"{folder}/frontier")
-        spark.createDataFrame([(k,)], "round int").write.mode("overwrite").parquet(f"{folder}/done")
+        storage.touch(spark, f"{folder}/_DONE")
+        hits.unpersist()
         rnd = k
     last_front = spark.read.parquet(f"{rounds.folder(rnd)}/frontier")
     truncated = not last_front.isEmpty()

@@ -67,8 +67,11 @@ def traced(spark: SparkSession, root: str, which: str, requests_fn, work_dir: st
     if key not in _RUNS or work_dir is not None:
         requests = requests_fn(ds)
         result = trace.run_trace(spark, requests, ds.ledger(), ds.current_repairs(), work_dir, max_rounds)
+        # The history rows feed every section and feature: materialise them once.
+        result["history"] = result["history"].checkpoint()
         result["sections"] = tr.sections(result, ds.ledger(), ds.current_repairs(), ds.raw("components"),
                                          ds.raw("sales_orders"))
+        result["sections"]["history"] = result["sections"]["history"].checkpoint()
         result["requests"] = requests
         if work_dir is not None:
             return result
@@ -172,7 +175,7 @@ def trace_features(spark: SparkSession, root: str, result: dict) -> DataFrame:
         out = out.join(p, "journey_id", "left")
     out = out.withColumn("n_repairs", F.coalesce("n_repairs", F.lit(0)).cast("bigint"))
     req = result["requests"].select(F.col("trace_id").alias("journey_id"), "key_type", "key_value")
-    return out.join(req, "journey_id").withColumnRenamed("journey_id", "trace_id")
+    return out.join(req, "journey_id").withColumnRenamed("journey_id", "trace_id").checkpoint()
 
 
 def _prior_foa(ds: Dataset) -> DataFrame:
@@ -210,7 +213,8 @@ def build_nonfoa_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 def failure_feature_join_job(spark: SparkSession, root: str) -> DataFrame:
     """Every (trace, failure) match of both cohorts, with the failure attributes."""
-    return fp.union_all([build_foa_features_job(spark, root), build_nonfoa_features_job(spark, root)])
+    return fp.union_all([build_foa_features_job(spark, root),
+                         build_nonfoa_features_job(spark, root)]).checkpoint()
 
 
 TRAINING_NUMERIC = ["n_returns", "n_good_returns", "n_defective_returns", "n_engineers_visited", "n_repairs",
@@ -223,7 +227,7 @@ TRAINING_MEAN_IMPUTED = ["system_age", "mean_experience"]
 
 def training_table(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Encode, impute and keep feature columns only; returns (table, dictionaries)."""
-    dicts = fp.fit_dictionaries(features, TRAINING_CATEGORICAL)
+    dicts = fp.fit_dictionaries(features, TRAINING_CATEGORICAL).checkpoint()
     enc = fp.encode(features.select(*TRAINING_CATEGORICAL, *TRAINING_NUMERIC), dicts, TRAINING_CATEGORICAL)
     fills = {}
     for c in TRAINING_NUMERIC:

@@ -26,3 +26,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (used to mark a round or batch as complete)."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
