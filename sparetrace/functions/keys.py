@@ -70,3 +70,17 @@ def is_present(c) -> Column:
 def has(c, text: str) -> Column:
     """Null-safe, case-sensitive substring test: null never matches."""
     return F.coalesce(F.contains(col_of(c), F.lit(text)), F.lit(False))
+
+
+def unpivot_keys(df, columns: list[str], keep: list[str], valid_only: bool = True,
+                 type_names: dict[str, str] | None = None):
+    """One pass over ``df``: a row per (kept columns, key_type, key_value) for the listed key columns.
+
+    ``type_names`` renames key types (column name to type name); with
+    ``valid_only`` placeholder and null values are dropped, otherwise only nulls.
+    """
+    names = type_names or {}
+    entries = F.array(*[F.struct(F.lit(names.get(c, c)).alias("key_type"), F.col(c).alias("key_value"))
+                        for c in columns])
+    long = df.select(*keep, F.explode(entries).alias("_k")).select(*keep, "_k.key_type", "_k.key_value")
+    return long.where(is_valid_key("key_value") if valid_only else F.col("key_value").isNotNull())

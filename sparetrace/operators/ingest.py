@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparetrace.functions.dates import parse_mixed_date
-from sparetrace.functions.keys import is_valid_key, prime_of, strip_dot_zero
+from sparetrace.functions.keys import is_valid_key, prime_of, strip_dot_zero, unpivot_keys
 from sparetrace.functions.sqltext import CLEAN_LEDGER, CURRENT_REPAIRS, valid_key_sql
 from sparetrace.sources.schemas import (DECLARATIONS, FAILURES, LEDGER_COLUMNS,
                                         REPAIRS_COLUMNS, column_names)
@@ -233,10 +233,8 @@ SEED_COLUMN = {"rma": "rma", "lpn": "lpn", "repair": "po"}
 
 def seed_key_index(ledger: DataFrame) -> DataFrame:
     """Long table (key_type, key_value, txn_key, item) of the seed-searchable keys."""
-    parts = [ledger.where(F.col(col).isNotNull())
-             .select(F.lit(kt).alias("key_type"), F.col(col).alias("key_value"), "txn_key", "item")
-             for kt, col in SEED_COLUMN.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return unpivot_keys(ledger, list(SEED_COLUMN.values()), ["txn_key", "item"], valid_only=False,
+                        type_names={v: k for k, v in SEED_COLUMN.items()})
 
 
 def seed_item_resolution(requests: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -24,12 +24,10 @@ Scale design:
 from __future__ import annotations
 
 import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparetrace.functions.keys import KEY_COLUMNS, is_valid_key, prime_of
+from sparetrace.functions.keys import KEY_COLUMNS, prime_of, unpivot_keys
 from sparetrace.session import checkpoint_dir
 from sparetrace.sources import storage
 
@@ -43,10 +41,9 @@ def key_memberships(ledger: DataFrame, sales_orders: DataFrame) -> DataFrame:
     the PO end.  A pair node links rows only when both ends are present.
     """
     base = ledger.select("txn_key", prime_of("item").alias("prime"), *KEY_COLUMNS)
-    parts = [base.where(is_valid_key(c))
-             .select("txn_key", F.concat_ws(SEP, F.lit(c), "prime", F.col(c)).alias("node"),
-                     F.lit(0).alias("side"))
-             for c in KEY_COLUMNS]
+    plain = (unpivot_keys(base, KEY_COLUMNS, ["txn_key", "prime"])
+             .select("txn_key", F.concat_ws(SEP, "key_type", "prime", "key_value").alias("node"),
+                     F.lit(0).alias("side")))
     pairs = sales_orders.select("so", "customer_po").where(
         F.col("so").isNotNull() & F.col("customer_po").isNotNull()).distinct()
     pair_node = F.concat_ws(SEP, F.lit("pair"), "prime", "so", "customer_po")
@@ -56,7 +53,7 @@ def key_memberships(ledger: DataFrame, sales_orders: DataFrame) -> DataFrame:
               .select("txn_key", "prime", F.col("po").alias("customer_po"))
               .join(pairs, "customer_po")
               .select("txn_key", pair_node.alias("node"), F.lit(2).alias("side")))
-    return reduce(DataFrame.unionByName, parts + [so_end, po_end])
+    return plain.unionByName(so_end).unionByName(po_end)
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparetrace.functions.keys import (BLANK, KEY_COLUMNS, blank_to_null, has,
-                                       is_valid_key, prime_of)
+from sparetrace.functions.keys import (BLANK, KEY_COLUMNS, blank_to_null, has, is_valid_key,
+                                       prime_of, unpivot_keys)
 from sparetrace.operators.ingest import SEED_COLUMN, trim_ws
 from sparetrace.functions.sqltext import CLEAN_LEDGER, valid_key_sql
 from sparetrace.sources.schemas import LEDGER_COLUMNS
@@ -97,11 +97,7 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
 def key_index(ledger: DataFrame, columns: list[str] = KEY_COLUMNS,
               extra: list[str] | None = None) -> DataFrame:
     """Long table (key_type, key_value, txn_key, item, ...) of the valid keys of each row."""
-    keep = ["txn_key", "item"] + (extra or [])
-    parts = [ledger.where(is_valid_key(c))
-             .select(F.lit(c).alias("key_type"), F.col(c).alias("key_value"), *keep)
-             for c in columns]
-    return reduce(DataFrame.unionByName, parts)
+    return unpivot_keys(ledger, columns, ["txn_key", "item"] + (extra or []))
 
 
 def valid_keys(ledger: DataFrame) -> DataFrame:
@@ -284,11 +280,8 @@ def keyed_ledger_lookup(requests: DataFrame, ledger: DataFrame, lower=None, uppe
         rows = rows.where(day >= F.to_date(F.lit(str(lower))))
     if upper is not None:
         rows = rows.where(day <= F.to_date(F.lit(str(upper))))
-    parts = [rows.where(F.col(col).isNotNull())
-             .select(F.lit(kt).alias("key_type"), F.col(col).alias("key_value"),
-                     "txn_key", "txn_day", "item", "org", "qty")
-             for kt, col in SEED_COLUMN.items()]
-    idx = reduce(DataFrame.unionByName, parts)
+    idx = unpivot_keys(rows, list(SEED_COLUMN.values()), ["txn_key", "txn_day", "item", "org", "qty"],
+                       valid_only=False, type_names={v: k for k, v in SEED_COLUMN.items()})
     hit = req.join(idx, ["key_type", "key_value"])
     hit = hit.where(F.col("req_item").isNull() | (F.col("req_item") == F.col("item")))
     return hit.select("trace_id", "txn_key", "txn_day", "item", "org", "qty")

@@ -18,12 +18,11 @@ the requests that are not finished.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparetrace.functions.keys import KEY_COLUMNS, is_valid_key, prime_of
+from sparetrace.functions.keys import KEY_COLUMNS, prime_of, unpivot_keys
 from sparetrace.operators.ingest import SEED_COLUMN, trim_ws
 from sparetrace.operators.repairs import po_serials
 from sparetrace.session import checkpoint_dir
@@ -37,22 +36,18 @@ REPAIR_GAP_BACKWARD = 20
 
 def trace_key_index(ledger: DataFrame) -> DataFrame:
     """(key_type, key_value, txn_key, item, day, qty) for every valid key of every row."""
-    parts = [ledger.where(is_valid_key(c))
-             .select(F.lit(c).alias("key_type"), F.col(c).alias("key_value"), "txn_key", "item",
-                     F.to_date("txn_day").alias("day"), "qty")
-             for c in KEY_COLUMNS]
-    return reduce(DataFrame.unionByName, parts)
+    rows = ledger.select("txn_key", "item", F.to_date("txn_day").alias("day"), "qty", *KEY_COLUMNS)
+    return unpivot_keys(rows, KEY_COLUMNS, ["txn_key", "item", "day", "qty"])
 
 
 def seed_rows(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """(trace_id, txn_key, item, day) of each request's seed rows, narrowed by its item if given."""
     req = requests.select("trace_id", "key_type", trim_ws("key_value").alias("key_value"),
                           F.col("item").alias("req_item"))
-    parts = [ledger.where(F.col(col).isNotNull())
-             .select(F.lit(kt).alias("key_type"), F.col(col).alias("key_value"), "txn_key", "item",
-                     F.to_date("txn_day").alias("day"))
-             for kt, col in SEED_COLUMN.items()]
-    hits = req.join(reduce(DataFrame.unionByName, parts), ["key_type", "key_value"])
+    rows = ledger.select("txn_key", "item", F.to_date("txn_day").alias("day"), *SEED_COLUMN.values())
+    idx = unpivot_keys(rows, list(SEED_COLUMN.values()), ["txn_key", "item", "day"], valid_only=False,
+                       type_names={v: k for k, v in SEED_COLUMN.items()})
+    hits = req.join(idx, ["key_type", "key_value"])
     hits = hits.where(F.col("req_item").isNull() | (F.col("req_item") == F.col("item")))
     return hits.select("trace_id", "txn_key", "item", "day")
 
@@ -99,13 +94,9 @@ def trace_plan(requests: DataFrame, ledger: DataFrame, current: DataFrame) -> tu
 
 def _row_keys(rows: DataFrame, expand_orders) -> DataFrame:
     """Valid keys of trace rows as (trace_id, key_type, key_value); order keys only where allowed."""
-    parts = []
-    for c in KEY_COLUMNS:
-        cond = is_valid_key(c)
-        if c in ORDER_KEYS:
-            cond = cond & expand_orders
-        parts.append(rows.where(cond).select("trace_id", F.lit(c).alias("key_type"), F.col(c).alias("key_value")))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    keys = unpivot_keys(rows.withColumn("_expand", expand_orders), KEY_COLUMNS, ["trace_id", "_expand"])
+    keys = keys.where(F.col("_expand") | ~F.col("key_type").isin(*ORDER_KEYS))
+    return keys.select("trace_id", "key_type", "key_value").distinct()
 
 
 def _repair_log_keys(rows: DataFrame, current: DataFrame) -> DataFrame:
@@ -114,9 +105,7 @@ def _repair_log_keys(rows: DataFrame, current: DataFrame) -> DataFrame:
     serials = po_serials(current).where(F.col("serial").isNotNull())
     log = rep_rows.join(serials, "po").select("trace_id", "serial").distinct().join(
         current.select("serial", "job", "so", "po"), "serial")
-    parts = [log.where(is_valid_key(c)).select("trace_id", F.lit(c).alias("key_type"), F.col(c).alias("key_value"))
-             for c in ("job", "so", "po")]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return unpivot_keys(log, ["job", "so", "po"], ["trace_id"]).distinct()
 
 
 class _Rounds:

@@ -37,14 +37,29 @@ class Dataset:
         return _CACHE[key]
 
     # ------------------------------------------------------------ cleaned
+    def _materialised(self, name: str, build) -> DataFrame:
+        """Write ``build()`` once per session and dataset and read it back afterwards.
+
+        Downstream jobs then scan a clean table: filters and column pruning
+        reach the Parquet scan, and no job repeats the de-duplication shuffle.
+        """
+        def make():
+            path = f"{self._work_dir(name)}/table"
+            if not storage.is_complete(self.spark, path):
+                build().write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+        return self._cached(name, make)
+
     def ledger(self) -> DataFrame:
-        return ingest.clean_ledger(self.raw("ledger"))
+        """Clean ledger (valid rows, one per txn_key), as the ingest job writes it."""
+        return self._materialised("clean_ledger", lambda: ingest.clean_ledger(self.raw("ledger")))
 
     def repairs_history(self) -> DataFrame:
         return ingest.ingest_repairs(self.raw("repairs"))[0]
 
     def current_repairs(self) -> DataFrame:
-        return ingest.current_repairs(self.raw("repairs"))
+        """Newest version of every repair order, as the merge job maintains it."""
+        return self._materialised("current_repairs", lambda: ingest.current_repairs(self.raw("repairs")))
 
     def failures(self) -> DataFrame:
         return ingest.clean_failures(self.raw("failures"))
