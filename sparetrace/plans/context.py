@@ -85,4 +85,6 @@ class Dataset:
         return self._cached("journeys", build)
 
     def journey_ledger(self) -> DataFrame:
-        return journeys.journey_ledger(self.ledger(), self.journeys())
+        """Clean ledger rows with their journey_id, written once and shared by the journey reports."""
+        return self._materialised("journey_ledger",
+                                  lambda: journeys.journey_ledger(self.ledger(), self.journeys()))
