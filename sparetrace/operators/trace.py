@@ -99,18 +99,25 @@ def _row_keys(rows: DataFrame, expand_orders) -> DataFrame:
     return keys.select("trace_id", "key_type", "key_value").distinct()
 
 
-def _repair_log_keys(rows: DataFrame, current: DataFrame) -> DataFrame:
-    """Job, SO and PO keys of the repair log of every serial met through a repair PO."""
-    rep_rows = rows.where(F.upper("po_type") == "REPAIR").select("trace_id", "po").distinct()
+def repair_log_keys(current: DataFrame) -> DataFrame:
+    """(po, key_type, key_value): job, SO and PO keys of the repair log of each repair PO's serial."""
     serials = po_serials(current).where(F.col("serial").isNotNull())
-    log = rep_rows.join(serials, "po").select("trace_id", "serial").distinct().join(
-        current.select("serial", "job", "so", "po"), "serial")
-    return unpivot_keys(log, ["job", "so", "po"], ["trace_id"]).distinct()
+    log = serials.join(current.select("serial", "job", "so", F.col("po").alias("log_po")), "serial")
+    log = log.select("po", "job", "so", F.col("log_po").alias("po_value"))
+    keys = unpivot_keys(log.withColumnRenamed("po_value", "po_key"), ["job", "so", "po_key"], ["po"],
+                        type_names={"po_key": "po"})
+    return keys.distinct()
+
+
+def _repair_log_keys(rows: DataFrame, log_keys: DataFrame) -> DataFrame:
+    """Keys of the repair logs reached through the repair-PO rows of a trace."""
+    rep_rows = rows.where(F.upper("po_type") == "REPAIR").select("trace_id", "po").distinct()
+    return rep_rows.join(log_keys, "po").select("trace_id", "key_type", "key_value").distinct()
 
 
 class _Rounds:
-    """Round folders of one trace run: each holds the rows it added, the keys it probed,
-    the SOs it found grouped and the next frontier, plus a completion marker."""
+    """Round folders of one trace run: each holds the rows it added, the SOs it found
+    grouped and the next frontier, plus a completion marker."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark, self.work_dir = spark, work_dir
@@ -145,14 +152,13 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
         seeds.write.mode("overwrite").parquet(f"{prep}/seeds")
         trace_key_index(ledger).write.mode("overwrite").parquet(f"{prep}/index")
         ledger.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{prep}/rows")
-        repair_cols = ["repair_key", "po", "serial", "job", "so"]
-        current.select(*repair_cols).write.mode("overwrite").parquet(f"{prep}/repairs")
+        repair_log_keys(current).write.mode("overwrite").parquet(f"{prep}/repair_keys")
         storage.touch(spark, f"{prep}/_DONE")
     plan = spark.read.parquet(f"{prep}/plan")
     seeds = spark.read.parquet(f"{prep}/seeds")
     index = spark.read.parquet(f"{prep}/index")
     rows_of = spark.read.parquet(f"{prep}/rows")
-    reps = spark.read.parquet(f"{prep}/repairs")
+    reps = spark.read.parquet(f"{prep}/repair_keys")
     found = plan.where(F.col("status") == "found").select("trace_id", "lower", "upper", "items")
     scope = found.select("trace_id", F.explode("items").alias("item"))
     window = found.select("trace_id", "lower", "upper")
@@ -165,9 +171,8 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
                .select("trace_id", "txn_key", F.lit(-1).alias("step"), F.lit(True).alias("expand")))
         nrows = new.join(rows_of, "txn_key")
         frontier = _row_keys(nrows, F.lit(True)).unionByName(_repair_log_keys(nrows, reps)).distinct()
-        empty_keys = spark.createDataFrame([], "trace_id long, key_type string, key_value string")
         empty_grouped = spark.createDataFrame([], "trace_id long, so_value string")
-        rounds.write(0, {"new": new, "probed": empty_keys, "grouped": empty_grouped, "frontier": frontier})
+        rounds.write(0, {"new": new, "grouped": empty_grouped, "frontier": frontier})
         done = [0]
     rnd = done[-1]
     while rnd < max_rounds:
@@ -193,10 +198,10 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
         k = rnd + 1
         folder = rounds.folder(k)
         new.write.mode("overwrite").parquet(f"{folder}/new")
-        front.write.mode("overwrite").parquet(f"{folder}/probed")
         grouped.write.mode("overwrite").parquet(f"{folder}/grouped")
         new_rows = spark.read.parquet(f"{folder}/new").join(rows_of, "txn_key")
-        visited = rounds.read("probed", rnd).unionByName(spark.read.parquet(f"{folder}/probed"))
+        # Every key ever probed is in some earlier frontier; the frontiers up to now are the visited set.
+        visited = rounds.read("frontier", rnd)
         nxt = (_row_keys(new_rows, F.col("expand")).unionByName(_repair_log_keys(new_rows, reps)).distinct()
                .join(visited, keys, "left_anti"))
         nxt.write.mode("overwrite").parquet(f"{folder}/frontier")
