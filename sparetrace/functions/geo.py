@@ -42,7 +42,8 @@ def _next_lambda(acc: Column, big_l: Column, su1: Column, cu1: Column, su2: Colu
     c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
     nxt = big_l + (1 - c) * f * sin_alpha * (
         sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)))
-    return F.struct(nxt.alias("lam"))
+    done = F.abs(nxt - lam) < 1e-12
+    return F.struct(nxt.alias("lam"), done.alias("done"))
 
 
 def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
@@ -60,11 +61,15 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     })
     su1, cu1, su2, cu2, big_l = (F.col("_g_su1"), F.col("_g_cu1"), F.col("_g_su2"),
                                  F.col("_g_cu2"), F.col("_g_l"))
-    # Coincident points: sin(sigma) is 0 at the first step; their distance is 0.
+    # Converged (or coincident: sin(sigma) = 0) states are carried unchanged, so the
+    # remaining steps cost a flag test only.
+    start = F.struct(big_l.alias("lam"), F.lit(False).alias("done"))
     tmp = tmp.withColumn(
         "_g_lam",
-        F.aggregate(F.sequence(F.lit(1), F.lit(ITERATIONS)), F.struct(big_l.alias("lam")),
-                    lambda acc, _i: F.when(_sigma_terms(acc["lam"], su1, cu1, su2, cu2)[0] == 0, acc)
+        F.aggregate(F.sequence(F.lit(1), F.lit(ITERATIONS)), start,
+                    lambda acc, _i: F.when(acc["done"], acc)
+                    .when(_sigma_terms(acc["lam"], su1, cu1, su2, cu2)[0] == 0,
+                          F.struct(acc["lam"].alias("lam"), F.lit(True).alias("done")))
                     .otherwise(_next_lambda(acc, big_l, su1, cu1, su2, cu2)))["lam"])
     sin_sigma, cos_sigma, sin_lam = _sigma_terms(F.col("_g_lam"), su1, cu1, su2, cu2)
     tmp = tmp.withColumns({"_g_ss": sin_sigma, "_g_cs": cos_sigma, "_g_sl": sin_lam})
