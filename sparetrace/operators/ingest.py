@@ -91,7 +91,7 @@ def split_valid(df: DataFrame, required: list[str]) -> tuple[DataFrame, DataFram
     """Rows whose required columns are all non-null, and the others with a reason."""
     tagged = df.withColumn("_reason", _null_reason(required))
     valid = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    quarantine = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    quarantine = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "quarantine_reason")
     return valid, quarantine
 
 

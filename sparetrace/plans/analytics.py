@@ -242,3 +242,7 @@ def run_train_failure_classifier(spark: SparkSession, root: str, out_dir: str) -
     spark.createDataFrame([(json.dumps({"holdout_accuracy": acc}),)], "metrics string") \
         .write.mode("overwrite").text(f"{out_dir}/classifier_metrics")
     return {"predictions": write_table(pred, f"{out_dir}/classifier_predictions")}
+
+
+def run_journey_feature_table(spark: SparkSession, root: str, out_dir: str) -> str:
+    return write_table(journey_features(spark, root), f"{out_dir}/journey_features")

@@ -325,3 +325,44 @@ def foa_route_dwell_job(spark: SparkSession, root: str) -> DataFrame:
     longest = jr.dwell_extremes(foa_jl).select("journey_id", "max_org", "max_days")
     return (holders.join(route, "journey_id").join(longest, "journey_id", "left")
             .select("rma", "journey_id", "route_text", "n_stops", "n_warehouses", "max_org", "max_days"))
+
+
+# ------------------------------------------------------------------ writers
+
+def run_ingest_declarations(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the declarations table and its quarantine."""
+    clean, quarantine = ingest.ingest_declarations(Dataset(spark, root).raw("declarations"))
+    return {"declarations": write_table(clean, f"{out_dir}/declarations", cluster_by=["request_number"]),
+            "quarantine": write_table(quarantine, f"{out_dir}/declarations_quarantine")}
+
+
+def run_ingest_failures(spark: SparkSession, root: str, out_dir: str) -> str:
+    return write_table(Dataset(spark, root).failures(), f"{out_dir}/failures")
+
+
+def run_merge_repair_updates(spark: SparkSession, batch_root: str, table_dir: str) -> str:
+    """Upsert a repairs extract into the current-state table; each state is a new snapshot folder.
+
+    Snapshots are numbered; the newest complete one is the current table, so a
+    failed merge leaves the previous state readable and a replayed batch
+    produces the same state.
+    """
+    snapshots = sorted(d for d in storage.list_children(spark, table_dir)
+                       if d.startswith("snapshot_") and storage.is_complete(spark, f"{table_dir}/{d}"))
+    current = spark.read.parquet(f"{table_dir}/{snapshots[-1]}") if snapshots else None
+    nxt = int(snapshots[-1].split("_")[1]) + 1 if snapshots else 0
+    merged = ingest.merge_repair_updates(current, Dataset(spark, batch_root).raw("repairs"))
+    return write_table(merged, f"{table_dir}/snapshot_{nxt:06d}", cluster_by=["repair_key"])
+
+
+def run_extract_item_scope(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the in-scope ledger rows and, alongside, the in-scope repair rows."""
+    ds = Dataset(spark, root)
+    rows, reps = ingest.extract_item_scope(ds.ledger(), ds.raw("failures"), ds.repairs_history())
+    return {"ledger": write_table(ingest.with_month(rows), f"{out_dir}/scope_ledger", partition_by=["txn_month"]),
+            "repairs": write_table(reps, f"{out_dir}/scope_repairs")}
+
+
+def run_ledger_key_components(spark: SparkSession, root: str, out_dir: str) -> str:
+    """Write the journey assignment table for reuse by other pipelines."""
+    return write_table(Dataset(spark, root).journeys(), f"{out_dir}/journeys", cluster_by=["journey_id"])
