@@ -7,6 +7,9 @@ seeded hashes of the row key, so results do not depend on partitioning.
 
 from __future__ import annotations
 
+import math
+import uuid
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparetrace.functions.fdist import anova_batches
 from sparetrace.operators.failure_prep import CATEGORICAL_COLUMNS
+from sparetrace.session import checkpoint_dir
 
 JOURNEY_FEATURES = ["n_returns", "n_good_returns", "n_defective_returns", "n_engineers_visited",
                     "n_repairs", "n_warehouses", "n_poles", "nb_inout", "distance_before",
@@ -206,60 +210,134 @@ def pca_components(points: DataFrame, n_features: int, k: int = 3):
 
 # ------------------------------------------------------------------ DBSCAN
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def dbscan(spark: SparkSession, points: DataFrame, columns: list[str], eps: float = 0.5,
-           min_pts: int = 5, grid_dims: int = 3) -> DataFrame:
+           min_pts: int = 5, block_dims: int = 3) -> DataFrame:
     """Exact DBSCAN (Euclidean, neighbours include the point itself).
 
-    Equal points are collapsed into weighted distinct points.  Candidate
-    neighbours come from a grid of width ``eps`` on the ``grid_dims``
-    highest-variance features (equi-join on neighbouring cells), filtered by
-    the exact distance.  Core points are linked into clusters with the
-    library's connected-components job; border points take the smallest
-    cluster among their core neighbours; the rest are noise (-1).
+    Equal points are collapsed into weighted distinct points, which fall into
+    grid cells whose diagonal is just under ``eps``: two points of one cell are
+    always neighbours, so a cell holding at least ``min_pts`` points is all
+    core and its core points form one cluster without any pairwise work.
+    Pairs of cells are classified from their box distances: cells whose boxes
+    are never closer than ``eps`` are skipped, cells whose boxes are always
+    within ``eps`` are neighbours wholesale, and only the remaining pairs are
+    checked point by point -- for points of sparse cells against their
+    neighbour cells, and for pairs of dense cells only with the points that
+    lie within ``eps`` of the other cell's box.  Cells with core points are
+    linked with the library's connected-components job; a cluster is named by
+    its smallest journey_id; border points take the smallest cluster among
+    their core neighbours; the rest are noise (-1).
     """
     from sparetrace.operators.journeys import connected_components
-    xs = [F.col(f"s_{c}") for c in columns]
-    pts = points.select("journey_id", *xs)
-    distinct = (pts.groupBy(*[f"s_{c}" for c in columns])
-                .agg(F.count(F.lit(1)).alias("w"), F.min("journey_id").alias("pid")))
-    var = distinct.agg(*[F.variance(f"s_{c}").alias(c) for c in columns]).first()
-    order = sorted(columns, key=lambda c: -(var[c] or 0.0))[:grid_dims]
-    cells = distinct.select("pid", "w", *[f"s_{c}" for c in columns],
-                            *[F.floor(F.col(f"s_{c}") / eps).cast("long").alias(f"g_{c}") for c in order])
+    s = [f"s_{c}" for c in columns]
+    dims = len(s)
+    width = eps / math.sqrt(dims) * (1.0 - 1e-9)
+    eps2 = eps * eps
+    work = f"{checkpoint_dir(spark)}/dbscan-{uuid.uuid4().hex}"
+    pts = points.select("journey_id", *s)
+
+    distinct = (pts.groupBy(*s).agg(F.count(F.lit(1)).alias("w"), F.min("journey_id").alias("pid"))
+                .withColumns({f"k{i}": F.floor(F.col(c) / width).cast("long") for i, c in enumerate(s)}))
+    distinct = distinct.withColumn("cell", F.array(*[F.col(f"k{i}") for i in range(dims)]))
+    cells = _written(distinct.groupBy("cell", *[f"k{i}" for i in range(dims)])
+                     .agg(F.sum("w").alias("W"))
+                     .withColumn("dense", F.col("W") >= min_pts), f"{work}/cells")
+    dist = _written(distinct.join(cells.select("cell", "dense"), "cell")
+                    .select("pid", "w", "cell", "dense", *s), f"{work}/points")
+
+    # Candidate cell pairs, blocked on the highest-variance coordinates.
+    var = cells.agg(*[F.variance(f"k{i}").alias(f"k{i}") for i in range(dims)]).first()
+    block = sorted(range(dims), key=lambda i: -(var[f"k{i}"] or 0.0))[:block_dims]
+    span = int(math.floor(eps / width)) + 1
     offsets = [[]]
-    for _ in order:
-        offsets = [o + [d] for o in offsets for d in (-1, 0, 1)]
-    shifted = cells.select("pid", "w", *[f"s_{c}" for c in columns],
-                           F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])).alias("_o"),
-                           *[f"g_{c}" for c in order])
-    shifted = shifted.select("pid", "w", *[f"s_{c}" for c in columns],
-                             *[(F.col(f"g_{c}") + F.col("_o")[i]).alias(f"g_{c}") for i, c in enumerate(order)])
-    a = cells.select(F.col("pid").alias("p"), *[F.col(f"s_{c}").alias(f"a_{c}") for c in columns],
-                     *[f"g_{c}" for c in order])
-    b = shifted.select(F.col("pid").alias("q"), F.col("w").alias("wq"),
-                       *[F.col(f"s_{c}").alias(f"b_{c}") for c in columns], *[f"g_{c}" for c in order])
-    d2 = sum(((F.col(f"a_{c}") - F.col(f"b_{c}")) ** 2 for c in columns), F.lit(0.0))
-    pairs = a.join(b, [f"g_{c}" for c in order]).where(d2 <= eps * eps).select("p", "q", "wq")
-    counts = pairs.groupBy("p").agg(F.sum("wq").alias("nbrs"))
-    core = counts.where(F.col("nbrs") >= min_pts).select(F.col("p").alias("pid"))
-    core_pairs = (pairs.join(core, F.col("p") == F.col("pid"), "left_semi")
-                  .join(core.withColumnRenamed("pid", "q"), "q", "left_semi")
-                  .where(F.col("p") != F.col("q")).select(F.col("p").alias("src"), F.col("q").alias("dst")))
-    comp = connected_components(spark, core_pairs)
-    core_lab = (core.join(comp, F.col("pid") == F.col("node"), "left")
-                .select("pid", F.coalesce("root", "pid").alias("comp")))
-    # A point's id is its smallest journey_id, so the smallest core id names the cluster.
-    names = core_lab.groupBy("comp").agg(F.min("pid").alias("cluster"))
-    core_lab = core_lab.join(names, "comp").select("pid", "cluster")
-    border = (pairs.join(core_lab.withColumnRenamed("pid", "q"), "q")
-              .groupBy("p").agg(F.min("cluster").alias("bc")))
-    lab = (distinct.select("pid", *[f"s_{c}" for c in columns])
-           .join(core_lab, "pid", "left")
-           .join(border, F.col("pid") == F.col("p"), "left"))
-    out = pts.join(lab, [f"s_{c}" for c in columns]).select(
-        "journey_id", F.coalesce("cluster", "bc", F.lit(-1)).cast("bigint").alias("cluster"),
-        F.col("cluster").isNotNull().alias("is_core"))
-    return out
+    for _ in block:
+        offsets = [o + [dlt] for o in offsets for dlt in (-1, 0, 1)]
+    a = cells.select(F.col("cell").alias("ca"), F.col("dense").alias("da"),
+                     *[F.col(f"k{i}").alias(f"a{i}") for i in range(dims)],
+                     *[F.floor(F.col(f"k{i}") / span).alias(f"g{i}") for i in block])
+    b = cells.select(F.col("cell").alias("cb"), F.col("dense").alias("db"), F.col("W").alias("wb"),
+                     *[F.col(f"k{i}").alias(f"b{i}") for i in range(dims)],
+                     F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])).alias("_o"),
+                     *[F.floor(F.col(f"k{i}") / span).alias(f"g{i}") for i in block])
+    b = b.withColumns({f"g{i}": F.col(f"g{i}") + F.col("_o")[j] for j, i in enumerate(block)}).drop("_o")
+    steps = [F.abs(F.col(f"a{i}") - F.col(f"b{i}")) for i in range(dims)]
+    near2 = sum(((F.greatest(st - 1, F.lit(0)) * width) ** 2 for st in steps), F.lit(0.0))
+    far2 = sum((((st + 1) * width) ** 2 for st in steps), F.lit(0.0))
+    cell_pairs = _written(a.join(b, [f"g{i}" for i in block]).where(near2 <= eps2 * (1 + 1e-9))
+                          .select("ca", "cb", "da", "db", "wb", (far2 <= eps2 * (1 - 1e-9)).alias("full"),
+                                  *[f"a{i}" for i in range(dims)], *[f"b{i}" for i in range(dims)]),
+                          f"{work}/cell_pairs")
+
+    def sq_dist(x: str, y: str):
+        return sum(((F.col(f"{x}{c}") - F.col(f"{y}{c}")) ** 2 for c in s), F.lit(0.0))
+
+    # Points of sparse cells against the points of their partially covered neighbour cells.
+    sparse_pts = dist.where(~F.col("dense")).select(F.col("pid").alias("p"), F.col("cell").alias("ca"),
+                                                    *[F.col(c).alias(f"p_{c}") for c in s])
+    partial = cell_pairs.where(~F.col("full") & ~F.col("da")).select("ca", "cb")
+    others = dist.select(F.col("pid").alias("q"), F.col("cell").alias("cb"), F.col("w").alias("wq"),
+                         *[F.col(c).alias(f"q_{c}") for c in s])
+    near_pairs = _written(sparse_pts.join(partial, "ca").join(others, "cb")
+                          .where(sq_dist("p_", "q_") <= eps2).select("p", "ca", "q", "cb", "wq"),
+                          f"{work}/near_pairs")
+    whole = (cell_pairs.where(F.col("full") & ~F.col("da")).groupBy("ca").agg(F.sum("wb").alias("whole")))
+    counted = (sparse_pts.select("p", "ca").join(whole, "ca", "left")
+               .join(near_pairs.groupBy("p").agg(F.sum("wq").alias("part")), "p", "left")
+               .select("p", (F.coalesce("whole", F.lit(0)) + F.coalesce("part", F.lit(0))).alias("nbrs")))
+    core = _written(dist.join(counted, F.col("pid") == F.col("p"), "left")
+                    .where(F.col("dense") | (F.col("nbrs") >= min_pts)).select("pid", "cell"),
+                    f"{work}/core")
+
+    # One node per cell with core points, named by its smallest core point.
+    nodes = core.groupBy("cell").agg(F.min("pid").alias("node"))
+    na = nodes.select(F.col("cell").alias("ca"), F.col("node").alias("src"))
+    nb = nodes.select(F.col("cell").alias("cb"), F.col("node").alias("dst"))
+    whole_edges = cell_pairs.where(F.col("full")).select("ca", "cb").join(na, "ca").join(nb, "cb")
+    core_p = core.select(F.col("pid").alias("p"))
+    core_q = core.select(F.col("pid").alias("q"))
+    sparse_edges = (near_pairs.join(core_p, "p", "left_semi").join(core_q, "q", "left_semi")
+                    .select("ca", "cb").distinct().join(na, "ca").join(nb, "cb"))
+    dd = cell_pairs.where(~F.col("full") & F.col("da") & F.col("db")).join(na, "ca").join(nb, "cb") \
+        .where(F.col("src") < F.col("dst"))
+
+    def box_gap2(x: str, box: str):
+        lo = [F.col(f"{box}{i}") * width for i in range(dims)]
+        return sum((F.greatest(lo[i] - F.col(f"{x}{c}"), F.col(f"{x}{c}") - (lo[i] + width), F.lit(0.0)) ** 2
+                    for i, c in enumerate(s)), F.lit(0.0))
+    dense_pts = dist.where(F.col("dense")).select("cell", *s)
+    side_a = (dd.join(dense_pts.select(F.col("cell").alias("ca"), *[F.col(c).alias(f"p_{c}") for c in s]), "ca")
+              .where(box_gap2("p_", "b") <= eps2).select("src", "dst", *[f"p_{c}" for c in s]))
+    side_b = (dd.join(dense_pts.select(F.col("cell").alias("cb"), *[F.col(c).alias(f"q_{c}") for c in s]), "cb")
+              .where(box_gap2("q_", "a") <= eps2).select("src", "dst", *[f"q_{c}" for c in s]))
+    dense_edges = side_a.join(side_b, ["src", "dst"]).where(sq_dist("p_", "q_") <= eps2).select("src", "dst")
+    edges = (whole_edges.select("src", "dst").unionByName(sparse_edges.select("src", "dst"))
+             .unionByName(dense_edges).where(F.col("src") != F.col("dst")))
+    comp = connected_components(spark, edges, f"{work}/components")
+    clusters = _written(nodes.join(comp, "node", "left")
+                        .select("cell", F.coalesce("root", "node").alias("cluster")), f"{work}/clusters")
+
+    # Border points: sparse non-core points next to a cell with core points.
+    c_of = clusters.select(F.col("cell").alias("cb"), "cluster")
+    non_core = sparse_pts.select("p", "ca").join(core_p, "p", "left_anti")
+    by_cell = (non_core.join(cell_pairs.where(F.col("full")).select("ca", "cb"), "ca")
+               .join(c_of, "cb").select("p", "cluster"))
+    by_point = (near_pairs.join(non_core.select("p"), "p", "left_semi").join(core_q, "q", "left_semi")
+                .join(c_of, "cb").select("p", "cluster"))
+    border = by_cell.unionByName(by_point).groupBy("p").agg(F.min("cluster").alias("bc"))
+
+    lab = (dist.select("pid", "cell", *s)
+           .join(core.select("pid", F.lit(True).alias("is_core")), "pid", "left")
+           .join(clusters, "cell", "left")
+           .join(border, F.col("pid") == F.col("p"), "left")
+           .select(*s, F.when(F.col("is_core"), F.col("cluster")).otherwise(F.coalesce("bc", F.lit(-1)))
+                   .cast("bigint").alias("cluster"),
+                   F.coalesce("is_core", F.lit(False)).alias("is_core")))
+    return pts.join(lab, s).select("journey_id", "cluster", "is_core")
 
 
 # ------------------------------------------------------ failure classifier

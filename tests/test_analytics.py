@@ -57,6 +57,27 @@ def test_dbscan_matches_brute_force(spark):
     assert got == brute_dbscan(points, 0.3, 5)
 
 
+@pytest.mark.parametrize("eps,min_pts", [(0.12, 4), (0.2, 6)])
+def test_dbscan_cells_match_brute_force(spark, eps, min_pts):
+    rng = np.random.default_rng(11)
+    # Made-up points for the test in four dimensions: dense blobs that span several grid
+    # cells, a thin chain between two blobs, repeated points, a point on a cell boundary
+    # and uniform noise, so dense, sparse, wholly and partly covered cell pairs all occur.
+    centres = [(0.2, 0.2, 0.5, 0.5), (0.7, 0.3, 0.4, 0.6), (0.5, 0.8, 0.2, 0.3)]
+    pts = [tuple(np.clip(np.array(c) + rng.normal(0, 0.05, 4), 0, 1)) for c in centres for _ in range(40)]
+    pts += [tuple(np.array(centres[0]) + t * (np.array(centres[1]) - np.array(centres[0])))
+            for t in np.linspace(0.1, 0.9, 9)]
+    pts += [(0.9, 0.9, 0.9, 0.9)] * 7 + [(0.0, 1.0, 0.0, 1.0)] * 2
+    pts += [(eps / 2, eps / 2, eps / 2, eps / 2)]
+    pts += [tuple(rng.uniform(0, 1, 4)) for _ in range(40)]
+    points = {i + 1: tuple(float(v) for v in p) for i, p in enumerate(pts)}
+    df = spark.createDataFrame([(k, *p) for k, p in points.items()],
+                               "journey_id long, s_a double, s_b double, s_c double, s_d double")
+    out = ml.dbscan(spark, df, ["a", "b", "c", "d"], eps=eps, min_pts=min_pts, block_dims=2)
+    got = {r.journey_id: (r.cluster, r.is_core) for r in out.collect()}
+    assert got == brute_dbscan(points, eps, min_pts)
+
+
 def test_exact_sample_sizes_and_repeatability(spark):
     df = spark.range(1, 1001).select(F.col("id").alias("journey_id"),
                                      F.when(F.col("id") % 7 == 0, "FOA").otherwise("Debrief").alias("part_status"))
