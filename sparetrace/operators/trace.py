@@ -9,6 +9,10 @@ followed, which stops hub orders from flooding a trace; a warning is recorded.
 A repair PO met on the way brings the repair log of its serial, whose job, SO
 and PO values join the frontier.
 
+The key index and the ledger rows are written once per run as tables bucketed
+on their join keys (key type and value; txn_key), so a round shuffles only its
+small frontier and new rows, never the index or the ledger.
+
 Every round writes its state (history, visited keys, frontier) to a round
 folder with a completion marker: the loop's lineage stays one round long and
 an interrupted batch restarts after its last completed round, tracing only
@@ -17,6 +21,7 @@ the requests that are not finished.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -115,6 +120,37 @@ def _repair_log_keys(rows: DataFrame, log_keys: DataFrame) -> DataFrame:
     return rep_rows.join(log_keys, "po").select("trace_id", "key_type", "key_value").distinct()
 
 
+def _bucket_count(spark: SparkSession, prep: str) -> int:
+    """Buckets of a run's tables: fixed when the run is prepared, read back on resume."""
+    for child in storage.list_children(spark, prep):
+        if child.startswith("buckets_"):
+            return int(child.split("_")[1])
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    storage.touch(spark, f"{prep}/buckets_{n}")
+    return n
+
+
+def _table_name(path: str) -> str:
+    return "trace_" + hashlib.md5(path.encode()).hexdigest()[:20]
+
+
+def _write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+    """Write ``df`` under ``path`` as a table bucketed and sorted by ``keys`` (one file per bucket)."""
+    (df.repartition(buckets, *keys).write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(_table_name(path)))
+
+
+def _bucketed(spark: SparkSession, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """The bucketed table at ``path``, registered again when a run resumes in a new session."""
+    name = _table_name(path)
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        key_list = ", ".join(f"`{k}`" for k in keys)
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet CLUSTERED BY ({key_list}) "
+                  f"SORTED BY ({key_list}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
 class _Rounds:
     """Round folders of one trace run: each holds the rows it added, the SOs it found
     grouped and the next frontier, plus a completion marker."""
@@ -146,18 +182,19 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
     """
     work_dir = (work_dir or f"{checkpoint_dir(spark)}/trace-{uuid.uuid4().hex}").rstrip("/")
     prep = f"{work_dir}/prep"
+    buckets = _bucket_count(spark, prep)
     if not storage.exists(spark, f"{prep}/_DONE"):
         plan, seeds = trace_plan(requests, ledger, current)
         plan.write.mode("overwrite").parquet(f"{prep}/plan")
         seeds.write.mode("overwrite").parquet(f"{prep}/seeds")
-        trace_key_index(ledger).write.mode("overwrite").parquet(f"{prep}/index")
-        ledger.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{prep}/rows")
+        _write_bucketed(trace_key_index(ledger), f"{prep}/index", ["key_type", "key_value"], buckets)
+        _write_bucketed(ledger.select(*LEDGER_COLUMNS), f"{prep}/rows", ["txn_key"], buckets)
         repair_log_keys(current).write.mode("overwrite").parquet(f"{prep}/repair_keys")
         storage.touch(spark, f"{prep}/_DONE")
     plan = spark.read.parquet(f"{prep}/plan")
     seeds = spark.read.parquet(f"{prep}/seeds")
-    index = spark.read.parquet(f"{prep}/index")
-    rows_of = spark.read.parquet(f"{prep}/rows")
+    index = _bucketed(spark, f"{prep}/index", ["key_type", "key_value"], buckets)
+    rows_of = _bucketed(spark, f"{prep}/rows", ["txn_key"], buckets)
     reps = spark.read.parquet(f"{prep}/repair_keys")
     found = plan.where(F.col("status") == "found").select("trace_id", "lower", "upper", "items")
     scope = found.select("trace_id", F.explode("items").alias("item"))
