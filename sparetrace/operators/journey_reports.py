@@ -29,19 +29,64 @@ def journey_ids(jl: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ route
 
-def route_stops(jl: DataFrame) -> DataFrame:
+SEGMENT_ROWS = 2_000_000
+
+
+def _segments(df: DataFrame, rows_per_segment: int) -> DataFrame:
+    """Add ``_seg``: a journey of more than ``rows_per_segment`` rows is cut into equal-width
+    txn_key ranges, so no window task has to hold a whole large journey."""
+    span = df.groupBy("journey_id").agg(F.count(F.lit(1)).alias("_n"), F.min("txn_key").alias("_lo"),
+                                        F.max("txn_key").alias("_hi"))
+    parts = F.ceil(F.col("_n") / F.lit(rows_per_segment))
+    width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / parts), F.lit(1)).cast("long")
+    span = span.select("journey_id", "_lo", width.alias("_w"))
+    seg = F.floor((F.col("txn_key") - F.col("_lo")) / F.col("_w")).cast("long")
+    return df.join(span, "journey_id").withColumn("_seg", seg).drop("_lo", "_w")
+
+
+def in_journey_order(df: DataFrame, col: str | None = None,
+                     rows_per_segment: int = SEGMENT_ROWS) -> DataFrame:
+    """Add ``_pos`` (1-based position in txn_key order within the journey) and, given ``col``,
+    ``_prev`` (its value on the previous row of the journey).
+
+    Windows run per journey segment; the first row of a segment takes the
+    previous segment's last value, and positions add the row counts of the
+    earlier segments (a table of one row per segment).
+    """
+    s = _segments(df, rows_per_segment)
+    w = Window.partitionBy("journey_id", "_seg").orderBy("txn_key")
+    s = s.withColumn("_rn", F.row_number().over(w))
+    aggs = [F.count(F.lit(1)).alias("_cnt")]
+    if col is not None:
+        s = s.withColumn("_prev", F.lag(col).over(w))
+        aggs.append(F.max(F.struct("txn_key", F.col(col).alias("v")))["v"].alias("_tail"))
+    per = s.groupBy("journey_id", "_seg").agg(*aggs)
+    ws = Window.partitionBy("journey_id").orderBy("_seg")
+    cols = [F.coalesce(F.sum("_cnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0)).alias("_offset")]
+    if col is not None:
+        cols.append(F.lag("_tail").over(ws).alias("_before"))
+    per = per.select("journey_id", "_seg", *cols)
+    s = s.join(per, ["journey_id", "_seg"]).withColumn("_pos", (F.col("_rn") + F.col("_offset")).cast("int"))
+    if col is not None:
+        s = s.withColumn("_prev", F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev")))
+        s = s.drop("_before")
+    return s.drop("_seg", "_rn", "_offset")
+
+
+def route_stops(jl: DataFrame, rows_per_segment: int = SEGMENT_ROWS) -> DataFrame:
     """Route stops (journey_id, stop_no, org, txn_key): orgs of qty > 0 rows, repeats collapsed."""
     r = jl.where(F.col("qty") > 0).select("journey_id", "txn_key", "org")
-    r = r.withColumn("_prev", F.lag("org").over(by_journey()))
+    r = in_journey_order(r, "org", rows_per_segment)
     stops = r.where(F.col("_prev").isNull() | ~F.col("org").eqNullSafe(F.col("_prev")))
-    return stops.select("journey_id", F.row_number().over(by_journey()).cast("int").alias("stop_no"),
-                        "org", "txn_key")
+    stops = in_journey_order(stops.select("journey_id", "txn_key", "org"), None, rows_per_segment)
+    return stops.select("journey_id", F.col("_pos").alias("stop_no"), "org", "txn_key")
 
 
-def pole_counts(jl: DataFrame) -> DataFrame:
+def pole_counts(jl: DataFrame, rows_per_segment: int = SEGMENT_ROWS) -> DataFrame:
     """1 + pole changes along the qty > 0 rows that have a pole, per journey."""
     p = jl.where((F.col("qty") > 0) & F.col("pole").isNotNull()).select("journey_id", "txn_key", "pole")
-    p = p.withColumn("_prev", F.lag("pole").over(by_journey()))
+    p = in_journey_order(p, "pole", rows_per_segment)
     return (p.groupBy("journey_id")
             .agg((1 + F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("pole"))))
                  .cast("int").alias("n_poles")))
@@ -75,9 +120,9 @@ def leg_distances(jl: DataFrame, coords: DataFrame) -> DataFrame:
     square of the location dimension) and joined back to the legs.
     """
     stops = route_stops(jl)
-    w = Window.partitionBy("journey_id").orderBy("stop_no")
-    legs = (stops.select("journey_id", "stop_no", F.col("org").alias("from_org"),
-                         F.lead("org").over(w).alias("to_org"))
+    nxt = stops.select("journey_id", (F.col("stop_no") - 1).alias("stop_no"), F.col("org").alias("to_org"))
+    legs = (stops.select("journey_id", "stop_no", F.col("org").alias("from_org"))
+            .join(nxt, ["journey_id", "stop_no"])
             .where(F.col("to_org").isNotNull())
             .withColumnRenamed("stop_no", "leg_no"))
     c = coords.select("org", "latitude", "longitude")

@@ -6,10 +6,13 @@ import datetime as dt
 
 import duckdb
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from sparetrace.functions.keys import INVALID_KEY_TOKENS, KEY_COLUMNS
 from sparetrace.operators import dimensions, journey_reports as jr, journeys, ledger as lg
 from sparetrace.plans import jobs
+from sparetrace.plans.context import Dataset
 from sparetrace.sources.schemas import LEDGER, LEDGER_COLUMNS
 from tests.conftest import data_dir
 
@@ -164,3 +167,22 @@ def test_golden_journey(spark):
     assert (counters.n_returns, counters.n_defective_returns, counters.n_repairs) == (1, 1, 2)
     assert jr.key_contiguity_violations(jl).count() == 0
     assert jr.journey_attribute_lists(jl).first().engineers == []
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_segmented_journey_order_matches_whole_journeys(spark, dataset):
+    ds = Dataset(spark, data_dir(dataset))
+    jl = ds.journey_ledger()
+    # Tiny segments force every multi-row journey through the segment stitching.
+    whole = sorted(tuple(r) for r in jr.route_stops(jl).collect())
+    cut = sorted(tuple(r) for r in jr.route_stops(jl, rows_per_segment=2).collect())
+    assert cut == whole
+    assert len({r[0] for r in whole}) < len(whole)
+    assert (sorted(tuple(r) for r in jr.pole_counts(jl, rows_per_segment=2).collect())
+            == sorted(tuple(r) for r in jr.pole_counts(jl).collect()))
+    w = Window.partitionBy("journey_id").orderBy("txn_key")
+    rows = jl.where(F.col("qty") > 0).select("journey_id", "txn_key", "org")
+    direct = rows.select("journey_id", "txn_key", F.lag("org").over(w).alias("_prev"),
+                         F.row_number().over(w).alias("_pos"))
+    seg = jr.in_journey_order(rows, "org", rows_per_segment=3).select("journey_id", "txn_key", "_prev", "_pos")
+    assert sorted(tuple(r) for r in seg.collect()) == sorted(tuple(r) for r in direct.collect())
