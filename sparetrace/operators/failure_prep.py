@@ -36,14 +36,33 @@ def failure_cohorts(failures: DataFrame, exclude_prime: bool = False) -> DataFra
 # ------------------------------------------------------------ dictionaries
 
 def fit_dictionaries(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value, code): sorted distinct non-null values get 0..n-1, null gets n."""
+    """(column_name, value, code): sorted distinct non-null values get 0..n-1, null gets n.
+
+    Codes are assigned without sending a whole column to one task: the distinct
+    values are range-partitioned on (column_name, value) and sorted within each
+    partition, so a value's code is the number of values of its column in the
+    earlier partitions plus its position in its own.  The per-partition counts
+    form a table of at most columns x partitions rows, which is broadcast.
+    """
+    spark = df.sparkSession
     stack = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
     long = df.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, value)").distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    non_null = long.where(F.col("value").isNotNull())
-    coded = non_null.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
-    sizes = non_null.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    nulls = (long.where(F.col("value").isNull()).join(sizes, "column_name", "left")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (long.where(F.col("value").isNotNull())
+              .repartitionByRange(parts, "column_name", "value")
+              .sortWithinPartitions("column_name", "value")
+              .select("column_name", "value", F.spark_partition_id().alias("_p"),
+                      F.monotonically_increasing_id().alias("_id")))
+    per_part = ranged.groupBy("column_name", "_p").agg(F.count(F.lit(1)).alias("_n"),
+                                                       F.min("_id").alias("_first"))
+    before = Window.partitionBy("column_name").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("column_name", "_p", "_first",
+                              F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    coded = (ranged.join(F.broadcast(offsets), ["column_name", "_p"])
+             .select("column_name", "value",
+                     (F.col("_offset") + F.col("_id") - F.col("_first")).cast("int").alias("code")))
+    sizes = per_part.groupBy("column_name").agg(F.sum("_n").cast("int").alias("n"))
+    nulls = (long.where(F.col("value").isNull()).join(F.broadcast(sizes), "column_name", "left")
              .select("column_name", "value", F.coalesce("n", F.lit(0)).cast("int").alias("code")))
     return coded.unionByName(nulls)
 
@@ -191,9 +210,13 @@ def quantile_bands(failures: DataFrame) -> DataFrame:
     """Label counts in 8 exact quantile bands of system age (5 on ties, then 5 equal widths)."""
     df = with_system_age(failures).where(F.col("system_age").isNotNull())
     x = F.col("system_age")
-    q8 = df.select(F.percentile(x, [i / 8 for i in range(9)])).scalar()
-    q5 = df.select(F.percentile(x, [i / 5 for i in range(6)])).scalar()
-    lo, hi = df.select(F.min(x)).scalar(), df.select(F.max(x)).scalar()
+    # one scalar subquery computes every edge candidate in a single aggregation;
+    # percentile keeps a value -> count map, so its buffer grows with the distinct
+    # ages in days, not with the rows
+    stats = df.select(F.struct(F.percentile(x, [i / 8 for i in range(9)]).alias("q8"),
+                               F.percentile(x, [i / 5 for i in range(6)]).alias("q5"),
+                               F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()
+    q8, q5, lo, hi = stats["q8"], stats["q5"], stats["lo"], stats["hi"]
     edges = (F.when(F.size(F.array_distinct(q8)) == 9, q8)
              .when(F.size(F.array_distinct(q5)) == 6, q5)
              .otherwise(_equal_width(lo, hi, 5)))

@@ -174,3 +174,26 @@ def test_new_part_table_codes(spark, dataset):
     assert codes <= set(range(len(known) + 1))
     assert table.where("system_age < 0").count() == 0
     assert table.where("system_age IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_dictionary_codes_are_sorted_ranks(spark, parts):
+    # made-up rows: repeated values, nulls, a column with many values and one with a single value
+    rows = [(f"v{i % 23:02d}", None if i % 5 == 0 else str(i % 4), "same") for i in range(200)]
+    rows += [(None, "0", "same"), ("v00", None, None)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = {(r.column_name, r.value): r.code
+               for r in fp.fit_dictionaries(df, ["a", "b", "c"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    want = {}
+    for k, c in enumerate("abc"):
+        values = [r[k] for r in rows]
+        known = sorted({v for v in values if v is not None})
+        want.update({(c, v): i for i, v in enumerate(known)})
+        if None in values:
+            want[(c, None)] = len(known)
+    assert got == want
