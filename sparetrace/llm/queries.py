@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparetrace.llm import (
-    decontamination, packing, quality, records, sharding, simhash, token_counts, toxicity,
+    decontamination, packing, quality, records, sharding, simhash, token_counts, toxicity, wrappers,
 )
 from sparetrace.llm.common import scratch_path, whole_text
 
@@ -76,3 +76,8 @@ def document_records(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_report(table(spark, root, "documents"), shingle_words=3, max_bits=2)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return wrappers.extract_main_text(table(spark, root, "pages"))
