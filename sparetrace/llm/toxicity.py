@@ -142,18 +142,29 @@ def _fit(rows: list[list[int]], labels: np.ndarray, swaps: list[dict[int, float]
         w, bias, momentum = new, new_bias, grown
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = 20_000, swap_penalty: float = 10.0, ridge: float = 1e-4,
-                 min_docs: int = 4, min_ratio: float = 3.0, most_features: int = 4000,
+def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Text and label of up to ``most`` labelled documents, those with the smallest hashes of their ids.
+
+    The ids are chosen before any text is read; an id that several documents
+    share brings in one of them.
+    """
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    ids = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(ids), "doc_id")
+    return written(texts.groupBy("doc_id", "toxic").agg(F.min_by("text", F.xxhash64("text")).alias("text")),
+                   "toxicity-sample")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, swap_penalty: float = 10.0,
+                 ridge: float = 1e-4, min_docs: int = 4, min_ratio: float = 3.0, most_features: int = 4000,
                  identity_terms: dict[str, str] = IDENTITY_TERMS) -> ToxicityModel:
-    """Fit a model to rows (doc_id, text, toxic), of which at most ``sample_rows`` are used.
+    """Fit a model to documents (doc_id, text) with labels (doc_id, toxic), of which ``sample_rows`` are used at most.
 
-    The sample takes the rows with the smallest hashes of their ids.  Rows
-    without a label are left out.  Without rows of both labels every text
-    scores the toxic share of the labelled rows (0 if there are none).
+    Rows without a label or a doc_id are left out; a document with both labels
+    counts as toxic.  Without documents of both labels every text scores the
+    toxic share of the labelled ones (0 if there are none).
     """
-    labelled = labelled.select("doc_id", whole_text().alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = written(labelled.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
-                     .limit(sample_rows).repartition(F.xxhash64("text")), "toxicity-sample")
+    sample = _sample(docs, labels, sample_rows)
     features = _candidates(sample, min_docs, min_ratio, most_features)
     if not features:
         share = sample.agg(F.avg("toxic")).first()[0] or 0.0
@@ -188,8 +199,7 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
 
 
 def _fitted(docs: DataFrame, labels: DataFrame, **options) -> ToxicityModel:
-    known = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"), **options)
+    return fit_toxicity(docs, labels.where(~held_out()), **options)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **options) -> DataFrame:
