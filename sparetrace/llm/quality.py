@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparetrace.llm.common import SPACE_CHARS, SPACE_CLASS, whole_text, written
@@ -24,6 +24,17 @@ SYMBOLS = "#*$%&|<>"
 #: Floors keep a statistic that is constant in clean text from rejecting a trace of it.
 FEATURES = {"symbols": 0.03, "dup_lines": 0.15, "repeats": 0.15, "word_length": 0.08, "capitals": 0.05, "variety": 0.03}
 NAMES = list(FEATURES)
+#: Each group's rows are dealt to so many parts, as one source may hold much of the table.
+PARTS = 32
+
+
+def _in_place(condition: Column) -> Column:
+    """The same condition, which Spark works out where it stands.
+
+    Moved into a filter further down, it would repeat all the statistics that
+    it rests on, many times over.
+    """
+    return condition & (F.monotonically_increasing_id() >= 0)
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -62,7 +73,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     words, letters = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return base.select(
         "doc", F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", (
-            (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+            _in_place((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
         ).alias("base_failed")).alias("s"),
         F.struct(F.sqrt(F.col("n_symbols") / letters).alias("symbols"),
                  F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("dup_lines"),
@@ -108,6 +119,11 @@ def _with_distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("d2", sum((F.col(f"z_{j}") ** 2 for j in range(len(NAMES))), F.lit(0.0)))
 
 
+def _with_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows joined with their group's single row, which every part of the group gets."""
+    return rows.join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["grp", "part"])
+
+
 def _estimate(rows: DataFrame) -> DataFrame:
     """Mean and floored covariance of each group, with the covariance's root and log determinant."""
     p = range(len(NAMES))
@@ -129,23 +145,24 @@ def fit_outlier_model(statistics: DataFrame, share: float = 0.75, min_rows: int
     """
     groups = written(_groups(statistics, min_rows), "quality-groups")
     rows = written(statistics.alias("s").join(groups.alias("g"), F.expr(
-        "s.lang <=> g.lang and s.source <=> g.source")).select("g.grp", "s.x"), "quality-vectors")
+        "s.lang <=> g.lang and s.source <=> g.source")).select(
+            "g.grp", F.pmod(F.xxhash64("s.x", F.monotonically_increasing_id()), F.lit(PARTS)).cast("int").alias("part"),
+            "s.x"), "quality-vectors")
     medians = rows.groupBy("grp").agg(*[F.percentile_approx(f"x.{n}", 0.5, 1000).alias(f"m_{j}")
                                         for j, n in enumerate(NAMES)])
     start = medians.select("*", *[F.lit(FEATURES[NAMES[i]] if i == j else 0.0).alias(f"l_{i}_{j}")
                                   for i in range(len(NAMES)) for j in range(i + 1)])
     model, before = written(start, "quality-model"), None
     while True:
-        near = _with_distance(rows.join(model, "grp")).select("grp", "x", "d2")
-        limits = near.groupBy("grp").agg(F.percentile_approx("d2", share, 1000).alias("limit"),
-                                         F.percentile_approx("d2", 0.5, 1000).alias("middle"))
-        nearest = near.join(limits, "grp").where(F.col("d2") <= F.col("limit"))
+        near = _with_distance(_with_each(rows, model)).select("grp", "part", "x", "d2")
+        limits = near.groupBy("grp").agg(F.percentile_approx("d2", share, 1000).alias("limit"))
+        nearest = _with_each(near, limits).where(F.col("d2") <= F.col("limit"))
         model = written(_estimate(nearest), "quality-model")
         now = model.agg(F.sum("logdet")).first()[0]
         if now is None or before is not None and now > before - 1e-3 * max(1.0, abs(before)):
             break
         before = now
-    middle = _with_distance(rows.join(model, "grp")).groupBy("grp").agg(
+    middle = _with_distance(_with_each(rows, model)).groupBy("grp").agg(
         F.percentile_approx("d2", 0.5, 1000).alias("middle"))
     # The half of the rows nearest to the centre fixes the scale; floors alone may already exceed it.
     scale = F.greatest(F.lit(1.0), F.col("middle") / _chi_square(len(NAMES), 0.5)).alias("scale")
@@ -181,4 +198,4 @@ def quality_report(docs: DataFrame, **options) -> DataFrame:
 
 def without_poor_quality(docs: DataFrame, **options) -> DataFrame:
     """Documents that pass the base rules and the outlier test, with all their columns."""
-    return judged(docs, **options).where("kept").select("doc.*")
+    return judged(docs, **options).select("doc", _in_place(F.col("kept")).alias("kept")).where("kept").select("doc.*")
