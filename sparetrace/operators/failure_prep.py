@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparetrace.session import checkpointed
+
 CATEGORICAL_COLUMNS = ["label", "part_item_type", "region", "family_name", "product_group",
                        "part_description", "product_identifier", "sub_region", "part_no",
                        "program_flag", "close_month"]
@@ -91,7 +93,7 @@ def dictionary_lookup(failures: DataFrame, cutoff: str = "2023-01",
     """Encode failures closed from ``cutoff`` on with dictionaries fitted on earlier ones."""
     old = failures.where(F.col("close_month") < cutoff)
     new = failures.where(F.col("close_month") >= cutoff)
-    dicts = fit_dictionaries(old, list(columns)).checkpoint()
+    dicts = checkpointed(fit_dictionaries(old, list(columns)))
     return encode(new.select("rma", *columns), dicts, list(columns))
 
 
@@ -236,7 +238,7 @@ def approx_quantile_bands(failures: DataFrame, accuracy: int = 10000) -> DataFra
 
 def _new_part_table(rows: DataFrame, columns: list[str]) -> DataFrame:
     df = with_system_age(rows)
-    dicts = fit_dictionaries(df, columns).checkpoint()
+    dicts = checkpointed(fit_dictionaries(df, columns))
     kept = df.where(~F.coalesce(F.col("system_age") < 0, F.lit(False)))
     mean = kept.select(F.avg("system_age")).scalar()
     enc = encode(kept.select("rma", "system_age", *columns), dicts, columns)

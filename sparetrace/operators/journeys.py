@@ -91,8 +91,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return multi.unionByName(chained).isEmpty()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str | None = None,
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Map every node that has an edge to the smallest node of its component: (node, root).
 
     ``work_dir`` holds one folder per completed round; calling again with the
@@ -110,16 +109,13 @@ def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str |
              .where(F.col("u") != F.col("v")).distinct())
         e.write.mode("overwrite").parquet(f"{work_dir}/round_0000")
         e = spark.read.parquet(f"{work_dir}/round_0000")
-    for rnd in range(start + 1, max_rounds + 1):
-        if _is_star_forest(e):
-            break
+    rnd = start
+    while not _is_star_forest(e):
+        rnd += 1
         nxt = _small_star(_large_star(e))
         path = f"{work_dir}/round_{rnd:04d}"
         nxt.write.mode("overwrite").parquet(path)
         e = spark.read.parquet(path)
-    else:
-        if not _is_star_forest(e):
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return e.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
 

@@ -105,29 +105,25 @@ def feature_selection_anova(features: DataFrame, label: str = "part_status",
                             columns: list[str] = JOURNEY_FEATURES, alpha: float = 0.05) -> DataFrame:
     """One-way ANOVA F test of each feature against the label.
 
-    Sums and sums of squares per group are one aggregate; the per-feature F
+    Means and variances per group are one aggregate, which no large common
+    offset disturbs; constant features have no statistic.  The per-feature F
     statistic and its p-value (incomplete beta) are computed on the executors
     over the one-row-per-feature table.
     """
     stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
     long = features.selectExpr(label, f"stack({len(columns)}, {stack}) as (feature, x)")
-    g = long.groupBy("feature", label).agg(F.count(F.lit(1)).alias("ng"), F.sum("x").alias("sx"),
-                                           F.sum(F.col("x") * F.col("x")).alias("sxx"))
-    tot = g.groupBy("feature").agg(F.sum("ng").alias("n"), F.sum("sx").alias("sx_all"),
-                                   F.sum("sxx").alias("sxx_all"), F.count(F.lit(1)).alias("k"))
-    g = g.join(tot, "feature")
-    per = g.groupBy("feature", "n", "k", "sx_all", "sxx_all").agg(
-        F.sum(F.col("sx") * F.col("sx") / F.col("ng")).alias("sum_g"))
-    per = per.select("feature", "n", "k",
-                     (F.col("sxx_all") - F.col("sx_all") ** 2 / F.col("n")).alias("ss_total"),
-                     (F.col("sum_g") - F.col("sx_all") ** 2 / F.col("n")).alias("ss_between"),
-                     (F.col("sxx_all") - F.col("sum_g")).alias("ss_within"))
-    eps = 1e-12
-    per = per.select("feature", "n", "k",
-                     F.when(F.col("ss_total") > eps * F.greatest(F.lit(1.0), F.abs("ss_total")), F.col("ss_total"))
-                     .otherwise(F.lit(0.0)).alias("ss_total"),
-                     F.greatest(F.col("ss_between"), F.lit(0.0)).alias("ss_between"),
-                     F.greatest(F.col("ss_within"), F.lit(0.0)).alias("ss_within"))
+    g = long.groupBy("feature", label).agg(F.count("x").alias("ng"), F.avg("x").alias("mean"),
+                                           F.var_pop("x").alias("var"), F.min("x").alias("low"),
+                                           F.max("x").alias("high")).where("ng > 0")
+    tot = g.groupBy("feature").agg(F.sum("ng").alias("n"), F.count(F.lit(1)).alias("k"),
+                                   (F.sum(F.col("ng") * F.col("mean")) / F.sum("ng")).alias("grand"),
+                                   (F.min("low") == F.max("high")).alias("constant"))
+    per = g.join(tot, "feature").groupBy("feature", "n", "k", "constant").agg(
+        F.sum(F.col("ng") * (F.col("mean") - F.col("grand")) ** 2).alias("between"),
+        F.sum(F.col("ng") * F.col("var")).alias("within"))
+    varies = lambda c: F.when(F.col("constant"), F.lit(0.0)).otherwise(c)
+    per = per.select("feature", "n", "k", varies(F.col("between") + F.col("within")).alias("ss_total"),
+                     varies(F.col("between")).alias("ss_between"), varies(F.col("within")).alias("ss_within"))
     out = per.mapInPandas(anova_batches, "feature string, f_stat double, p_value double, selected boolean")
     return out.select("feature", F.when(F.isnan("f_stat"), None).otherwise(F.col("f_stat")).alias("f_stat"),
                       F.when(F.isnan("p_value"), None).otherwise(F.col("p_value")).alias("p_value"),

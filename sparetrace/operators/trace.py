@@ -27,7 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparetrace.functions.keys import KEY_COLUMNS, prime_of, unpivot_keys
+from sparetrace.functions.keys import KEY_COLUMNS, is_usable_serial, is_valid_key, prime_of, unpivot_keys
 from sparetrace.operators.ingest import SEED_COLUMN, trim_ws
 from sparetrace.operators.repairs import po_serials
 from sparetrace.session import checkpoint_dir
@@ -50,9 +50,10 @@ def seed_rows(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     req = requests.select("trace_id", "key_type", trim_ws("key_value").alias("key_value"),
                           F.col("item").alias("req_item"))
     rows = ledger.select("txn_key", "item", F.to_date("txn_day").alias("day"), *SEED_COLUMN.values())
-    idx = unpivot_keys(rows, list(SEED_COLUMN.values()), ["txn_key", "item", "day"], valid_only=False,
+    idx = unpivot_keys(rows, list(SEED_COLUMN.values()), ["txn_key", "item", "day"],
                        type_names={v: k for k, v in SEED_COLUMN.items()})
-    hits = req.join(idx, ["key_type", "key_value"])
+    # A placeholder names no part, and joining on one would meet much of the ledger.
+    hits = req.where(is_valid_key("key_value")).join(idx, ["key_type", "key_value"])
     hits = hits.where(F.col("req_item").isNull() | (F.col("req_item") == F.col("item")))
     return hits.select("trace_id", "txn_key", "item", "day")
 
@@ -76,7 +77,12 @@ def trace_plan(requests: DataFrame, ledger: DataFrame, current: DataFrame) -> tu
     reps = current.where(F.col("po").isNotNull()).select(
         "po", "serial", "repair_key", F.to_date(F.greatest("arrival_date", "repaired_date")).alias("d"))
     w = Window.partitionBy("serial").orderBy("repair_key")
-    reps = reps.withColumns({"next_d": F.lead("d").over(w), "prev_d": F.lag("d").over(w)})
+    # Repairs without a usable serial have no neighbours.
+    none = F.lit(None).cast("date")
+    reps = (reps.where(is_usable_serial("serial"))
+            .withColumns({"next_d": F.lead("d").over(w), "prev_d": F.lag("d").over(w)})
+            .unionByName(reps.where(~F.coalesce(is_usable_serial("serial"), F.lit(False)))
+                         .withColumns({"next_d": none, "prev_d": none})))
     rep_win = (reps.groupBy("po").agg(F.min_by(F.struct("d", "next_d", "prev_d"), "repair_key").alias("r")))
     plan = plan.join(rep_win, (F.col("key_type") == "repair") & (F.col("key_value") == F.col("po")), "left")
     d, nxt, prv = F.col("r.d"), F.col("r.next_d"), F.col("r.prev_d")
@@ -105,10 +111,14 @@ def _row_keys(rows: DataFrame, expand_orders) -> DataFrame:
 
 
 def repair_log_keys(current: DataFrame) -> DataFrame:
-    """(po, key_type, key_value): job, SO and PO keys of the repair log of each repair PO's serial."""
-    serials = po_serials(current).where(F.col("serial").isNotNull())
+    """(po, key_type, key_value): job, SO and PO keys of the repair log of each repair PO's serial.
+
+    A PO without a usable serial has only its own repairs as its log.
+    """
+    serials = po_serials(current).where(is_usable_serial("serial"))
     log = serials.join(current.select("serial", "job", "so", F.col("po").alias("log_po")), "serial")
-    log = log.select("po", "job", "so", F.col("log_po").alias("po_value"))
+    own = current.where(F.col("po").isNotNull()).select("po", "job", "so", F.col("po").alias("log_po"))
+    log = log.select("po", "job", "so", "log_po").unionByName(own).withColumnRenamed("log_po", "po_value")
     keys = unpivot_keys(log.withColumnRenamed("po_value", "po_key"), ["job", "so", "po_key"], ["po"],
                         type_names={"po_key": "po"})
     return keys.distinct()
@@ -175,10 +185,11 @@ class _Rounds:
 
 
 def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, current: DataFrame,
-              work_dir: str | None = None, max_rounds: int = 50) -> dict[str, DataFrame]:
-    """Trace every request; returns plan (with final status), history and warnings.
+              work_dir: str | None = None, max_rounds: int | None = None) -> dict[str, DataFrame]:
+    """Trace every request to a fixed point; returns plan (with final status), history and warnings.
 
-    Calling again with the same ``work_dir`` resumes after the last completed round.
+    Calling again with the same ``work_dir`` resumes after the last completed
+    round.  ``max_rounds`` stops a run early on purpose, to go on another time.
     """
     work_dir = (work_dir or f"{checkpoint_dir(spark)}/trace-{uuid.uuid4().hex}").rstrip("/")
     prep = f"{work_dir}/prep"
@@ -212,7 +223,7 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
         rounds.write(0, {"new": new, "grouped": empty_grouped, "frontier": frontier})
         done = [0]
     rnd = done[-1]
-    while rnd < max_rounds:
+    while max_rounds is None or rnd < max_rounds:
         front = spark.read.parquet(f"{rounds.folder(rnd)}/frontier")
         if front.isEmpty():
             break

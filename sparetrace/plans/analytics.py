@@ -199,7 +199,7 @@ def run_pca_components(spark: SparkSession, root: str, out_dir: str) -> dict[str
 
 def _classifier(spark: SparkSession, root: str):
     ds = Dataset(spark, root)
-    key = (spark.sparkContext.applicationId, ds.root)
+    key = (spark.sparkContext.applicationId, ds.version)
     if key not in _MODELS:
         table = fp.build_new_part_table(ds.failures())
         path = ds._work_dir("new_part_table")

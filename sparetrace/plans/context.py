@@ -1,8 +1,9 @@
 """Per-dataset context: source tables and the derived tables most jobs share.
 
-Derived tables that are expensive (journeys) are computed once per session
-and dataset, written under the session's checkpoint folder, and read back by
-every later job, so each job's plan starts from a materialised table.
+Derived tables that are expensive (journeys) are computed once for each state
+of the source files, written under the shared checkpoint folder, and read back
+by every later job.  A changed file gives new tables; an unchanged dataset
+keeps its tables and finished rounds, also for a later session.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparetrace import __version__
 from sparetrace.operators import ingest, journeys, ledger
 from sparetrace.session import checkpoint_dir
 from sparetrace.sources import storage
@@ -26,19 +28,22 @@ class Dataset:
         self.spark = spark
         self.root = root.rstrip("/")
         self._app = spark.sparkContext.applicationId
+        #: Changes whenever a source file does, and stays the same in later sessions.
+        self.version = hashlib.sha1(
+            f"{__version__}|{self.root}|{storage.fingerprint(spark, self.root)}".encode()).hexdigest()[:16]
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     def _cached(self, name: str, build) -> DataFrame:
-        key = (self._app, self.root, name)
+        key = (self._app, self.version, name)
         if key not in _CACHE:
             _CACHE[key] = build()
         return _CACHE[key]
 
     # ------------------------------------------------------------ cleaned
     def _materialised(self, name: str, build) -> DataFrame:
-        """Write ``build()`` once per session and dataset and read it back afterwards.
+        """Write ``build()`` once per dataset and state of its files and read it back afterwards.
 
         Downstream jobs then scan a clean table: filters and column pruning
         reach the Parquet scan, and no job repeats the de-duplication shuffle.
@@ -69,8 +74,7 @@ class Dataset:
 
     # ----------------------------------------------------------- journeys
     def _work_dir(self, name: str) -> str:
-        digest = hashlib.sha1(f"{self._app}|{self.root}".encode()).hexdigest()[:16]
-        return f"{checkpoint_dir(self.spark)}/sparetrace-{name}-{digest}"
+        return f"{checkpoint_dir(self.spark)}/sparetrace-{name}-{self.version}"
 
     def journeys(self) -> DataFrame:
         """Journey assignment (txn_key, journey_id, journey_rows), written once and reused."""

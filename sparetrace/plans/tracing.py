@@ -60,10 +60,10 @@ _RUNS: dict = {}
 
 
 def traced(spark: SparkSession, root: str, which: str, requests_fn, work_dir: str | None = None,
-           max_rounds: int = 50) -> dict:
+           max_rounds: int | None = None) -> dict:
     """Run (once per session, dataset and request set) the trace and derive its sections."""
     ds = Dataset(spark, root)
-    key = (spark.sparkContext.applicationId, ds.root, which)
+    key = (spark.sparkContext.applicationId, ds.version, which)
     if key not in _RUNS or work_dir is not None:
         requests = requests_fn(ds)
         result = trace.run_trace(spark, requests, ds.ledger(), ds.current_repairs(), work_dir, max_rounds)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def fingerprint(spark: SparkSession, root: str) -> str:
+    """Names, lengths and modification times of all files under a folder's tables, as one digest."""
+    fs, p = _fs(spark, root)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to mark a round or batch as complete)."""
     fs, p = _fs(spark, path)

@@ -197,3 +197,23 @@ def test_dictionary_codes_are_sorted_ranks(spark, parts):
         if None in values:
             want[(c, None)] = len(known)
     assert got == want
+
+
+def test_anova_gives_constants_no_statistic_and_others_the_worked_one(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 2 = 0, 'a', 'b') part_status", "567.1234D c", "1234.567D d")
+    out = ml.feature_selection_anova(rows, columns=["c", "d"]).collect()
+    assert [(r.f_stat, r.p_value, r.selected) for r in out] == [(None, None, False)] * 2
+    # Groups (1, 2, 3) and (2, 3, 4) around a large offset: between 1.5, within 4, so F = 1.5 / (4 / 4).
+    values = [("a", 1e6 + k) for k in (1, 2, 3)] + [("b", 1e6 + k) for k in (2, 3, 4)]
+    one = ml.feature_selection_anova(spark.createDataFrame(values, "part_status string, x double"), columns=["x"]).first()
+    assert abs(one.f_stat - 1.5) < 1e-6 and abs(one.p_value - 0.2879) < 1e-3
+
+
+def test_changed_sources_give_new_results(spark, tmp_path):
+    from sparetrace.plans.context import Dataset
+    path = str(tmp_path / "ledger.parquet")
+    spark.range(3).write.parquet(path)
+    before = Dataset(spark, str(tmp_path)).version
+    assert Dataset(spark, str(tmp_path)).version == before
+    spark.range(9).write.mode("overwrite").parquet(path)
+    assert Dataset(spark, str(tmp_path)).version != before

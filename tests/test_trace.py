@@ -64,3 +64,24 @@ def test_sections_and_summary(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, sec["summary"].collect()))
     assert sec["warnings"].count() == 0
     assert {r.trace_id for r in sec["narrative"].collect()} == {1, 2}
+
+
+def test_unusable_serials_link_nothing_and_long_chains_are_traced_in_full(spark, tmp_path):
+    def repair(key, po):
+        row = dict.fromkeys(REPAIRS_COLUMNS) | {"repair_key": key, "item": "100-R", "po": po, "serial": "N/A"}
+        return tuple(row[c] for c in REPAIRS_COLUMNS)
+
+    current = spark.createDataFrame([repair(k, f"P{k}") for k in range(3)], REPAIRS)
+    keys = trace.repair_log_keys(current).collect()
+    assert {(r.po, r.key_value) for r in keys} == {("P0", "P0"), ("P1", "P1"), ("P2", "P2")}
+
+    # Each row shares one key with the next: sixty hops from end to end.
+    first = golden_ledger(spark).limit(1).collect()[0].asDict()
+    blank = first | dict.fromkeys(["rma", "lpn", "job", "so", "sopo", "po", "po_type"])
+    rows = [blank | {"txn_key": k, "lpn": f"L{(k + 1) // 2}", "job": f"J{k // 2}"} for k in range(1, 61)]
+    schema = golden_ledger(spark).schema
+    ledger = spark.createDataFrame([tuple(r[f.name] for f in schema) for r in rows], schema)
+    request = spark.createDataFrame([(1, "lpn", "L1", "A", None), (2, "lpn", "Unknown", "A", None)], requests(spark).schema)
+    out = trace.run_trace(spark, request, ledger, current, str(tmp_path / "chain"))
+    assert out["history"].where("trace_id = 1").count() == 60 and out["rounds"] > 50
+    assert {r.trace_id: r.status for r in out["plan"].collect()} == {1: "found", 2: "unfound"}
