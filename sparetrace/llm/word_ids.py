@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 #: Letters that the normaliser only lower-cases, optionally followed by one mark.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?]?)")
@@ -34,17 +35,21 @@ class ChunkEncoder(dict):
 
     def _whole(self, chunk: str) -> bytes:
         ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return b"".join(k.to_bytes(4, "little") for k in ids)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, chunk: str) -> bytes:
-        plain = PLAIN.fullmatch(chunk)
-        if plain is None:
+        if chunk.isascii() and chunk.isalpha():  # these letters stand for their own bytes
+            out = self._word(chunk.lower())
+        elif (plain := PLAIN.fullmatch(chunk)) is None:
             out = self._whole(chunk)
         elif plain[2]:
-            out = self[plain[1]] + self._whole(plain[2])
+            out = self[plain[1]] + self[plain[2]]
         else:
-            word = "".join(map(self.letters.__getitem__, chunk.lower().encode()))
-            out = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(word))
+            out = self._word("".join(map(self.letters.__getitem__, chunk.lower().encode())))
         if len(self) >= CACHED_CHUNKS:
             self.clear()
         self[chunk] = out
