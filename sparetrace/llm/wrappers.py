@@ -43,6 +43,14 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 MOST_DEPTH = 100
 
 
+@lru_cache(1 << 16)
+def _role(tag: str, attributes: str) -> tuple[str, bool]:
+    """Name of an element in the skeleton, with its classes, and whether it is set aside."""
+    words = [w for n in NAMED.findall(attributes) for w in re.split(r"[\s_\-\"']+", n.lower()) if w]
+    aside = tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(words) and tag not in ("html", "body", "article", "main")
+    return ".".join((tag, *words)), aside or tag == "article" and not {"comment", "comments"}.isdisjoint(words)
+
+
 class Page:
     """Text blocks of a page, each with its node in the skeleton."""
 
@@ -83,9 +91,7 @@ class Page:
                 return
 
     def _start(self, tag: str, attributes: str) -> None:
-        words = [w for n in NAMED.findall(attributes) for w in re.split(r"[\s_\-\"']+", n.lower()) if w]
-        aside = tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(words) and tag not in ("html", "body", "article", "main")
-        aside |= tag == "article" and not {"comment", "comments"}.isdisjoint(words)
+        name, aside = _role(tag, attributes)
         if tag in INLINE and not aside or tag in VOID:
             if tag in ("br", "hr"):
                 self._flush()
@@ -98,7 +104,7 @@ class Page:
         top = self.stack[-1]
         article = top[3] or tag in ("article", "main") and not aside
         aside |= tag == "header" and not article
-        self.stack.append([tag, self._node(top, ".".join((tag, *words))), top[2] or aside, article, 0])
+        self.stack.append([tag, self._node(top, name), top[2] or aside, article, 0])
         self.open[tag] += 1
 
     def _node(self, top: list, name: str) -> int:
@@ -157,77 +163,80 @@ def matched_nodes(own: str, other: str) -> dict[int, int]:
 
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
+PARSED = ("skeleton string, nodes array<int>, articles array<boolean>, lines array<string>,"
+          " filled array<int>, hashes array<long>")
 
 
-def _with_host(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("host", F.lower(F.regexp_extract(whole_text("url"), HOST, 1)))
-
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Rows (page_id, url, host, shape, skeleton, nodes, articles, lines, filled, hashes), one for each page.
 
-def host_wrappers(pages: DataFrame, min_pages: int = 8, same_share: float = 0.9) -> DataFrame:
-    """Rows (host, reference, constant): the host's most frequent skeleton and its nodes with constant text.
-
-    A node is constant if one text fills it on ``same_share`` of the pages that
-    have it, ``min_pages`` at least.
+    ``lines`` are the page's text blocks but for those set aside by their
+    element; ``nodes`` tells where each stands in the skeleton and ``articles``
+    whether in an article.  ``hashes`` are of the whole text of each node in
+    ``filled``, and ``shape`` is the skeleton's hash.
     """
 
-    def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for host, html in zip(batch["host"], batch["html"]):
-                page, texts = Page(html), {}
-                for node, aside, _, text in page.blocks:
-                    if not aside:
-                        texts.setdefault(node, []).append(text)
-                out.append((host, page.skeleton(), [
-                    {"node": n, "text": xxhash.xxh64_intdigest("\n".join(t)) >> 1} for n, t in texts.items()]))
-            yield pd.DataFrame(out, columns=["host", "skeleton", "texts"])
-
-    rows = written(_with_host(pages).select("host", whole_text("html").alias("html")).mapInPandas(
-        nodes, "host string, skeleton string, texts array<struct<node: int, text: long>>"), "page-nodes")
-    counts = rows.groupBy("host", "skeleton").agg(F.count(F.lit(1)).alias("n"))
-    references = counts.groupBy("host").agg(F.max(F.struct("n", "skeleton")).alias("r")).select(
+    @F.pandas_udf(PARSED)
+    def parse(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for html in texts:
+            page, by_node = Page(html), {}
+            blocks = [(node, article, text) for node, aside, article, text in page.blocks if not aside]
+            for node, _, text in blocks:
+                by_node.setdefault(node, []).append(text)
+            out.append((page.skeleton(), *([b[k] for b in blocks] for k in range(3)), list(by_node),
+                        [xxhash.xxh64_intdigest("\n".join(t)) >> 1 for t in by_node.values()]))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in PARSED.split(", ")])
+
+    host = F.lower(F.regexp_extract(whole_text("url"), HOST, 1)).alias("host")
+    return pages.select("page_id", "url", host, parse(whole_text("html")).alias("p")).select(
+        "page_id", "url", "host", F.xxhash64("p.skeleton").alias("shape"), "p.*")
+
+
+def template_nodes(parsed: DataFrame, min_pages: int = 8, same_share: float = 0.9) -> DataFrame:
+    """Rows (host, shape, constant): the nodes of each skeleton that are template on its host.
+
+    Skeletons are aligned with the host's most frequent one.  A node of that
+    is constant if one text fills it on ``same_share`` of the pages that have
+    it, ``min_pages`` at least.
+    """
+    shapes = parsed.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"), F.first("skeleton").alias("skeleton"))
+    shapes = written(shapes, "page-shapes")
+    references = shapes.groupBy("host").agg(F.max(F.struct("n", "skeleton")).alias("r")).select(
         "host", F.col("r.skeleton").alias("reference"))
 
-    def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            to = [matched_nodes(a, b).get(n, -1) for a, b, n in zip(batch["skeleton"], batch["reference"], batch["node"])]
-            yield pd.DataFrame({"host": batch["host"], "node": to, "text": batch["text"], "n": batch["n"]})
+            out = [(host, shape, node, to)
+                   for host, shape, own, other in zip(batch["host"], batch["shape"], batch["skeleton"], batch["reference"])
+                   for node, to in matched_nodes(own, other).items()]
+            yield pd.DataFrame(out, columns=["host", "shape", "node", "to"])
 
-    texts = (rows.select("host", "skeleton", F.explode("texts").alias("t"))
-             .groupBy("host", "skeleton", "t.node", "t.text").agg(F.count(F.lit(1)).alias("n")))
-    filled = (texts.join(references, "host").mapInPandas(aligned, "host string, node int, text long, n long")
-              .where("node >= 0").groupBy("host", "node", "text").agg(F.sum("n").alias("n")))
-    constant = (filled.groupBy("host", "node").agg(F.sum("n").alias("all"), F.max("n").alias("same"))
-                .where((F.col("all") >= min_pages) & (F.col("same") >= same_share * F.col("all")))
-                .groupBy("host").agg(F.collect_list("node").alias("constant")))
-    return references.join(constant, "host", "left").select(
-        "host", "reference", F.coalesce("constant", F.array().cast("array<int>")).alias("constant"))
-
-
-def main_text(html: str, reference: str, constant: set[int]) -> str:
-    """Blocks of a page that are slots of its host's wrapper and serve as content, one on each line."""
-    page = Page(html)
-    to = matched_nodes(page.skeleton(), reference) if constant else {}
-    kept = [(article, text) for node, aside, article, text in page.blocks if not aside and to.get(node) not in constant]
-    in_article = any(article for article, _ in kept)
-    return "\n".join(text for article, text in kept if article or not in_article)
+    aligned = written(shapes.join(references, "host").select("host", "shape", "skeleton", "reference").mapInPandas(
+        align, "host string, shape long, node int, to int"), "page-alignment")
+    filled = (parsed.select("host", "shape", F.explode(F.arrays_zip("filled", "hashes")).alias("t"))
+              .select("host", "shape", F.col("t.filled").alias("node"), F.col("t.hashes").alias("text"))
+              .join(aligned, ["host", "shape", "node"]).groupBy("host", "to", "text").agg(F.count(F.lit(1)).alias("n")))
+    constant = (filled.groupBy("host", "to").agg(F.sum("n").alias("all"), F.max("n").alias("same"))
+                .where((F.col("all") >= min_pages) & (F.col("same") >= same_share * F.col("all"))))
+    return aligned.join(constant, ["host", "to"]).groupBy("host", "shape").agg(F.collect_list("node").alias("constant"))
 
 
 def extract_main_text(pages: DataFrame, **options) -> DataFrame:
     """Rows (page_id, url, text, n_chars) for every page.
 
+    The text has one line for each block that is a slot of its host's wrapper
+    and serves as content; where some stand in an article, only those count.
     Null and empty pages have an empty text; pages without a host in their url
     share one wrapper.  Repeated rows and null ids stay, an empty table gives
     an empty result, and other columns are not read.
     """
-    wrappers = written(host_wrappers(pages, **options), "host-wrappers")
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [main_text(h, r or "-1 #", set(c) if c is not None else set())
-                     for h, r, c in zip(batch["html"], batch["reference"], batch["constant"])]
-            yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
-
-    rows = _with_host(pages).select("page_id", "url", "host", whole_text("html").alias("html")).join(wrappers, "host", "left")
-    kind = dict(rows.dtypes)["page_id"]
-    return rows.mapInPandas(extract, f"page_id {kind}, url string, text string, n_chars long")
+    parsed = written(parsed_pages(pages), "page-blocks")
+    template = written(template_nodes(parsed, **options), "page-template")
+    slots = parsed.join(template, ["host", "shape"], "left").select("page_id", "url", F.filter(
+        F.arrays_zip("nodes", "articles", "lines"),
+        lambda b: ~F.coalesce(F.array_contains("constant", b["nodes"]), F.lit(False))).alias("slots"))
+    in_article = F.filter("slots", lambda b: b["articles"])
+    chosen = F.when(F.exists("slots", lambda b: b["articles"]), in_article).otherwise(F.col("slots"))
+    text = F.array_join(F.transform(chosen, lambda b: b["lines"]), "\n")
+    return slots.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
