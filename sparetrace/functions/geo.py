@@ -3,23 +3,74 @@
 Spark has no distance function.  The inverse problem is solved with Vincenty's
 iteration, written with ``aggregate`` so it stays in the JVM.  The terms are
 staged as intermediate columns so that every sub-expression is computed once.
-Distances are only needed for distinct pairs of stock locations, so callers
-compute them on the distinct pairs and join the result back.
+Nearly antipodal pairs, where the iteration does not converge, are halved at the
+meridian between them.  Distances are only needed for distinct pairs of stock
+locations, so callers compute them on the distinct pairs and join the result back.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # WGS-84 ellipsoid: semi-major axis (m) and flattening.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
+#: Steps after which a pair counts as nearly antipodal and is solved by halves.
 ITERATIONS = 100
 
 
+def _half_km(lat1: np.ndarray, lat2: np.ndarray, dlon: np.ndarray) -> np.ndarray:
+    """Vincenty's distance for arrays in degrees that are at most 90 degrees of longitude apart."""
+    f, big_l = WGS84_F, np.radians(dlon)
+    u1, u2 = (np.arctan((1 - f) * np.tan(np.radians(lat))) for lat in (lat1, lat2))
+    s1, c1, s2, c2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l
+    for _ in range(20):  # each step gains over two digits at this distance
+        ss = np.hypot(c2 * np.sin(lam), c1 * s2 - s1 * c2 * np.cos(lam))
+        cs = s1 * s2 + c1 * c2 * np.cos(lam)
+        sigma = np.arctan2(ss, cs)
+        sin_alpha = c1 * c2 * np.sin(lam) / np.maximum(ss, 1e-300)
+        c2a = 1 - sin_alpha ** 2
+        c2sm = np.where(c2a > 1e-15, cs - 2 * s1 * s2 / np.maximum(c2a, 1e-15), 0.0)
+        c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+        lam = big_l + (1 - c) * f * sin_alpha * (sigma + c * ss * (c2sm + c * cs * (2 * c2sm ** 2 - 1)))
+    usq = c2a * (WGS84_A ** 2 / WGS84_B ** 2 - 1)
+    big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+    b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+    delta = b * ss * (c2sm + b / 4 * (cs * (2 * c2sm ** 2 - 1) - b / 6 * c2sm * (4 * ss ** 2 - 3) * (4 * c2sm ** 2 - 3)))
+    return WGS84_B * big_a * (sigma - delta) / 1000
+
+
+def antipodal_km(lat1: np.ndarray, lat2: np.ndarray, dlon: np.ndarray) -> np.ndarray:
+    """Distance of nearly antipodal points: the shortest way over any point of the meridian halfway."""
+    lat1, lat2, half = lat1[:, None], lat2[:, None], dlon[:, None] / 2
+    low, high = np.full(lat1.shape, -90.0), np.full(lat1.shape, 90.0)
+    for _ in range(7):  # narrows the crossing to under a millimetre
+        at = np.linspace(low[:, 0], high[:, 0], 37, axis=1)
+        km = _half_km(lat1, at, half) + _half_km(at, lat2, half)
+        best = km.argmin(axis=1)[:, None]
+        low = np.take_along_axis(at, np.maximum(best - 1, 0), 1)
+        high = np.take_along_axis(at, np.minimum(best + 1, 36), 1)
+    return km.min(axis=1)
+
+
+@F.pandas_udf(DoubleType())
+def _antipodal(lat1: pd.Series, lat2: pd.Series, dlon: pd.Series) -> pd.Series:
+    """Distances where all arguments are given, null elsewhere."""
+    out, given = pd.Series(np.nan, index=lat1.index), lat1.notna() & lat2.notna() & dlon.notna()
+    if given.any():
+        out[given] = antipodal_km(*(c[given].to_numpy(dtype=float) for c in (lat1, lat2, dlon)))
+    return out
+
+
 def _sigma_terms(lam: Column, su1: Column, cu1: Column, su2: Column, cu2: Column):
     sin_lam, cos_lam = F.sin(lam), F.cos(lam)
     a = cu2 * sin_lam
@@ -51,7 +102,7 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     """Add column ``out``: distance in km between two points in degrees (null if any is null)."""
     f = WGS84_F
     tmp = df.withColumns({
-        "_g_l": F.radians(F.col(lon2)) - F.radians(F.col(lon1)),
+        "_g_l": F.radians(F.pmod(F.col(lon2) - F.col(lon1) + 180.0, F.lit(360.0)) - 180.0),
         "_g_u1": F.atan((1 - f) * F.tan(F.radians(F.col(lat1)))),
         "_g_u2": F.atan((1 - f) * F.tan(F.radians(F.col(lat2)))),
     })
@@ -65,12 +116,14 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     # remaining steps cost a flag test only.
     start = F.struct(big_l.alias("lam"), F.lit(False).alias("done"))
     tmp = tmp.withColumn(
-        "_g_lam",
+        "_g_end",
         F.aggregate(F.sequence(F.lit(1), F.lit(ITERATIONS)), start,
                     lambda acc, _i: F.when(acc["done"], acc)
                     .when(_sigma_terms(acc["lam"], su1, cu1, su2, cu2)[0] == 0,
                           F.struct(acc["lam"].alias("lam"), F.lit(True).alias("done")))
-                    .otherwise(_next_lambda(acc, big_l, su1, cu1, su2, cu2)))["lam"])
+                    .otherwise(_next_lambda(acc, big_l, su1, cu1, su2, cu2))))
+    tmp = tmp.withColumns({"_g_lam": F.col("_g_end.lam"),
+                           "_g_far": ~F.col("_g_end.done") | (F.abs("_g_end.lam") > math.pi)})
     sin_sigma, cos_sigma, sin_lam = _sigma_terms(F.col("_g_lam"), su1, cu1, su2, cu2)
     tmp = tmp.withColumns({"_g_ss": sin_sigma, "_g_cs": cos_sigma, "_g_sl": sin_lam})
     ss, cs = F.col("_g_ss"), F.col("_g_cs")
@@ -92,16 +145,10 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     delta = big_b * ss * (c2sm + big_b / 4 * (
         cs * (-1 + 2 * c2sm * c2sm) - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
     km = F.when(ss == 0, F.lit(0.0)).otherwise(WGS84_B * F.col("_g_A") * (F.col("_g_sigma") - delta) / 1000.0)
+    far = [F.when(F.col("_g_far"), c.cast("double")) for c in (F.col(lat1), F.col(lat2), F.degrees("_g_l"))]
+    km = F.when(F.col("_g_far"), _antipodal(*far)).otherwise(km)
     any_null = (F.col(lat1).isNull() | F.col(lon1).isNull() | F.col(lat2).isNull()
                 | F.col(lon2).isNull())
     tmp = tmp.withColumn(out, F.when(any_null, F.lit(None).cast("double")).otherwise(km))
     return tmp.drop(*[c for c in tmp.columns if c.startswith("_g_")])
 
-
-def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = 6371.0088) -> Column:
-    """Great-circle distance on a sphere; a cheap lower-precision alternative."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi = p2 - p1
-    dlam = F.radians(lon2) - F.radians(lon1)
-    h = F.sin(dphi / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dlam / 2) ** 2
-    return 2 * radius_km * F.asin(F.least(F.lit(1.0), F.sqrt(h)))

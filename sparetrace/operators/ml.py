@@ -342,14 +342,16 @@ CLASS_NAMES = ["p_elf", "p_foa", "p_ipfr180"]
 CLASSIFIER_FEATURES = [c for c in CATEGORICAL_COLUMNS if c != "label"] + ["system_age"]
 
 
+def training_rows(table: DataFrame, seed: int = 42, side: str = "train") -> DataFrame:
+    """The labelled rows of the new-part table that the classifier learns from, or those held out."""
+    rows = table.where(F.col("label").isin(0, 1, 2))
+    return rows.withColumn("_side", split_side(table.columns, seed)).where(F.col("_side") == side)
+
+
 def train_failure_classifier(table: DataFrame, seed: int = 42, num_trees: int = 100,
                              max_depth: int = 12):
     """Random forest on the new-part table; returns (held-out predictions, model, accuracy)."""
-    rows = table.where(F.col("label").isin(0, 1, 2))
-    side = split_side(table.columns, seed)
-    rows = rows.withColumn("_side", side)
-    train = rows.where(F.col("_side") == "train")
-    test = rows.where(F.col("_side") == "test")
+    train, test = (training_rows(table, seed, side) for side in ("train", "test"))
     assembler = VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="features", handleInvalid="keep")
     rf = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
                                 maxDepth=max_depth, maxBins=64, seed=seed)

@@ -205,8 +205,10 @@ def _classifier(spark: SparkSession, root: str):
         path = ds._work_dir("new_part_table")
         table.write.mode("overwrite").parquet(path)
         table = spark.read.parquet(path)
+        path = ds._work_dir("new_part_dictionaries")
+        fp.new_part_dictionaries(ds.failures()).write.mode("overwrite").parquet(path)
         pred, model, acc = ml.train_failure_classifier(table)
-        _MODELS[key] = (pred, model, acc, table)
+        _MODELS[key] = (pred, model, acc, table, spark.read.parquet(path))
     return _MODELS[key]
 
 
@@ -220,11 +222,10 @@ def feature_importances_job(spark: SparkSession, root: str) -> DataFrame:
 
 def score_new_parts_job(spark: SparkSession, root: str) -> DataFrame:
     """Class percentages of unlabelled (or Prime) failures from the trained classifier."""
-    _, model, _, table = _classifier(spark, root)
+    _, model, _, table, dicts = _classifier(spark, root)
     ds = Dataset(spark, root)
     failures = fp.with_system_age(ds.failures())
-    dicts = fp.new_part_dictionaries(ds.failures())
-    mean = table.where(F.col("label").isin(0, 1, 2)).select(F.avg("system_age")).scalar()
+    mean = ml.training_rows(table).select(F.avg("system_age")).scalar()
     todo = failures.where(F.col("label").isNull() | (F.col("label") == "Prime"))
     cats = [c for c in fp.CATEGORICAL_COLUMNS if c != "label"]
     enc = fp.encode(todo.select("rma", "system_age", *cats), dicts, cats)
@@ -236,9 +237,9 @@ def score_new_parts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def run_train_failure_classifier(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     """Save the model, its dictionaries and the held-out accuracy."""
-    pred, model, acc, _ = _classifier(spark, root)
+    pred, model, acc, _, dicts = _classifier(spark, root)
     model.write().overwrite().save(f"{out_dir}/classifier")
-    write_table(fp.new_part_dictionaries(Dataset(spark, root).failures()), f"{out_dir}/classifier_dictionaries")
+    write_table(dicts, f"{out_dir}/classifier_dictionaries")
     spark.createDataFrame([(json.dumps({"holdout_accuracy": acc}),)], "metrics string") \
         .write.mode("overwrite").text(f"{out_dir}/classifier_metrics")
     return {"predictions": write_table(pred, f"{out_dir}/classifier_predictions")}

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sparetrace.functions.geo import with_geodesic_km
 from sparetrace.functions.keys import INVALID_KEY_TOKENS, KEY_COLUMNS
 from sparetrace.operators import dimensions, journey_reports as jr, journeys, ledger as lg
 from sparetrace.plans import jobs
@@ -186,3 +187,12 @@ def test_segmented_journey_order_matches_whole_journeys(spark, dataset):
                          F.row_number().over(w).alias("_pos"))
     seg = jr.in_journey_order(rows, "org", rows_per_segment=3).select("journey_id", "txn_key", "_prev", "_pos")
     assert sorted(tuple(r) for r in seg.collect()) == sorted(tuple(r) for r in direct.collect())
+
+
+def test_nearly_antipodal_points_have_their_shortest_distance(spark):
+    """Published geodesics on the WGS-84 ellipsoid; a quarter meridian is 10001.966 km."""
+    rows = [(0.0, 0.0, 0.5, 179.7, 19944.127), (0.0, 0.0, 0.5, 179.5, 19936.289), (0.0, 0.0, 0.0, 180.0, 20003.931),
+            (0.0, 170.0, 0.0, -170.0, 2226.390), (10.0, 20.0, 10.0, 20.0, 0.0), (None, 0.0, 0.0, 0.0, None)]
+    points = spark.createDataFrame(rows, "a double, b double, c double, d double, want double")
+    for r in with_geodesic_km(points, "a", "b", "c", "d").collect():
+        assert r.km == (None if r.want is None else pytest.approx(r.want, abs=2e-3))
