@@ -65,7 +65,7 @@ def item_family_expansion(families: DataFrame, item_master: DataFrame,
                           text_col: str = "family_text") -> DataFrame:
     items = expand_family_items(families, text_col)
     catalog = item_master.select("item").distinct().withColumn("in_catalog", F.lit(True))
-    return (items.join(F.broadcast(catalog), "item", "left")
+    return (items.join(catalog, "item", "left")
             .select("item", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")))
 
 
@@ -91,7 +91,7 @@ def recent_failure_declarations(declarations: DataFrame, places: DataFrame, item
     """
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
     lower = as_of_col - F.make_interval(days=F.lit(nd))
-    decl = (declarations.join(F.broadcast(items.select("item").distinct()), "item", "left_semi")
+    decl = (declarations.join(items.select("item").distinct(), "item", "left_semi")
             .where((F.col("declaration_date") >= lower) & F.col("reason_code").isin(*DECLARATION_REASONS)
                    & (F.col("qty") != 0)))
     country = (places.where(F.col("city").isNull()).groupBy("country_code")
@@ -100,7 +100,7 @@ def recent_failure_declarations(declarations: DataFrame, places: DataFrame, item
     im = item_master.select("item", "item_description", "item_type", "value_usd", "modality")
     sy = systems.select("system_id", "install_date", "service_1", "service_4")
     out = (decl.join(F.broadcast(country), "country_code", "left")
-           .join(F.broadcast(im), "item", "left")
+           .join(im, "item", "left")
            .join(sy, "system_id", "left"))
     return out.select(*RECENT_DECLARATION_COLUMNS).orderBy(F.col("declaration_date").desc())
 

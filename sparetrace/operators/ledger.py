@@ -110,10 +110,10 @@ def valid_keys(ledger: DataFrame) -> DataFrame:
 
 
 def same_prime_filter(ledger: DataFrame, item_master: DataFrame) -> DataFrame:
-    """Ledger rows whose item prime is a catalogue prime (the catalogue is a small dimension)."""
+    """Ledger rows whose item prime is a catalogue prime."""
     primes = item_master.select(prime_of("item").alias("prime")).distinct()
     rows = ledger.select("txn_key", "item", prime_of("item").alias("prime"))
-    return rows.join(F.broadcast(primes), "prime", "left_semi").select("txn_key", "item", "prime")
+    return rows.join(primes, "prime", "left_semi").select("txn_key", "item", "prime")
 
 
 def grouped_shipment_check(ledger: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparetrace.operators import dimensions, ingest, journey_reports as jr, ledger, repairs
 from sparetrace.plans.context import Dataset
+from sparetrace.session import checkpointed
 from sparetrace.sources import storage
 from sparetrace.sources.sinks import write_table
 
@@ -38,14 +39,21 @@ def ingest_repairs_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ingest_repairs(spark: SparkSession, root: str, history_dir: str) -> str:
-    """Append new repair versions to the history table; versions already there are skipped."""
+    """Append new repair versions to the history table; versions already there are skipped.
+
+    Rejected rows of every batch stay in the quarantine beside it.
+    """
     history, quarantine = ingest.ingest_repairs(Dataset(spark, root).raw("repairs"))
     if storage.exists(spark, history_dir):
         seen = spark.read.parquet(history_dir).select("repair_key", "extract_ts")
         # Materialise the new versions before appending to the folder they were compared with.
-        history = history.join(seen, ["repair_key", "extract_ts"], "left_anti").checkpoint()
+        history = history.join(seen, ["repair_key", "extract_ts"], "left_anti")
+        history = checkpointed(history)
     write_table(history, history_dir, mode="append")
-    write_table(quarantine, f"{history_dir}_quarantine")
+    rejected_dir = f"{history_dir}_quarantine"
+    if storage.exists(spark, rejected_dir):
+        quarantine = checkpointed(quarantine.exceptAll(spark.read.parquet(rejected_dir)))
+    write_table(quarantine, rejected_dir, mode="append")
     return history_dir
 
 

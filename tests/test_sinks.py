@@ -34,6 +34,19 @@ def test_repair_merge_replay_gives_same_state(spark, tmp_path):
     assert len(sa) == spark.read.parquet(a).select("repair_key").distinct().count()
 
 
+def test_quarantine_of_repairs_keeps_every_batch_once(spark, tmp_path):
+    """A second batch with no order number at all, made up for the test, joins the first one's rejected rows."""
+    repairs = spark.read.parquet(f"{data_dir('sf0.001')}/repairs.parquet").limit(20)
+    history = str(tmp_path / "history")
+    counts = []
+    for name, key in (("a", "repair_key"), ("b", None), ("b", None)):
+        batch = repairs if key else repairs.withColumn("repair_key", F.lit(None).cast(repairs.schema["repair_key"].dataType))
+        batch.write.mode("overwrite").parquet(str(tmp_path / name / "repairs.parquet"))
+        jobs.run_ingest_repairs(spark, str(tmp_path / name), history)
+        counts.append(spark.read.parquet(f"{history}_quarantine").count())
+    assert counts[0] < counts[1] == counts[2]
+
+
 def test_csv_round_trip(spark, tmp_path):
     path = str(tmp_path / "orgs.csv")
     orgs = spark.read.parquet(f"{data_dir('sf0.001')}/orgs.parquet")
