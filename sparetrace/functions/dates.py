@@ -33,7 +33,3 @@ def parse_mixed_date(c) -> Column:
     iso_d = F.regexp_extract(s, _ISO, 3).try_cast("int")
     return (F.when(s.rlike(_US), _ymd_to_date(us_y, us_m, us_d))
             .when(s.rlike(_ISO), _ymd_to_date(iso_y, iso_m, iso_d)))
-
-
-def day_of(c) -> Column:
-    return F.to_date(F.col(c) if isinstance(c, str) else c)

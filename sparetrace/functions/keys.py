@@ -35,11 +35,6 @@ def is_valid_key(c) -> Column:
     return cond
 
 
-def valid_key_or_null(c) -> Column:
-    c = col_of(c)
-    return F.when(is_valid_key(c), c)
-
-
 def prime_of(c) -> Column:
     """Item prime: the text before the first '-', or the whole item."""
     return F.substring_index(col_of(c), "-", 1)

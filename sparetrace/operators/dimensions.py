@@ -1,13 +1,11 @@
 """Lookups against the small dimensions: locations, places, items, systems.
 
-``orgs``, ``places`` and ``item_master`` have a fixed size that does not grow
-with the ledger, so they are broadcast explicitly.
+``orgs`` and ``places`` have a fixed size that does not grow with the ledger, so
+they are broadcast explicitly.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +101,3 @@ def recent_failure_declarations(declarations: DataFrame, places: DataFrame, item
            .join(im, "item", "left")
            .join(sy, "system_id", "left"))
     return out.select(*RECENT_DECLARATION_COLUMNS).orderBy(F.col("declaration_date").desc())
-
-
-def default_as_of() -> _dt.datetime:
-    return _dt.datetime.now().replace(microsecond=0)

@@ -172,11 +172,6 @@ def clean_failures(raw: DataFrame) -> DataFrame:
     return out.select(*FAILURE_COLUMNS)
 
 
-def system_age_days(df: DataFrame) -> Column:
-    """Days between install and failure of a cleaned failures row."""
-    return F.datediff("elf_date", "asset_install_date")
-
-
 # ---------------------------------------------------------- declarations
 
 def ingest_declarations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -257,4 +252,3 @@ def seed_item_resolution(requests: DataFrame, ledger: DataFrame) -> DataFrame:
                       F.coalesce("items", empty).alias("items"),
                       F.coalesce("primes", empty).alias("primes"),
                       status.alias("status"))
-
