@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparetrace.operators import dimensions, ingest, journey_reports as jr, ledger, repairs
+from sparetrace.operators import dimensions, failure_reports, ingest, journey_reports as jr, ledger, repairs
 from sparetrace.plans.context import Dataset
 from sparetrace.session import checkpointed
 from sparetrace.sources import storage
@@ -374,3 +374,17 @@ def run_extract_item_scope(spark: SparkSession, root: str, out_dir: str) -> dict
 def run_ledger_key_components(spark: SparkSession, root: str, out_dir: str) -> str:
     """Write the journey assignment table for reuse by other pipelines."""
     return write_table(Dataset(spark, root).journeys(), f"{out_dir}/journeys", cluster_by=["journey_id"])
+
+
+# --------------------------------------------------------- failures on arrival
+
+def failure_source_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per RMA: what the declarations, the ledger and the failure export say about a failure on arrival."""
+    ds = Dataset(spark, root)
+    return failure_reports.failure_source_reconciliation(ds.raw("declarations"), ds.returns(), ds.failures())
+
+
+def foa_exposure_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Failure-on-arrival rate per repair vendor, vendor site, carrier and stock location met before the return."""
+    ds = Dataset(spark, root)
+    return failure_reports.foa_exposure_rates(ds.journey_ledger(), ds.returns())

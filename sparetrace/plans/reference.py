@@ -7,7 +7,7 @@ tests run both and compare.
 
 from __future__ import annotations
 
-from sparetrace.operators import dimensions, ingest, ledger, repairs
+from sparetrace.operators import dimensions, failure_reports, ingest, ledger, repairs
 from sparetrace.streaming import ledger_stream
 
 
@@ -35,6 +35,7 @@ def reference_sql() -> dict[str, str]:
         "next_repair_receipt": repairs.NEXT_REPAIR_RECEIPT_SQL,
         "asof_last_repair": repairs.ASOF_LAST_REPAIR_SQL,
         "repair_search_window": repairs.REPAIR_SEARCH_WINDOW_SQL,
+        "failure_source_reconciliation": failure_reports.FAILURE_SOURCE_RECONCILIATION_SQL,
         "org_coordinates": dimensions.ORG_COORDINATES_SQL,
         "declaration_stream_counts": ledger_stream.DECLARATION_STREAM_COUNTS_SQL,
     }
