@@ -50,11 +50,12 @@ def fit_dictionaries(df: DataFrame, columns: list[str]) -> DataFrame:
     stack = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
     long = df.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, value)").distinct()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (long.where(F.col("value").isNotNull())
-              .repartitionByRange(parts, "column_name", "value")
-              .sortWithinPartitions("column_name", "value")
-              .select("column_name", "value", F.spark_partition_id().alias("_p"),
-                      F.monotonically_increasing_id().alias("_id")))
+    # Written once: the codes rest on partition and row numbers, which a second evaluation could change.
+    ranged = checkpointed(long.where(F.col("value").isNotNull())
+                          .repartitionByRange(parts, "column_name", "value")
+                          .sortWithinPartitions("column_name", "value")
+                          .select("column_name", "value", F.spark_partition_id().alias("_p"),
+                                  F.monotonically_increasing_id().alias("_id")))
     per_part = ranged.groupBy("column_name", "_p").agg(F.count(F.lit(1)).alias("_n"),
                                                        F.min("_id").alias("_first"))
     before = Window.partitionBy("column_name").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
