@@ -6,4 +6,4 @@ repairs, turns journeys into feature tables and trains Spark ML models on them.
 Every job is a DataFrame-to-DataFrame transformation over all parts at once.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,6 +7,7 @@ seeded hashes of the row key, so results do not depend on partitioning.
 
 from __future__ import annotations
 
+import itertools
 import math
 import uuid
 
@@ -14,14 +15,14 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.feature import PCA, CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparetrace.functions.fdist import anova_batches
 from sparetrace.operators.failure_prep import CATEGORICAL_COLUMNS
-from sparetrace.session import checkpoint_dir
+from sparetrace.session import checkpoint_dir, checkpointed
 
 JOURNEY_FEATURES = ["n_returns", "n_good_returns", "n_defective_returns", "n_engineers_visited",
                     "n_repairs", "n_warehouses", "n_poles", "nb_inout", "distance_before",
@@ -148,14 +149,24 @@ def scaled_points(features: DataFrame, columns: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=scaled, outputCol="x").transform(df)
 
 
-def kmeans_fit(points: DataFrame, k: int, seed: int = 7, max_iter: int = 300):
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="x", predictionCol="cluster")
-    return km.fit(points)
+def kmeans_fit(points: DataFrame, k: int, seed: int = 7):
+    """Lloyd iterations until no centre moves by more than rounding.
+
+    A run that ends at its limit of iterations is repeated with twice as many;
+    the seed makes it take the same way again, only further.
+    """
+    max_iter = 300
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12, featuresCol="x",
+                       predictionCol="cluster").fit(points)
+        if model.summary.numIter < max_iter:
+            return model
+        max_iter *= 2
 
 
 def kmeans_elbow(points: DataFrame, ks=range(2, 10), seed: int = 7) -> DataFrame:
     """Training cost for each k and the elbow (largest distance below the end-to-end chord)."""
-    costs = [(k, float(kmeans_fit(points, k, seed, 50).summary.trainingCost)) for k in ks]
+    costs = [(k, float(kmeans_fit(points, k, seed).summary.trainingCost)) for k in ks]
     xs = np.array([c[0] for c in costs], dtype=float)
     ys = np.array([c[1] for c in costs], dtype=float)
     span = ys.max() - ys.min()
@@ -167,14 +178,13 @@ def kmeans_elbow(points: DataFrame, ks=range(2, 10), seed: int = 7) -> DataFrame
     return points.sparkSession.createDataFrame(rows, "k int, cost double, is_elbow boolean")
 
 
-def kmeans_clusters(points: DataFrame, k: int = 3, seed: int = 7, attempts: int = 5):
-    """Lloyd iterations run to a fixed point; reseeded if a cluster comes out empty."""
+def kmeans_clusters(points: DataFrame, k: int = 3, seed: int = 7):
+    """Clusters at a fixed point of the Lloyd iterations; reseeded while a cluster comes out empty."""
     distinct = points.select("x").distinct().limit(k).count()
-    model = None
-    for attempt in range(attempts):
+    for attempt in itertools.count():
         model = kmeans_fit(points, k, seed + attempt)
         used = model.transform(points).select("cluster").distinct().count()
-        if used == min(k, distinct):
+        if used == distinct:
             break
     assigned = model.transform(points).select("journey_id", F.col("cluster").cast("int").alias("cluster"))
     return assigned, model
@@ -373,3 +383,37 @@ def feature_importances(model: PipelineModel, spark: SparkSession) -> DataFrame:
     imp = forest.featureImportances.toArray()
     rows = [(name, float(imp[i]) if i < len(imp) else 0.0) for i, name in enumerate(CLASSIFIER_FEATURES)]
     return spark.createDataFrame(rows, "feature string, importance double")
+
+
+# ----------------------------------------------------- repaired-part models
+
+def counted_tokens(columns: list[str]) -> Column:
+    """Each name of the given count maps, prefixed by its map, as often as it was counted.
+
+    The leading token, one in every row, keeps the vocabulary from being empty.
+    """
+    names = [F.flatten(F.transform(F.map_entries(c), lambda e, c=c: F.array_repeat(
+        F.concat(F.lit(f"{c}:"), e["key"]), e["value"].cast("int")))) for c in columns]
+    return F.concat(F.array(F.lit("row")), *[F.coalesce(n, F.array().cast("array<string>")) for n in names])
+
+
+def repaired_part_models(table: DataFrame, numeric: list[str], counts: list[str],
+                         seed: int = 42) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """Held-out confusion counts of two forests on the same split, and the fitted models.
+
+    ``three`` predicts the label (0, 1 or 2); ``two`` predicts it once label 2 has become 0.
+    """
+    rows = checkpointed(table.select("label", *numeric, counted_tokens(counts).alias("tokens"),
+                                     F.rand(seed).alias("_draw")))
+    labels = {"three": F.col("label"), "two": F.when(F.col("label") == 2, 0).otherwise(F.col("label"))}
+    reports, models = [], {}
+    for name, label in labels.items():
+        labelled = rows.withColumn("label", label.cast("int"))
+        stages = [CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=2**31 - 1),
+                  VectorAssembler(inputCols=[*numeric, "counts"], outputCol="features", handleInvalid="keep"),
+                  RandomForestClassifier(labelCol="label", numTrees=100, maxDepth=10, maxBins=64, seed=seed)]
+        models[name] = Pipeline(stages=stages).fit(labelled.where("_draw >= 0.25"))
+        scored = models[name].transform(labelled.where("_draw < 0.25"))
+        reports.append(scored.groupBy("label", F.col("prediction").cast("int").alias("predicted"))
+                       .agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("model"), "label", "predicted", "n"))
+    return reports[0].unionByName(reports[1]), models

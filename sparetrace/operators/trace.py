@@ -34,6 +34,8 @@ from sparetrace.session import checkpoint_dir
 from sparetrace.sources import storage
 from sparetrace.sources.schemas import LEDGER_COLUMNS
 
+# Ledger column that holds each kind of seed: users name the first three, failures may lead to a job.
+TRACE_SEEDS = SEED_COLUMN | {"job": "job"}
 ORDER_KEYS = ["job", "so", "sopo", "po"]
 REPAIR_GAP_FORWARD = 30
 REPAIR_GAP_BACKWARD = 20
@@ -49,9 +51,9 @@ def seed_rows(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """(trace_id, txn_key, item, day) of each request's seed rows, narrowed by its item if given."""
     req = requests.select("trace_id", "key_type", trim_ws("key_value").alias("key_value"),
                           F.col("item").alias("req_item"))
-    rows = ledger.select("txn_key", "item", F.to_date("txn_day").alias("day"), *SEED_COLUMN.values())
-    idx = unpivot_keys(rows, list(SEED_COLUMN.values()), ["txn_key", "item", "day"],
-                       type_names={v: k for k, v in SEED_COLUMN.items()})
+    rows = ledger.select("txn_key", "item", F.to_date("txn_day").alias("day"), *TRACE_SEEDS.values())
+    idx = unpivot_keys(rows, list(TRACE_SEEDS.values()), ["txn_key", "item", "day"],
+                       type_names={v: k for k, v in TRACE_SEEDS.items()})
     # A placeholder names no part, and joining on one would meet much of the ledger.
     hits = req.where(is_valid_key("key_value")).join(idx, ["key_type", "key_value"])
     hits = hits.where(F.col("req_item").isNull() | (F.col("req_item") == F.col("item")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparetrace.functions.keys import BLANK, has, is_usable_serial
+from sparetrace.functions.keys import BLANK, has, is_present, is_usable_serial
 from sparetrace.operators import journey_reports as jr
 from sparetrace.operators.ledger import field_returns, movement_narrative
 from sparetrace.operators.repairs import (SERIAL_REPORT_COLUMNS, component_counts, component_usage,
@@ -107,13 +107,50 @@ SUMMARY_COLUMNS = [
     "since", "locator", "subinventory", "pole"]
 
 
+def rows_from_start(hist: DataFrame, plan: DataFrame) -> DataFrame:
+    """History rows on the asked side of a trace's start row: from it on (forward), else up to it.
+
+    The start row is the second newest seed row, or the only one.
+    """
+    newest = Window.partitionBy("trace_id").orderBy(F.desc("txn_key"))
+    seeds = hist.where(F.col("step") == -1).select("trace_id", "txn_key")
+    start = (seeds.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= 2)
+             .groupBy("trace_id").agg(F.min("txn_key").alias("_start")))
+    rows = hist.join(start, "trace_id").join(plan.select("trace_id", "direction"), "trace_id")
+    ahead = F.when(F.col("direction") == "F", F.col("txn_key") >= F.col("_start")).otherwise(
+        F.col("txn_key") <= F.col("_start"))
+    return rows.where(ahead).select(*hist.columns)
+
+
+def stored_trace_lists(repairs: DataFrame, returns: DataFrame, traces: DataFrame) -> DataFrame:
+    """Repair vendors and sites, and the engineers, systems and carriers of the returns, of each trace.
+
+    Repairs are read in order of the repaired date, returns from the newest on.
+    Missing values are skipped and repeats kept; a trace without values has empty lists.
+    """
+    def listed(columns: dict[str, str], order: list, newest_first: bool):
+        lists = [F.sort_array(F.collect_list(F.when(is_present(c), F.struct(*order, F.col(c).alias("v")))),
+                              asc=not newest_first).alias(name) for name, c in columns.items()]
+        return lists, list(columns)
+
+    by_date = [F.col("repaired_date").isNull().alias("undated"), F.col("repaired_date"), F.col("repair_key")]
+    rep_lists, rep_names = listed({"vendors": "vendor_name", "sites": "vendor_site"}, by_date, False)
+    ret_lists, ret_names = listed({"engineers": "engineer_id", "systems": "system_id", "carriers": "carrier"},
+                                  [F.col("txn_key")], True)
+    out = (traces.select("trace_id").join(repairs.groupBy("trace_id").agg(*rep_lists), "trace_id", "left")
+           .join(returns.groupBy("trace_id").agg(*ret_lists), "trace_id", "left"))
+    empty = F.array().cast("array<string>")
+    return out.select("trace_id", *[F.coalesce(F.transform(n, lambda s: s["v"]), empty).alias(n)
+                                    for n in rep_names + ret_names])
+
+
 def trace_summary(result: dict, hist: DataFrame, ledger: DataFrame, current: DataFrame,
                   components: DataFrame, sales_orders: DataFrame, repairs: DataFrame) -> DataFrame:
     """One typed wide row per trace request."""
     plan = result["plan"]
     jl = as_journeys(hist)
     returns = field_returns(ledger.join(hist.select("txn_key").distinct(), "txn_key", "left_semi"))
-    route = jr.journey_route(jl).select(F.col("journey_id").alias("trace_id"),
+    route = jr.journey_route(as_journeys(rows_from_start(hist, plan))).select(F.col("journey_id").alias("trace_id"),
                                         F.col("route_text").alias("route"), "n_warehouses", "n_poles")
     status = jr.part_status(jl, returns).select(F.col("journey_id").alias("trace_id"), "part_status",
                                                 F.col("country").alias("customer_country"),

@@ -91,7 +91,7 @@ def journey_features(spark: SparkSession, root: str) -> DataFrame:
             jr.journey_counters(jl, returns, ds.current_repairs()), jr.journey_route(jl),
             jr.consumption_split(jl, coords), jr.system_age(jl),
             jr.engineer_experience(jl, returns, ds.raw("engineers")), jr.part_status(jl, returns))
-        path = ds._work_dir("features")
+        path = ds.work_dir("features")
         table.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
     return ds._cached("journey_features", build)
@@ -202,10 +202,10 @@ def _classifier(spark: SparkSession, root: str):
     key = (spark.sparkContext.applicationId, ds.version)
     if key not in _MODELS:
         table = fp.build_new_part_table(ds.failures())
-        path = ds._work_dir("new_part_table")
+        path = ds.work_dir("new_part_table")
         table.write.mode("overwrite").parquet(path)
         table = spark.read.parquet(path)
-        path = ds._work_dir("new_part_dictionaries")
+        path = ds.work_dir("new_part_dictionaries")
         fp.new_part_dictionaries(ds.failures()).write.mode("overwrite").parquet(path)
         pred, model, acc = ml.train_failure_classifier(table)
         _MODELS[key] = (pred, model, acc, table, spark.read.parquet(path))

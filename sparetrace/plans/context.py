@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparetrace import __version__
 from sparetrace.operators import ingest, journeys, ledger
-from sparetrace.session import checkpoint_dir
+from sparetrace.session import shared_dir
 from sparetrace.sources import storage
 from sparetrace.sources.readers import read_table
 
@@ -49,7 +49,7 @@ class Dataset:
         reach the Parquet scan, and no job repeats the de-duplication shuffle.
         """
         def make():
-            path = f"{self._work_dir(name)}/table"
+            path = f"{self.work_dir(name)}/table"
             if not storage.is_complete(self.spark, path):
                 build().write.mode("overwrite").parquet(path)
             return self.spark.read.parquet(path)
@@ -73,13 +73,13 @@ class Dataset:
         return ledger.field_returns(self.ledger())
 
     # ----------------------------------------------------------- journeys
-    def _work_dir(self, name: str) -> str:
-        return f"{checkpoint_dir(self.spark)}/sparetrace-{name}-{self.version}"
+    def work_dir(self, name: str) -> str:
+        return f"{shared_dir(self.spark)}/sparetrace-{name}-{self.version}"
 
     def journeys(self) -> DataFrame:
         """Journey assignment (txn_key, journey_id, journey_rows), written once and reused."""
         def build():
-            out = self._work_dir("journeys")
+            out = self.work_dir("journeys")
             table = f"{out}/assignment"
             if not storage.is_complete(self.spark, table):
                 df = journeys.ledger_key_components(self.spark, self.ledger(), self.raw("sales_orders"),

@@ -8,6 +8,7 @@ seven sections are derived from the stored history.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from sparetrace.operators import repairs as rp
 from sparetrace.operators import trace, trace_reports as tr
 from sparetrace.operators.ledger import field_returns
 from sparetrace.plans.context import Dataset
-from sparetrace.session import checkpoint_dir
+from sparetrace.session import checkpoint_dir, checkpointed, shared_dir
+from sparetrace.sources import trace_store
 from sparetrace.sources.sinks import write_sections
 
 REQUEST_SCHEMA = "trace_id long, key_type string, key_value string, direction string, item string"
@@ -31,29 +33,32 @@ def user_requests(ds: Dataset) -> DataFrame:
                                                              "direction", "item")
 
 
-def numbered_requests(keys: DataFrame, key_type: str, direction: str) -> DataFrame:
-    """Requests for distinct key values; ids are fixed by materialising the numbered table."""
-    distinct = keys.select(F.col("key_value")).where(F.col("key_value").isNotNull()).distinct()
+def numbered_requests(keys: DataFrame, direction: str) -> DataFrame:
+    """Requests for distinct (key_type, key_value); ids are fixed by materialising the numbered table."""
+    distinct = keys.select("key_type", "key_value").where(F.col("key_value").isNotNull()).distinct()
     numbered = distinct.select(F.monotonically_increasing_id().alias("trace_id"), "key_value",
-                               F.lit(key_type).alias("key_type"), F.lit(direction).alias("direction"),
+                               "key_type", F.lit(direction).alias("direction"),
                                F.lit(None).cast("string").alias("item"))
     return numbered.checkpoint().select("trace_id", "key_type", "key_value", "direction", "item")
 
 
 def foa_requests(ds: Dataset) -> DataFrame:
-    rmas = ds.failures().where(F.col("label") == "FOA").select(F.col("rma").alias("key_value"))
-    return numbered_requests(rmas, "rma", "B")
+    rmas = ds.failures().where(F.col("label") == "FOA").select(
+        F.lit("rma").alias("key_type"), F.col("rma").alias("key_value"))
+    return numbered_requests(rmas, "B")
 
 
-def bridged_pos(ds: Dataset) -> DataFrame:
-    """(rma, po): the repair PO that followed each non-FOA failure's RMA."""
+def bridged_repairs(ds: Dataset) -> DataFrame:
+    """(rma, key_type, key_value): the repair PO, else the repair job, that followed each non-FOA failure's RMA."""
     rest = ds.failures().where(~F.col("label").eqNullSafe("FOA")).select("rma").distinct()
-    bridge = jr.rma_po_bridge(ds.journey_ledger()).where(F.col("source") == "po")
-    return bridge.join(rest, "rma", "left_semi").select("rma", F.col("bridge").alias("po")).distinct()
+    bridge = jr.rma_po_bridge(ds.journey_ledger()).where(F.col("bridge").isNotNull())
+    kind = F.when(F.col("source") == "po", "repair").otherwise("job")
+    return bridge.join(rest, "rma", "left_semi").select("rma", kind.alias("key_type"),
+                                                        F.col("bridge").alias("key_value")).distinct()
 
 
 def repair_po_requests(ds: Dataset) -> DataFrame:
-    return numbered_requests(bridged_pos(ds).select(F.col("po").alias("key_value")), "repair", "F")
+    return numbered_requests(bridged_repairs(ds), "F")
 
 
 _RUNS: dict = {}
@@ -84,9 +89,33 @@ def run_trace_batch(spark: SparkSession, root: str, out_dir: str) -> dict[str, s
     return write_sections(traced(spark, root, "user", user_requests)["sections"], out_dir)
 
 
+def store_of(spark: SparkSession, root: str) -> str:
+    """Where the traces of a folder's requests are stored, whatever state its tables are in."""
+    return f"{shared_dir(spark)}/sparetrace-traces-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def trace_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    """Batch trace of the user requests; returns the summary (all sections: ``run_trace_batch``)."""
-    return traced(spark, root, "user", user_requests)["sections"]["summary"]
+    """Trace the user requests and store the seven sections; returns the stored summary."""
+    result = traced(spark, root, "user", user_requests)
+    store = store_of(spark, root)
+    if "batch" not in result:
+        result["batch"] = trace_store.save(store, result["sections"])
+    return trace_store.read_batch(spark, store, result["batch"], "summary")
+
+
+def stored_trace_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute lists of the stored traces; only requests that no earlier batch holds are traced."""
+    store = store_of(spark, root)
+    requests = user_requests(Dataset(spark, root))
+    missing = requests.join(trace_store.stored_traces(spark, store), "trace_id", "left_anti")
+    if not missing.isEmpty():
+        missing = checkpointed(missing)
+        new = traced(spark, root, f"unstored-{uuid.uuid4().hex}", lambda _ds: missing)
+        trace_store.save(store, new["sections"])
+    traces = (trace_store.stored_traces(spark, store).where("has_history")
+              .join(requests, "trace_id", "left_semi"))
+    return tr.stored_trace_lists(trace_store.read_section(spark, store, "repairs"),
+                                 trace_store.read_section(spark, store, "returns"), traces)
 
 
 def trace_batch_resume_job(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +174,7 @@ def failure_followup_report_job(spark: SparkSession, root: str, nd: int = 90) ->
     decl = recent_failure_declarations_job(spark, root, nd=nd)
 
     def requests(ds):
-        return numbered_requests(decl.select(F.col("rma").alias("key_value")), "rma", "A")
+        return numbered_requests(decl.select(F.lit("rma").alias("key_type"), F.col("rma").alias("key_value")), "A")
     summary = traced(spark, root, f"followup-{nd}", requests)["sections"]["summary"]
     s = summary.select(F.col("key_value").alias("rma"), *[F.col(c).alias(f"trace_{c}") for c in
                        ("trace_id", "status", "part_status", "route", "n_returns", "repair_qty",
@@ -157,6 +186,8 @@ def failure_followup_report_job(spark: SparkSession, root: str, nd: int = 90) ->
 
 def trace_features(spark: SparkSession, root: str, result: dict) -> DataFrame:
     """One feature row per trace: counters, route, distances, dwell extremes, ages, experience, counts."""
+    if "features" in result:
+        return result["features"]
     ds = Dataset(spark, root)
     sec = result["sections"]
     jl = trace.as_journeys(sec["history"])
@@ -175,7 +206,8 @@ def trace_features(spark: SparkSession, root: str, result: dict) -> DataFrame:
         out = out.join(p, "journey_id", "left")
     out = out.withColumn("n_repairs", F.coalesce("n_repairs", F.lit(0)).cast("bigint"))
     req = result["requests"].select(F.col("trace_id").alias("journey_id"), "key_type", "key_value")
-    return out.join(req, "journey_id").withColumnRenamed("journey_id", "trace_id").checkpoint()
+    result["features"] = out.join(req, "journey_id").withColumnRenamed("journey_id", "trace_id").checkpoint()
+    return result["features"]
 
 
 def _prior_foa(ds: Dataset) -> DataFrame:
@@ -188,9 +220,13 @@ FAILURE_ATTRIBUTES = ["rma", "label", "elf_days", "elf_date", "asset_install_dat
 
 
 def _with_failures(ds: Dataset, feats: DataFrame, link: DataFrame) -> DataFrame:
-    """Attach failure rows (every match kept) through ``link`` (key_value, rma)."""
+    """Attach failure rows (every match kept) through ``link`` (key_type, key_value, rma).
+
+    Traces without a route, or whose route starts in a field location, tell nothing of a part's way.
+    """
+    feats = feats.where((F.col("route_text") != "") & ~F.col("route_text").startswith("S"))
     f = ds.failures().select(*FAILURE_ATTRIBUTES)
-    out = feats.join(link, "key_value").join(f, "rma")
+    out = feats.join(link, ["key_type", "key_value"]).join(f, "rma")
     out = out.join(_prior_foa(ds), "rma", "left").withColumn("nb_foa", F.coalesce("nb_foa", F.lit(0)))
     age = F.coalesce(F.col("system_age").cast("double"),
                      F.datediff("elf_date", "asset_install_date").cast("double"))
@@ -200,15 +236,14 @@ def _with_failures(ds: Dataset, feats: DataFrame, link: DataFrame) -> DataFrame:
 def build_foa_features_job(spark: SparkSession, root: str) -> DataFrame:
     ds = Dataset(spark, root)
     feats = trace_features(spark, root, traced(spark, root, "foa", foa_requests))
-    link = feats.select("key_value", F.col("key_value").alias("rma")).distinct()
+    link = feats.select("key_type", "key_value", F.col("key_value").alias("rma")).distinct()
     return _with_failures(ds, feats, link).withColumn("cohort", F.lit("FOA"))
 
 
 def build_nonfoa_features_job(spark: SparkSession, root: str) -> DataFrame:
     ds = Dataset(spark, root)
     feats = trace_features(spark, root, traced(spark, root, "repair", repair_po_requests))
-    link = bridged_pos(ds).select(F.col("po").alias("key_value"), "rma")
-    return _with_failures(ds, feats, link).withColumn("cohort", F.lit("rest"))
+    return _with_failures(ds, feats, bridged_repairs(ds)).withColumn("cohort", F.lit("rest"))
 
 
 def failure_feature_join_job(spark: SparkSession, root: str) -> DataFrame:
@@ -225,10 +260,21 @@ TRAINING_CATEGORICAL = ["label", "max_org", "min_org", "median_org", "part_item_
 TRAINING_MEAN_IMPUTED = ["system_age", "mean_experience"]
 
 
+#: Maps from each vendor, site and carrier met on the way to the number of times.
+TRAINING_COUNTS = list(jr.COUNTED_ATTRIBUTES)
+
+
+def consumed_parts(features: DataFrame) -> DataFrame:
+    """Labelled rows of parts that reached a customer and have a dwell to learn from."""
+    return features.where(F.col("label").isNotNull() & F.col("max_days").isNotNull()
+                          & (F.col("part_status") != "Not Consumed"))
+
+
 def training_table(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Encode, impute and keep feature columns only; returns (table, dictionaries)."""
+    features = consumed_parts(features)
     dicts = fp.fit_dictionaries(features, TRAINING_CATEGORICAL).checkpoint()
-    enc = fp.encode(features.select(*TRAINING_CATEGORICAL, *TRAINING_NUMERIC), dicts, TRAINING_CATEGORICAL)
+    enc = fp.encode(features.select(*TRAINING_CATEGORICAL, *TRAINING_NUMERIC, *TRAINING_COUNTS), dicts, TRAINING_CATEGORICAL)
     fills = {}
     for c in TRAINING_NUMERIC:
         x = F.col(c).cast("double")
@@ -248,6 +294,21 @@ def run_build_training_table(spark: SparkSession, root: str, out_dir: str) -> di
             "dictionaries": write_table(dicts, f"{out_dir}/training_dictionaries")}
 
 
+def repaired_part_model_report_job(spark: SparkSession, root: str, training_filter: bool = False) -> DataFrame:
+    """How well two forests predict the failure class of repaired parts; both models are saved.
+
+    ``training_filter`` keeps parts with one to nine repairs and no negative system age.
+    """
+    table = build_training_table_job(spark, root).where(F.col("label").isin(0, 1, 2))
+    if training_filter:
+        table = table.where((F.col("n_repairs") > 0) & (F.col("n_repairs") < 10) & (F.col("system_age") >= 0))
+    features = [c for c in TRAINING_CATEGORICAL if c != "label"] + TRAINING_NUMERIC
+    report, models = ml.repaired_part_models(table, features, TRAINING_COUNTS)
+    for name, model in models.items():
+        model.write().overwrite().save(f"{Dataset(spark, root).work_dir('repaired_part_models')}/{name}")
+    return report
+
+
 def score_repaired_parts_job(spark: SparkSession, root: str) -> DataFrame:
     """Class percentages of parts traced forward from the users' repair-PO requests.
 

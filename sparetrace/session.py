@@ -57,3 +57,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="sparetrace-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """Folder for tables that later sessions read again.
+
+    Spark gives every session its own subfolder of spark.checkpoint.dir for
+    checkpoints, so what should outlast the session lies beside those.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
