@@ -198,7 +198,8 @@ def template_nodes(parsed: DataFrame, min_pages: int = 8, same_share: float = 0.
 
     Skeletons are aligned with the host's most frequent one.  A node of that
     is constant if one text fills it on ``same_share`` of the pages that have
-    it, ``min_pages`` at least.
+    it, ``min_pages`` at least.  Pages with the same text count as one: an
+    article under many addresses is no template.
     """
     shapes = parsed.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"), F.first("skeleton").alias("skeleton"))
     shapes = written(shapes, "page-shapes")
@@ -214,9 +215,11 @@ def template_nodes(parsed: DataFrame, min_pages: int = 8, same_share: float = 0.
 
     aligned = written(shapes.join(references, "host").select("host", "shape", "skeleton", "reference").mapInPandas(
         align, "host string, shape long, node int, to int"), "page-alignment")
-    filled = (parsed.select("host", "shape", F.explode(F.arrays_zip("filled", "hashes")).alias("t"))
-              .select("host", "shape", F.col("t.filled").alias("node"), F.col("t.hashes").alias("text"))
-              .join(aligned, ["host", "shape", "node"]).groupBy("host", "to", "text").agg(F.count(F.lit(1)).alias("n")))
+    filled = (parsed.select("host", "shape", F.xxhash64("lines").alias("page"),
+                            F.explode(F.arrays_zip("filled", "hashes")).alias("t"))
+              .select("host", "shape", "page", F.col("t.filled").alias("node"), F.col("t.hashes").alias("text"))
+              .join(aligned, ["host", "shape", "node"]).select("host", "to", "text", "page").distinct()
+              .groupBy("host", "to", "text").agg(F.count(F.lit(1)).alias("n")))
     constant = (filled.groupBy("host", "to").agg(F.sum("n").alias("all"), F.max("n").alias("same"))
                 .where((F.col("all") >= min_pages) & (F.col("same") >= same_share * F.col("all"))))
     return aligned.join(constant, ["host", "to"]).groupBy("host", "shape").agg(F.collect_list("node").alias("constant"))

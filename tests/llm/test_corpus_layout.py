@@ -118,3 +118,11 @@ def test_template_and_page_furniture_are_no_content(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert texts[3].text == "Text 3 & more\nSecond 3\nthird" and texts[3].n_chars == len(texts[3].text)
     assert (texts[20].text, texts[21].text, texts[22].text, texts[None].text) == ("", "", "deep", "plain < text")
+
+
+def test_copies_of_one_article_are_no_template(spark):
+    page = "<body><div class=motto>Always the same line</div><article><h1>Title {0}</h1><p>Story {0} of the day</article>"
+    rows = [(k, f"http://h.example/{k}", page.format(0 if k < 190 else k)) for k in range(200)]
+    texts = {r.page_id: r.text for r in wrappers.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {k: "Title {0}\nStory {0} of the day".format(0 if k < 190 else k) for k in range(200)}
