@@ -34,21 +34,41 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
         "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
         "option": (("option",), ("select",))}
-ASIDE_TAGS = frozenset("head nav footer aside form button select menu dialog object audio video canvas".split())
-ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices
-    pagination popup promo related search share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    widget complementary contentinfo""".split())
+#: Elements that frame a page; some sites wrap the whole page in one.
+FRAME_TAGS = frozenset("head header footer aside form".split())
+FRAME_NAMES = frozenset("""banner complementary contentinfo footer header left-sidebar login masthead modal page-footer
+    right-sidebar search search-form sidebar sidebar-left sidebar-right sidebar-widget signup site-footer site-header
+    toolbar widget widget-area""".split())
+#: Elements with text that is not the page's own.
+FOREIGN_TAGS = frozenset("nav button select menu dialog object audio video canvas".split())
+FOREIGN_NAMES = frozenset("""ad ad-banner ad-container ad-slot ad-unit ad-wrapper ads advert advertisement adverts
+    breadcrumb breadcrumbs comment comment-body comment-content comment-form comment-list comment-section comments
+    comments-area comments-section consent cookie cookie-banner cookie-consent cookie-notice cookies disqus
+    disqus-thread main-menu main-nav main-navigation menu nav nav-bar nav-menu navbar navigation newsletter
+    newsletter-signup notice notices pagination popup post-navigation promo related related-articles related-posts share
+    share-buttons sharing site-nav site-navigation social social-links social-media social-share sponsor sponsored
+    subscribe top-nav""".split())
+COMMENT_NAMES = frozenset(n for n in FOREIGN_NAMES if n.startswith("comment"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FRAME, FOREIGN = 1, 2
 #: Deeper elements share the node at this depth; their text is kept.
 MOST_DEPTH = 100
 
 
 @lru_cache(1 << 16)
-def _role(tag: str, attributes: str) -> tuple[str, bool]:
-    """Name of an element in the skeleton, with its classes, and whether it is set aside."""
-    words = [w for n in NAMED.findall(attributes) for w in re.split(r"[\s_\-\"']+", n.lower()) if w]
-    aside = tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(words) and tag not in ("html", "body", "article", "main")
-    return ".".join((tag, *words)), aside or tag == "article" and not {"comment", "comments"}.isdisjoint(words)
+def _role(tag: str, attributes: str) -> tuple[str, int]:
+    """Name of an element in the skeleton, with its classes, and whether it is FRAME, FOREIGN or neither (0)."""
+    words = [w for n in NAMED.findall(attributes) for w in n.strip("\"'").lower().split()]
+    return " ".join((tag, *words)), _kind(tag, words)
+
+
+def _kind(tag: str, words: list[str]) -> int:
+    names = {w.replace("_", "-") for w in words}
+    if tag in ("html", "body", "article", "main"):
+        return FOREIGN * (tag == "article" and not COMMENT_NAMES.isdisjoint(names))
+    if tag in FOREIGN_TAGS or not FOREIGN_NAMES.isdisjoint(names):
+        return FOREIGN
+    return FRAME * (tag in FRAME_TAGS or tag not in HEADINGS and not FRAME_NAMES.isdisjoint(names))
 
 
 class Page:
@@ -56,9 +76,11 @@ class Page:
 
     def __init__(self, html: str):
         self.names, self.parents, self.children = ["#"], [-1], [[]]
-        self.blocks: list[tuple[int, bool, bool, str]] = []
-        # Of each open element: tag, node, whether it is set aside, whether it is in an article, next child to look at.
-        self.stack = [["#", 0, False, False, 0]]
+        self.blocks: list[tuple[int, int, str]] = []
+        self.articles = 0
+        # Of each open element: tag, node, whether it is in a frame or foreign, its outermost article's number or 0,
+        # next child to look at.
+        self.stack = [["#", 0, False, 0, 0]]
         self.text: list[str] = []
         self.open: Counter[str] = Counter()
         at = 0
@@ -74,8 +96,8 @@ class Page:
         text = " ".join(unescape("".join(self.text)).split())
         self.text = []
         if text:
-            _, node, aside, article, _ = self.stack[-1]
-            self.blocks.append((node, aside, article, text))
+            _, node, _, article, _ = self.stack[-1]
+            self.blocks.append((node, article, text))
 
     def _pop(self, tags: tuple[str, ...], until: tuple[str, ...] = ()) -> None:
         if not any(self.open[t] for t in tags):
@@ -91,8 +113,8 @@ class Page:
                 return
 
     def _start(self, tag: str, attributes: str) -> None:
-        name, aside = _role(tag, attributes)
-        if tag in INLINE and not aside or tag in VOID:
+        name, kind = _role(tag, attributes)
+        if tag in INLINE and not kind or tag in VOID:
             if tag in ("br", "hr"):
                 self._flush()
             return
@@ -102,13 +124,15 @@ class Page:
         if tag in ENDS:
             self._pop(*ENDS[tag])
         top = self.stack[-1]
-        article = top[3] or tag in ("article", "main") and not aside
-        aside |= tag == "header" and not article
-        self.stack.append([tag, self._node(top, name), top[2] or aside, article, 0])
+        article = top[3]
+        if not article and tag in ("article", "main") and not kind:
+            self.articles += 1
+            article = self.articles
+        self.stack.append([tag, self._node(top, name, kind), top[2] or kind > 0, article, 0])
         self.open[tag] += 1
 
-    def _node(self, top: list, name: str) -> int:
-        if len(self.stack) > MOST_DEPTH:
+    def _node(self, top: list, name: str, kind: int) -> int:
+        if len(self.stack) > MOST_DEPTH and (top[2] or not kind):
             return top[1]
         own = self.children[top[1]]
         for k in range(max(0, top[4] - 1), len(own)):
@@ -162,30 +186,84 @@ def matched_nodes(own: str, other: str) -> dict[int, int]:
     return dict(match(0, 0))
 
 
+@lru_cache(4096)
+def _layout(skeleton: str) -> tuple[list[str], list[int], list[int], list[bool], list[bool], list[bool]]:
+    """Of each node: tag, parent, kind, whether it is in an article, in a frame or foreign, and foreign."""
+    tags, parents, kinds, in_article, framed, foreign = [], [], [], [], [], []
+    for line in skeleton.split("\n"):
+        parent, tag, *words = line.split(" ")
+        up, kind = int(parent), _kind(tag, words)
+        root = up < 0
+        article = tag in ("article", "main") and not kind
+        inside = article or not root and in_article[up]
+        if inside and kind == FRAME and (tag == "header" or "header" in words):
+            kind = 0
+        tags.append(tag)
+        parents.append(up)
+        kinds.append(kind)
+        in_article.append(inside)
+        framed.append(kind > 0 or not root and framed[up])
+        foreign.append(kind == FOREIGN or not root and foreign[up] and not article)
+    return tags, parents, kinds, in_article, framed, foreign
+
+
+def main_blocks(skeleton: str, nodes: list[int], articles: list[int], sizes: list[int], constant: set[int]) -> list[int]:
+    """Which text blocks of a page are its main text.
+
+    Frames and foreign elements are set aside, unless one holds most of the
+    page's varying prose: then it is a wrapper.  Beside an article that stands
+    free, only one with nearly all of the prose is.
+    """
+    tags, parents, kinds, in_article, framed, foreign = _layout(skeleton)
+    varying = [k for k, node in enumerate(nodes) if node not in constant]
+    prose = [0] * len(tags)
+    for k in varying:
+        tag, kind = tags[nodes[k]], kinds[nodes[k]]
+        if tag not in ("li", "option", "label") and (not kind or kind == FRAME and tag in ("form", "div", "section")):
+            prose[nodes[k]] += sizes[k]
+    free = any(articles[k] and not framed[nodes[k]] for k in varying)
+    own = sum(n for n, f in zip(prose, foreign) if not f)
+    if free or 10 * own >= sum(prose):
+        prose = [0 if f else n for n, f in zip(prose, foreign)]
+    total = sum(prose)
+    for node in range(len(tags) - 1, 0, -1):
+        prose[parents[node]] += prose[node]
+    aside = [False]
+    for node in range(1, len(tags)):
+        most = 0.9 if free and not in_article[node] else 0.5
+        aside.append(aside[parents[node]] or kinds[node] > 0 and prose[node] <= most * total)
+    kept = [k for k in varying if not aside[nodes[k]]]
+    return [k for k in kept if articles[k]] or kept
+
+
 HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
-PARSED = ("skeleton string, nodes array<int>, articles array<boolean>, lines array<string>,"
-          " filled array<int>, hashes array<long>")
+PARSED = ("skeleton string, nodes array<int>, articles array<int>, lines array<string>,"
+          " filled array<int>, hashes array<long>, content long")
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Rows (page_id, url, host, shape, skeleton, nodes, articles, lines, filled, hashes), one for each page.
+    """Rows (page_id, url, host, shape, skeleton, nodes, articles, lines, filled, hashes, content), one for each page.
 
-    ``lines`` are the page's text blocks but for those set aside by their
-    element; ``nodes`` tells where each stands in the skeleton and ``articles``
-    whether in an article.  ``hashes`` are of the whole text of each node in
-    ``filled``, and ``shape`` is the skeleton's hash.
+    ``lines`` are the page's text blocks; ``nodes`` tells where each stands in
+    the skeleton and ``articles`` in which article, 0 for none.  ``hashes`` are
+    of the whole text of each node in ``filled``, ``content`` is that of what
+    the page alone shows as its main text, and ``shape`` the skeleton's.
     """
 
+    def digest(lines: list[str]) -> int:
+        return xxhash.xxh64_intdigest("\n".join(lines)) >> 1
+
     @F.pandas_udf(PARSED)
     def parse(texts: pd.Series) -> pd.DataFrame:
         out = []
         for html in texts:
             page, by_node = Page(html), {}
-            blocks = [(node, article, text) for node, aside, article, text in page.blocks if not aside]
-            for node, _, text in blocks:
+            for node, _, text in page.blocks:
                 by_node.setdefault(node, []).append(text)
-            out.append((page.skeleton(), *([b[k] for b in blocks] for k in range(3)), list(by_node),
-                        [xxhash.xxh64_intdigest("\n".join(t)) >> 1 for t in by_node.values()]))
+            skeleton, (nodes, articles, lines) = page.skeleton(), ([b[k] for b in page.blocks] for k in range(3))
+            main = main_blocks(skeleton, nodes, articles, list(map(len, lines)), set())
+            out.append((skeleton, nodes, articles, lines, list(by_node), [digest(t) for t in by_node.values()],
+                        digest([lines[k] for k in main])))
         return pd.DataFrame(out, columns=[c.split()[0] for c in PARSED.split(", ")])
 
     host = F.lower(F.regexp_extract(whole_text("url"), HOST, 1)).alias("host")
@@ -198,7 +276,7 @@ def template_nodes(parsed: DataFrame, min_pages: int = 8, same_share: float = 0.
 
     Skeletons are aligned with the host's most frequent one.  A node of that
     is constant if one text fills it on ``same_share`` of the pages that have
-    it, ``min_pages`` at least.  Pages with the same text count as one: an
+    it, ``min_pages`` at least.  Pages with the same main text count as one: an
     article under many addresses is no template.
     """
     shapes = parsed.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"), F.first("skeleton").alias("skeleton"))
@@ -215,7 +293,7 @@ def template_nodes(parsed: DataFrame, min_pages: int = 8, same_share: float = 0.
 
     aligned = written(shapes.join(references, "host").select("host", "shape", "skeleton", "reference").mapInPandas(
         align, "host string, shape long, node int, to int"), "page-alignment")
-    filled = (parsed.select("host", "shape", F.xxhash64("lines").alias("page"),
+    filled = (parsed.select("host", "shape", F.col("content").alias("page"),
                             F.explode(F.arrays_zip("filled", "hashes")).alias("t"))
               .select("host", "shape", "page", F.col("t.filled").alias("node"), F.col("t.hashes").alias("text"))
               .join(aligned, ["host", "shape", "node"]).select("host", "to", "text", "page").distinct()
@@ -234,12 +312,15 @@ def extract_main_text(pages: DataFrame, **options) -> DataFrame:
     share one wrapper.  Repeated rows and null ids stay, an empty table gives
     an empty result, and other columns are not read.
     """
+    @F.pandas_udf("array<int>")
+    def main(skeletons: pd.Series, nodes: pd.Series, articles: pd.Series, sizes: pd.Series,
+             constant: pd.Series) -> pd.Series:
+        return pd.Series([main_blocks(s, n.tolist(), a.tolist(), z.tolist(), set() if c is None else set(c.tolist()))
+                          for s, n, a, z, c in zip(skeletons, nodes, articles, sizes, constant)], dtype=object)
+
     parsed = written(parsed_pages(pages), "page-blocks")
     template = written(template_nodes(parsed, **options), "page-template")
-    slots = parsed.join(template, ["host", "shape"], "left").select("page_id", "url", F.filter(
-        F.arrays_zip("nodes", "articles", "lines"),
-        lambda b: ~F.coalesce(F.array_contains("constant", b["nodes"]), F.lit(False))).alias("slots"))
-    in_article = F.filter("slots", lambda b: b["articles"])
-    chosen = F.when(F.exists("slots", lambda b: b["articles"]), in_article).otherwise(F.col("slots"))
-    text = F.array_join(F.transform(chosen, lambda b: b["lines"]), "\n")
-    return slots.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    chosen = parsed.join(template, ["host", "shape"], "left").select("page_id", "url", "lines", main(
+        "skeleton", "nodes", "articles", F.transform("lines", F.length), "constant").alias("main"))
+    text = F.array_join(F.transform("main", lambda k: F.get("lines", k)), "\n")
+    return chosen.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -126,3 +126,22 @@ def test_copies_of_one_article_are_no_template(spark):
     texts = {r.page_id: r.text for r in wrappers.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert texts == {k: "Title {0}\nStory {0} of the day".format(0 if k < 190 else k) for k in range(200)}
+
+
+def main_text(spark, *pages):
+    """Main text of pages that each stand alone on their host."""
+    rows = [(k, f"http://h{k}.example/", html) for k, html in enumerate(pages)]
+    out = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(out, key=lambda r: r.page_id)]
+
+
+def test_wrappers_named_like_furniture_keep_the_text(spark):
+    story = "<h2 class=section-header>Head</h2><p>A story of some length</p><p>and its end</p>"
+    menu = "<nav><ul><li>Home</li><li>News of all the world and more</li></ul></nav>"
+    want = "Head\nA story of some length\nand its end"
+    assert main_text(
+        spark, f"<body>{menu}<div class='content has-sidebar'>{story}</div>", f"<form>{menu}<div>{story}</div></form>",
+        f"<div class=sidebar>{menu}<article>{story}</article></div><footer>Imprint</footer>",
+        f"<article>{story}<div class=comments><p>{'A long comment ' * 30}</p></div></article>",
+        f"<article><p>Brief</article><div class=ad>{'Buy this ' * 9}</div><div class=sidebar><p>About us</div>",
+        f"{menu}<article></article><div class=ad>Buy</div>") == [want] * 4 + ["Brief", ""]
