@@ -207,8 +207,40 @@ def _layout(skeleton: str) -> tuple[list[str], list[int], list[int], list[bool],
     return tags, parents, kinds, in_article, framed, foreign
 
 
+def _main_container(kept: list[int], nodes: list[int], articles: list[int], sizes: list[int], tags: list[str],
+                    parents: list[int]) -> list[int]:
+    """The blocks in articles or those outside, by which hold the main text; both where that is open."""
+    held, outside = Counter(), Counter()
+    for k in kept:
+        if articles[k]:
+            held[articles[k]] += sizes[k]
+        else:
+            outside[nodes[k]] += sizes[k]
+    if not held or not outside:
+        return kept
+    (largest, size), = held.most_common(1)
+    if size >= outside.total():
+        first = start = next(i for i, k in enumerate(kept) if articles[k] == largest)
+        while start and not articles[kept[start - 1]] and tags[nodes[kept[start - 1]]] in HEADINGS:
+            start -= 1
+        return [k for i, k in enumerate(kept) if articles[k] or start <= i < first]
+    if len(held) == 1 or held.total() >= outside.total():
+        return kept
+    # Many small articles beside a longer text are teasers, but for those that stand in the text's own element.
+    (home, _), = outside.most_common(1)
+    if tags[home] in HEADINGS or tags[home] in ("p", "pre", "blockquote", "li"):
+        home = parents[home]
+
+    def in_home(node: int) -> bool:
+        while node > home:
+            node = parents[node]
+        return node == home
+
+    return [k for k in kept if not articles[k] or in_home(nodes[k])]
+
+
 def main_blocks(skeleton: str, nodes: list[int], articles: list[int], sizes: list[int], constant: set[int]) -> list[int]:
-    """Which text blocks of a page are its main text.
+    """Which text blocks of a page are its main text, in their order.
 
     Frames and foreign elements are set aside, unless one holds most of the
     page's varying prose: then it is a wrapper.  Beside an article that stands
@@ -232,8 +264,7 @@ def main_blocks(skeleton: str, nodes: list[int], articles: list[int], sizes: lis
     for node in range(1, len(tags)):
         most = 0.9 if free and not in_article[node] else 0.5
         aside.append(aside[parents[node]] or kinds[node] > 0 and prose[node] <= most * total)
-    kept = [k for k in varying if not aside[nodes[k]]]
-    return [k for k in kept if articles[k]] or kept
+    return _main_container([k for k in varying if not aside[nodes[k]]], nodes, articles, sizes, tags, parents)
 
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
@@ -307,7 +338,8 @@ def extract_main_text(pages: DataFrame, **options) -> DataFrame:
     """Rows (page_id, url, text, n_chars) for every page.
 
     The text has one line for each block that is a slot of its host's wrapper
-    and serves as content; where some stand in an article, only those count.
+    and belongs to the page's main text: an article with the headline before
+    it, or the text outside where that is longer.
     Null and empty pages have an empty text; pages without a host in their url
     share one wrapper.  Repeated rows and null ids stay, an empty table gives
     an empty result, and other columns are not read.

@@ -145,3 +145,11 @@ def test_wrappers_named_like_furniture_keep_the_text(spark):
         f"<article>{story}<div class=comments><p>{'A long comment ' * 30}</p></div></article>",
         f"<article><p>Brief</article><div class=ad>{'Buy this ' * 9}</div><div class=sidebar><p>About us</div>",
         f"{menu}<article></article><div class=ad>Buy</div>") == [want] * 4 + ["Brief", ""]
+
+
+def test_main_text_is_where_most_text_is(spark):
+    story = "<p>The story is told here at length</p><p>and ends here</p>"
+    cards = "".join(f"<article><h3>Card {k}</h3></article>" for k in range(4))
+    want = "The story is told here at length\nand ends here"
+    assert main_text(spark, f"<body><div class=story>{story}</div><div>{cards}</div>",
+                     f"<body><p>By us</p><h1>Head</h1><article>{story}</article><p>Imprint</p>") == [want, "Head\n" + want]
