@@ -3,9 +3,10 @@
 The vocabulary has no piece with a blank after another character, so no merge
 crosses from one word into the next.  The count at a prefix is therefore the
 count at the last word boundary plus the count of the cut word's own prefix.
-Both are stored: the first as running sums over the text's words, the second
-in a table for each distinct word.  Truncation and budget questions are then
-look-ups, and no text is encoded again.
+Inside a word, dynamic programming finds all prefix counts in one pass: the
+last piece of a prefix is the one that may follow the last piece of what stands
+before it.  Each text's counts are stored as one byte a character, so that
+truncation and budget questions are look-ups and no text is encoded again.
 """
 
 from __future__ import annotations
@@ -15,15 +16,20 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparetrace.llm.common import whole_text
 
 #: A run of blanks with the characters up to the next one; a text is read as if it began with a blank.
-WORD = re.compile(r" +[^ ]*")
+#: The model reads the sign that stands for a blank in its pieces as one.
+WORD = re.compile(r"[ ▁]+[^ ▁]*")
 CACHED_WORDS = 200_000
+#: Longer words are rarely met again and would fill the cache.
+CACHED_LENGTH = 64
+CACHED_PAIRS = 1_000_000
 
 
 class PrefixCounter:
@@ -32,36 +38,88 @@ class PrefixCounter:
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.model = SentencePieceProcessor(model_file=path)
-        pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
-        if any("▁" in p.lstrip("▁") for p in pieces):
+        model = SentencePieceProcessor(model_file=path)
+        ids = range(model.get_piece_size())
+        special = lambda k: model.is_byte(k) or model.is_control(k) or model.is_unknown(k) or model.is_unused(k)
+        #: Merges that make a piece of higher score come first.
+        self.scores = {model.id_to_piece(k): model.get_score(k) for k in ids if not special(k)}
+        if any("▁" in p.lstrip("▁") for p in self.scores):
             raise ValueError("pieces of this model cross word boundaries")
-        self.whole: dict[str, int] = {}
-        self.inner: dict[str, list[int]] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.whole]
-        if len(self.whole) + len(new) > CACHED_WORDS:
-            self.whole.clear()
-            new = list(words)
-        # The model puts a blank before each input but the empty one: the word's first blank.
-        counts = map(len, self.model.encode([w[1:] for w in new], num_threads=1))
-        self.whole.update((w, max(1, n)) for w, n in zip(new, counts))
+        self.has_bytes = any(map(model.is_byte, ids))
+        self.longest = max(map(len, self.scores))
+        self.pairs: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, tuple[int, bytes]] = {}
+        self.starts: dict[str, tuple[list[str], list[int]]] = {}
+
+    def _pieces(self, text: str) -> list[str]:
+        """A short text's pieces, by merging the best pair again and again."""
+        parts = list(text)
+        while len(parts) > 1:
+            score, at = max((self.scores.get(a + b, -np.inf), -k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+            if score == -np.inf:
+                break
+            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        return parts
+
+    def _follows(self, before: str, piece: str) -> bool:
+        """Whether ``piece`` stays whole after the piece ``before``, which may be empty."""
+        if len(self.pairs) >= CACHED_PAIRS:
+            self.pairs.clear()
+        whole = self._pieces(before + piece) == [p for p in (before, piece) if p]
+        self.pairs[before, piece] = whole
+        return whole
+
+    def _steps(self, word: str) -> tuple[int, bytes]:
+        """A word's token count, and by how much each character changes the count (signed bytes)."""
+        if word in self.known:
+            return self.known[word]
+        text, scores, pairs = word.replace(" ", "▁"), self.scores, self.pairs
+        # The last piece of each prefix; empty after a character that no piece has.
+        last, counts, longest = [""], [0], self.longest
+        short, starts = len(word) <= CACHED_LENGTH, self.starts
+        if short:
+            # Many words begin alike; what is known of the longest shared beginning is taken over.
+            for end in range(len(text) - 1, 1, -1):
+                if text[:end] in starts:
+                    last, counts = (own[:end + 1] for own in starts[text[:end]])
+                    break
+        for end in range(len(last), len(text) + 1):
+            for start in range(end - 1, max(-1, end - longest - 1), -1):
+                piece = text[start:end]
+                if piece in scores:
+                    follows = pairs.get((last[start], piece))
+                    if follows or follows is None and self._follows(last[start], piece):
+                        last.append(piece)
+                        counts.append(counts[start] + 1)
+                        break
+            else:
+                new = len(text[end - 1].encode()) if self.has_bytes else int(end == 1 or last[-1] != "")
+                last.append("")
+                counts.append(counts[-1] + new)
+        out = counts[-1], bytes([b - a & 255 for a, b in zip(counts, counts[1:])])
+        if short:
+            if len(self.known) >= CACHED_WORDS:
+                self.known.clear()
+                starts.clear()
+            self.known[word] = out
+            for end in range(3, min(len(text), 12), 2):
+                starts.setdefault(text[:end], (last, counts))
+        return out
 
     def prefix_counts(self, word: str) -> list[int]:
         """Token count of each prefix of a word, the empty one first."""
-        if word not in self.inner:
-            if len(self.inner) >= CACHED_WORDS:
-                self.inner.clear()
-            starts = [word[1:k] for k in range(2, len(word) + 1)]
-            self.inner[word] = [0, 1, *map(len, self.model.encode(starts, num_threads=1))]
-        return self.inner[word]
+        return [0, *np.frombuffer(self._steps(word)[1], np.int8).cumsum(dtype=np.int64).tolist()]
+
+    def steps(self, words: list[str]) -> bytes:
+        """By how much each character of the text with these words changes the token count (signed bytes)."""
+        steps = b"".join([self._steps(w)[1] for w in words])
+        # The first blank is not in the text; its token comes with the first character.
+        return bytes([steps[0] + steps[1] & 255]) + steps[2:] if words else b""
 
     def boundaries(self, text: str) -> tuple[list[str], list[int]]:
         """The text's words and the token count up to the end of each."""
         words = WORD.findall(" " + text) if text else []
-        self._learn(set(words))
-        return words, list(accumulate(map(self.whole.__getitem__, words)))
+        return words, list(accumulate([self._steps(w)[0] for w in words]))
 
     def count_at(self, text: str, chars: int) -> int:
         """Token count of the text's first ``chars`` characters."""
@@ -95,25 +153,39 @@ def counter(path: str) -> PrefixCounter:
     return _COUNTERS[path]
 
 
+def fitting_chars(steps: Column, limit: int) -> Column:
+    """Length of the longest prefix within ``limit`` tokens, from the stored steps of a text."""
+
+    @F.pandas_udf("long")
+    def fitting(rows: pd.Series) -> pd.Series:
+        counts = (np.frombuffer(row, np.int8).cumsum(dtype=np.int64) for row in rows)
+        return pd.Series([int(np.flatnonzero(c <= limit).max(initial=-1)) + 1 for c in counts], dtype="int64")
+
+    return fitting(steps)
+
+
 def with_token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
-    """Rows (doc_id, n_bytes, n_tokens, over_limit, fitting_chars) for every document.
+    """Rows (doc_id, n_bytes, n_tokens, over_limit, fitting_chars, steps) for every document.
 
     ``fitting_chars`` is the length of the longest prefix within ``limit``
-    tokens.  Null texts count as empty; repeated rows and null ids stay; an
+    tokens.  ``steps`` has a signed byte for each character, by which the token
+    count changes there; ``fitting_chars`` answers other limits from it.  Null texts count as empty; repeated rows and null ids stay; an
     empty table gives an empty result and other columns are not read.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = counter(model_path)
         for batch in batches:
-            tokens, fitting = [], []
+            tokens, fitting, steps = [], [], []
             for text in batch.pop("text"):
                 words, counts = own.boundaries(text)
                 tokens.append(counts[-1] if counts else 0)
                 fitting.append(len(text) if tokens[-1] <= limit else own.longest_within(words, counts, limit))
-            yield batch.assign(n_tokens=tokens, fitting_chars=fitting)
+                steps.append(own.steps(words))
+            yield batch.assign(n_tokens=tokens, fitting_chars=fitting, steps=steps)
 
     rows = docs.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), whole_text().alias("text"))
     doc_type = dict(rows.dtypes)["doc_id"]
-    out = rows.mapInPandas(count, f"doc_id {doc_type}, n_bytes long, n_tokens long, fitting_chars long")
-    return out.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fitting_chars")
+    out = rows.mapInPandas(count, f"doc_id {doc_type}, n_bytes long, n_tokens long, fitting_chars long, steps binary")
+    return out.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fitting_chars",
+                      "steps")

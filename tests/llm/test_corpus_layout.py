@@ -1,6 +1,7 @@
 """Shards, token counts, packing, record files, archive audits and page texts: exact laws and round trips."""
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -44,6 +45,21 @@ def test_every_prefix_count_equals_the_tokenizer(spark, docs, tokenizers):
     assert got == sorted((len(t.encode()), n := len(model.encode(t)), n > 4096) for t in texts)
 
 
+def test_stored_counts_answer_any_limit_for_long_words(spark, tokenizers):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    model, rng = SentencePieceProcessor(model_file=path), random.Random(3)
+    texts = ["".join(rng.choice(letters) for _ in range(100_000)) for letters in ("日本語中文的一是不了😀", "abcdeinrst\nAB+/09")]
+    texts += ["", " two  words", "internationalisation"]
+    rows = token_counts.with_token_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    for limit in (0, 3, 700):
+        for r in rows.withColumn("fits", token_counts.fitting_chars(rows.steps, limit)).collect():
+            text = texts[r.doc_id]
+            assert r.n_tokens == len(model.encode(text)) and len(r.steps) == len(text)
+            assert r.fits == max(k for k in range(min(len(text), 4000) + 1) if len(model.encode(text[:k])) <= limit)
+
+
 @pytest.fixture(scope="module")
 def expected_ids(docs, tokenizers):
     """Ids of each document without an end, straight from the library."""
