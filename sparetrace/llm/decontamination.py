@@ -2,8 +2,8 @@
 
 Texts are reduced to templates: quantities (a number with its unit) and names
 give way to typed placeholders.  Windows of template tokens are hashed and
-joined with the benchmark's.  Where enough windows of an item follow each other in
-a document as they do in the item, what fills the placeholders is compared:
+joined with the benchmark's.  Where enough windows of an item stand in one
+passage of a document, give or take a few words, what fills the placeholders is compared:
 the same filler in the item must always have the same counterpart in the
 document.  That tells a re-parameterised question from chance likeness.
 """
@@ -141,9 +141,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_
         (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.at").alias("at"),
         F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("found")).alias("slots"))
     # A shift fixes one place of the document for each window of the item, so the sets are no longer than the item.
-    places = pairs.groupBy("doc", "item", "shift").agg(
-        F.first("n").alias("n"), F.size(F.collect_set("at")).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    shifts = pairs.groupBy("doc", "item", "shift").agg(F.first("n").alias("n"), F.collect_set(
+        F.struct("at", "slots")).alias("found"))
+    # Added and removed words move the rest of the item a little: windows of neighbouring shifts count together.
+    # Passages overlap by half, so that shifts less than half a passage apart share one.
+    half = F.floor(F.col("shift") / (window + F.floor(F.col("n") / 4)))
+    windows = shifts.select("doc", "item", "n", "shift", F.size("found").alias("size"), F.explode(
+        F.array(half, half + 1)).alias("passage"), "found").select("*", F.explode("found").alias("w"))
+    places = windows.groupBy("doc", "item", "passage", "w.at").agg(
+        F.first("n").alias("n"), F.max_by("w.slots", F.struct("size", "shift")).alias("slots")).groupBy(
+            "doc", "item", "passage").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("hits"),
+                                          F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
     steady = F.size("slots") == F.size(F.array_distinct("slots.asked"))
     leaks = places.where((F.col("hits") >= min_share * F.col("n")) & steady).withColumn(
         "reworded", F.exists("slots", lambda s: s["asked"] != s["found"]))

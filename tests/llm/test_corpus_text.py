@@ -143,3 +143,11 @@ def test_other_numbers_and_names_are_the_same_question(spark, question, docs):
     assert {r.doc_id for r in decontamination.without_leaks(rows, question).collect()} == {2, 3}
     assert decontamination.without_leaks(docs, question).count() == docs.count()
     assert decontamination.benchmark_leaks(docs.limit(0), question).count() == 0
+
+
+def test_an_added_word_does_not_hide_the_question(spark):
+    words = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(59)]
+    item = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    rows = spark.createDataFrame([(1, " ".join([*words[:29], "more", *words[29:]])), (2, " ".join(words[:30]))],
+                                 "doc_id long, text string")
+    assert [(r.doc_id, r.share > 0.8) for r in decontamination.benchmark_leaks(rows, item).collect()] == [(1, True)]
