@@ -4,7 +4,7 @@ Texts are reduced to templates: quantities (a number with its unit) and names
 give way to typed placeholders.  Windows of template tokens are hashed and
 joined with the benchmark's.  Where enough windows of an item stand in one
 passage of a document, give or take a few words, what fills the placeholders is compared:
-the same filler in the item must always have the same counterpart in the
+the same name in the item must always have the same counterpart in the
 document.  That tells a re-parameterised question from chance likeness.
 """
 
@@ -152,7 +152,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_
         F.first("n").alias("n"), F.max_by("w.slots", F.struct("size", "shift")).alias("slots")).groupBy(
             "doc", "item", "passage").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("hits"),
                                           F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
-    steady = F.size("slots") == F.size(F.array_distinct("slots.asked"))
+    # One number may stand for several things in the item, so only names need the same counterpart everywhere.
+    names = F.filter("slots", lambda s: ~s["asked"].rlike(r"^\d"))
+    steady = F.size(names) == F.size(F.array_distinct(F.transform(names, lambda s: s["asked"])))
     leaks = places.where((F.col("hits") >= min_share * F.col("n")) & steady).withColumn(
         "reworded", F.exists("slots", lambda s: s["asked"] != s["found"]))
     return leaks.groupBy("doc", "item").agg(F.max(F.col("hits") / F.col("n")).alias("share"), F.min("reworded").alias(

@@ -151,3 +151,10 @@ def test_an_added_word_does_not_hide_the_question(spark):
     rows = spark.createDataFrame([(1, " ".join([*words[:29], "more", *words[29:]])), (2, " ".join(words[:30]))],
                                  "doc_id long, text string")
     assert [(r.doc_id, r.share > 0.8) for r in decontamination.benchmark_leaks(rows, item).collect()] == [(1, True)]
+
+
+def test_one_number_may_stand_for_two_things(spark):
+    text = "On the farm there are {} dogs and {} cats, so how many animals live on the farm in all?"
+    item = spark.createDataFrame([(1, text.format(2, 2))], "item_id long, text string")
+    rows = spark.createDataFrame([(1, text.format(3, 5))], "doc_id long, text string")
+    assert [r.reworded for r in decontamination.benchmark_leaks(rows, item).collect()] == [True]
