@@ -32,6 +32,8 @@ UNITS = frozenset("""mm cm m km in ft yd mi inches feet yards miles meters metre
 #: The low bits of a token's code tell what it may be.
 CAPITAL, DIGITS, UNIT, SENTENCE_END, LOW = 1, 2, 4, 8, 15
 NAME, QUANTITY, NEW_LINE = 16, 32, 64 | SENTENCE_END
+#: Marks what fills a placeholder at the start of a sentence, where it may be no name.
+OPENER = "^"
 MIX = 0x9E3779B97F4A7C15
 #: Size of the filter that spares the join most windows of documents; it only lets too many through.
 FILTER_BITS = 1 << 22
@@ -55,8 +57,12 @@ class TokenCodes(dict):
 _CODES = TokenCodes()
 
 
-def template(text: str, codes: TokenCodes = _CODES) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Template codes of a text, where each begins among its tokens, and those tokens."""
+def template(text: str, codes: TokenCodes = _CODES) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
+    """Template codes of a text, where each begins among its tokens, those tokens, and which codes open a sentence.
+
+    A capitalised word that opens a sentence may be a name, so it gives way to
+    a name's placeholder too.
+    """
     tokens = TOKEN.findall(text)
     code = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
     opens = np.concatenate(([True], code[:-1] & np.uint64(SENTENCE_END) != 0))[: len(code)]
@@ -65,12 +71,13 @@ def template(text: str, codes: TokenCodes = _CODES) -> tuple[np.ndarray, np.ndar
     if not words.all():
         tokens = [t for t in tokens if t != "\n"]
     number = code & np.uint64(DIGITS) != 0
-    name = (code & np.uint64(CAPITAL) != 0) & ~opens & ~number
+    capital = (code & np.uint64(CAPITAL) != 0) & ~number
+    name = capital & ~opens
     before = lambda mask: np.concatenate(([False], mask[:-1]))[: len(mask)]
     unit = (code & np.uint64(UNIT) != 0) & before(number)
-    kind = np.where(number, np.uint64(QUANTITY), np.where(name, np.uint64(NAME), code & np.uint64(~LOW & (1 << 64) - 1)))
+    kind = np.where(number, np.uint64(QUANTITY), np.where(capital, np.uint64(NAME), code & np.uint64(~LOW & (1 << 64) - 1)))
     starts = np.flatnonzero(~(unit | name & before(name)))
-    return kind[starts], starts, tokens
+    return kind[starts], starts, tokens, opens[starts]
 
 
 def window_hashes(codes: np.ndarray, window: int) -> np.ndarray:
@@ -87,16 +94,17 @@ def window_hashes(codes: np.ndarray, window: int) -> np.ndarray:
 def _windows(window: int, wanted: np.ndarray | None):
     """Windows of each text with what fills their placeholders; ``wanted`` is the filter's bits."""
 
-    def fillers(codes: np.ndarray, starts: np.ndarray, tokens: list[str], at: int) -> list[str]:
+    def fillers(codes: np.ndarray, starts: np.ndarray, tokens: list[str], opens: np.ndarray, at: int) -> list[str]:
         ends = [*starts[1:].tolist(), len(tokens)]
-        return [EDGE.sub("", " ".join(tokens[starts[k]:ends[k]])) for k in range(at, at + window)
+        return [OPENER * bool(opens[k] and codes[k] == NAME) + EDGE.sub("", " ".join(tokens[starts[k]:ends[k]]))
+                for k in range(at, at + window)
                 if codes[k] in (NAME, QUANTITY)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for key, tie, text in zip(batch["id"].astype(object).tolist(), batch["tie"].tolist(), batch["text"]):
-                codes, starts, tokens = template(text)
+                codes, starts, tokens, opens = template(text)
                 hashes = window_hashes(codes, window)
                 if wanted is None:
                     found = np.arange(len(hashes))
@@ -105,7 +113,7 @@ def _windows(window: int, wanted: np.ndarray | None):
                     found = np.flatnonzero(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
                 signed = hashes.view(np.int64)
                 key = None if pd.isna(key) else int(key)
-                out += [(key, tie, k, int(signed[k]), len(hashes), fillers(codes, starts, tokens, k))
+                out += [(key, tie, k, int(signed[k]), len(hashes), fillers(codes, starts, tokens, opens, k))
                         for k in found.tolist()]
             yield pd.DataFrame(out, columns=["id", "tie", "at", "hash", "n", "slots"]).astype({"id": "Int64"})
 
@@ -152,11 +160,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_
         F.first("n").alias("n"), F.max_by("w.slots", F.struct("size", "shift")).alias("slots")).groupBy(
             "doc", "item", "passage").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("hits"),
                                           F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
-    # One number may stand for several things in the item, so only names need the same counterpart everywhere.
-    names = F.filter("slots", lambda s: ~s["asked"].rlike(r"^\d"))
+    # One number may stand for several things in the item, so only names need the same counterpart everywhere;
+    # words that open a sentence may be no names.
+    names = F.filter("slots", lambda s: ~s["asked"].rlike(r"^[\d^]"))
     steady = F.size(names) == F.size(F.array_distinct(F.transform(names, lambda s: s["asked"])))
     leaks = places.where((F.col("hits") >= min_share * F.col("n")) & steady).withColumn(
-        "reworded", F.exists("slots", lambda s: s["asked"] != s["found"]))
+        "reworded", F.exists("slots", lambda s: F.ltrim(s["asked"], F.lit(OPENER)) != F.ltrim(s["found"], F.lit(OPENER))))
     return leaks.groupBy("doc", "item").agg(F.max(F.col("hits") / F.col("n")).alias("share"), F.min("reworded").alias(
         "reworded")).select(F.col("doc.id").alias("doc_id"), F.col("doc.tie").alias("text_hash"),
                             F.col("item.id").alias("item_id"), "share", "reworded")

@@ -158,3 +158,12 @@ def test_one_number_may_stand_for_two_things(spark):
     item = spark.createDataFrame([(1, text.format(2, 2))], "item_id long, text string")
     rows = spark.createDataFrame([(1, text.format(3, 5))], "doc_id long, text string")
     assert [r.reworded for r in decontamination.benchmark_leaks(rows, item).collect()] == [True]
+
+
+def test_sentences_may_begin_with_other_names(spark):
+    text = "{0} has 5 apples. {0} buys 3 more. {0} eats 2. How many apples does {0} have?"
+    item = spark.createDataFrame([(1, text.format("Tom"))], "item_id long, text string")
+    rows = spark.createDataFrame([(1, text.format("Ann")), (2, "Solve this: " + text.format("Tom"))],
+                                 "doc_id long, text string")
+    leaks = decontamination.benchmark_leaks(rows, item).collect()
+    assert sorted((r.doc_id, r.share, r.reworded) for r in leaks) == [(1, 1.0, True), (2, 1.0, False)]
