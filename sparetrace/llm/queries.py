@@ -1,7 +1,7 @@
 """Reports over a folder of Parquet tables, one for each corpus operator.
 
 Every function takes the session and the folder that holds ``documents``,
-``labels``, ``pages`` and ``benchmark``.  Tokenizer files come from the folder
+``labels``, ``pages``, ``benchmark`` and ``embeddings``.  Tokenizer files come from the folder
 that TOKENIZER_DIR names.
 """
 
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparetrace.llm import (
-    decontamination, packing, quality, records, sharding, simhash, token_counts, toxicity, wrappers,
+    alignment, decontamination, nearest, packing, quality, records, sharding, simhash, token_counts, toxicity, wrappers,
 )
 from sparetrace.llm.common import scratch_path, whole_text
 
 SHARDS = 24
-WORD_BPE, PIECE_BPE = "word_bpe_49k.json", "piece_bpe_32k.model"
+WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +81,14 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return wrappers.extract_main_text(table(spark, root, "pages"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.alignment_report(table(spark, root, "documents"), tokenizer_file(BYTE_BPE), tokenizer_file(PIECE_BPE))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five rows most like each fiftieth vector, among all others."""
+    vectors = table(spark, root, "embeddings")
+    return nearest.nearest_rows(vectors, vectors.where("vec_id % 50 = 0"), k=5)
