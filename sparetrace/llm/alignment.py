@@ -75,8 +75,8 @@ class Aligner:
         text = "".join(units)
         data = text.encode()
         a = self.a.encode(text, add_special_tokens=False)
-        b = self.b.encode(text[1:], return_type="proto").pieces
-        a_ids, b_ids = np.array(a.ids), np.array([p.id for p in b])
+        b = np.array([(p.id, p.begin, p.end) for p in self.b.encode(text[1:], return_type="proto").pieces])
+        a_ids, b_ids = np.array(a.ids), b[:, 0]
         a_own, b_own = self.a_bytes[a_ids], self.b_bytes[b_ids]
         if b"".join(a_own) != data or b"".join(b_own) != data:
             if len(units) == 2:
@@ -91,7 +91,7 @@ class Aligner:
         byte_at = np.concatenate(([0], (1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)).cumsum()))
         a_ends = _token_ends(byte_at[np.array(a.offsets)], a_own)
         # These spans count bytes and leave out the blank that the model puts first.
-        spans = np.array([(p.begin, p.end) for p in b]) + 1
+        spans = b[:, 1:] + 1
         spans[0, 0] = 0
         b_ends = _token_ends(spans, b_own)
 
@@ -119,8 +119,9 @@ class Aligner:
     def learn(self, units: set[str]) -> None:
         """Align the units not yet known; afterwards ``known`` holds all of ``units``."""
         if len(self.known) > CACHED_UNITS:
-            self.known.clear()
-            self.lossy.clear()
+            # Any few hundred texts hold most of the frequent words; those stay.
+            self.known = {u: self.known[u] for u in units if u in self.known}
+            self.lossy &= self.known.keys()
         new = units - self.known.keys()
         words = {u: u.rstrip(MARKS) for u in new if u[-1] in MARKS}
         ends = {u: (word, u[len(word):]) for u, word in words.items() if word and word[-1].isalpha()}
