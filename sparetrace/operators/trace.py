@@ -1,35 +1,44 @@
 """Batch tracing: follow every requested part through the ledger to a fixed point.
 
-All requests are traced together.  Each round joins the frontier of unvisited
-keys of every trace to the ledger's key index, within the trace's items and
-search window, appends the rows not seen yet (``step`` = round), and derives
-the next frontier from them.  Rows reached through a grouped shipment (a sales
-order moving more than one unit) are kept but their order keys are not
-followed, which stops hub orders from flooding a trace; a warning is recorded.
-A repair PO met on the way brings the repair log of its serial, whose job, SO
-and PO values join the frontier.
-
-The key index and the ledger rows are written once per run as tables bucketed
-on their join keys (key type and value; txn_key), so a round shuffles only its
-small frontier and new rows, never the index or the ledger.
-
-Every round writes its state (history, visited keys, frontier) to a round
-folder with a completion marker: the loop's lineage stays one round long and
-an interrupted batch restarts after its last completed round, tracing only
-the requests that are not finished.
+All requests are traced together, in rounds.  A round looks up the pending keys of
+every trace in the ledger's key index, within the items of the trace's seed rows and
+its search window.  The rows found are then judged trace by trace:
+
+* A value whose rows would lie interleaved with those of another value of its type
+  belongs to another part; its new rows are dropped.
+* A key that moves more than one unit is a grouped shipment.  Its rows are kept, but
+  their order keys are not followed, which stops hub orders from flooding a trace.
+* The first repair order met brings the repair log of its part, whose job, SO and PO
+  are followed too.  A trace that began with a repair PO already knows its log.
+* The newest repair receipt met ends the part's earlier or later life: the search
+  window shrinks to it, while rows already taken stay.
+
+The key index holds what a round needs to know of a row, so a round is one join of its
+small frontier and one shuffle of the rows of unfinished traces.  Every round is
+written with a completion marker: an interrupted batch goes on after its last
+completed round.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from bisect import bisect_right, insort
+from collections import defaultdict, namedtuple
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter, itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
-from sparetrace.functions.keys import KEY_COLUMNS, is_usable_serial, is_valid_key, prime_of, unpivot_keys
+from sparetrace.functions.keys import (BLANK, INVALID_KEY_TOKENS, KEY_COLUMNS, has, is_usable_serial, is_valid_key,
+                                       prime_of, unpivot_keys)
 from sparetrace.operators.ingest import SEED_COLUMN, trim_ws
-from sparetrace.operators.repairs import po_serials
+from sparetrace.operators.repairs import po_first_so, po_serials
 from sparetrace.session import checkpoint_dir
 from sparetrace.sources import storage
 from sparetrace.sources.schemas import LEDGER_COLUMNS
@@ -39,235 +48,415 @@ TRACE_SEEDS = SEED_COLUMN | {"job": "job"}
 ORDER_KEYS = ["job", "so", "sopo", "po"]
 REPAIR_GAP_FORWARD = 30
 REPAIR_GAP_BACKWARD = 20
+#: Key types whose values must not be interleaved, in the order in which they are judged.
+CONTIGUOUS_KEYS = ["rma", "sopo", "lpn", "so"]
 
+ROW_COLUMNS = ["txn_key", "day", "qty", *KEY_COLUMNS, "boundary", "log_id"]
+#: What a round writes and reads: states, ledger rows, judged keys and keys to look up next.
+RECORD = StructType([StructField(name, kind) for kind, names in {
+    LongType(): "trace_id txn_key qty n_hits", IntegerType(): "step", DateType(): "day start_day lower upper",
+    StringType(): f"kind {' '.join(KEY_COLUMNS)} log_id key_type key_value outcome direction",
+    BooleanType(): "boundary has_log", ArrayType(StringType()): "items"}.items() for name in names.split()])
+Record = namedtuple("Record", RECORD.names)
+EMPTY = Record(*[None] * len(RECORD.names))
 
-def trace_key_index(ledger: DataFrame) -> DataFrame:
-    """(key_type, key_value, txn_key, item, day, qty) for every valid key of every row."""
-    rows = ledger.select("txn_key", "item", F.to_date("txn_day").alias("day"), "qty", *KEY_COLUMNS)
-    return unpivot_keys(rows, KEY_COLUMNS, ["txn_key", "item", "day", "qty"])
-
-
-def seed_rows(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """(trace_id, txn_key, item, day) of each request's seed rows, narrowed by its item if given."""
-    req = requests.select("trace_id", "key_type", trim_ws("key_value").alias("key_value"),
-                          F.col("item").alias("req_item"))
-    rows = ledger.select("txn_key", "item", F.to_date("txn_day").alias("day"), *TRACE_SEEDS.values())
-    idx = unpivot_keys(rows, list(TRACE_SEEDS.values()), ["txn_key", "item", "day"],
-                       type_names={v: k for k, v in TRACE_SEEDS.items()})
-    # A placeholder names no part, and joining on one would meet much of the ledger.
-    hits = req.where(is_valid_key("key_value")).join(idx, ["key_type", "key_value"])
-    hits = hits.where(F.col("req_item").isNull() | (F.col("req_item") == F.col("item")))
-    return hits.select("trace_id", "txn_key", "item", "day")
 
+# ------------------------------------------------------------ shared tables
 
-def trace_plan(requests: DataFrame, ledger: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per trace: status, items in scope and search window; plus the seed rows.
+def part_logs(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Repair logs: (po, log_id) of every repair PO, and the rows of each log.
 
-    Returns (plan, seeds).  plan: trace_id, direction, status, lower, upper,
-    items (array).  A repair seed's window comes from its serial's
-    neighbouring repairs; a ledger seed's from its newest seed row's day.
+    A log holds the repairs of the PO's serial, or of the PO alone where the
+    serial is unusable.  Repairs without an action are left out.
     """
-    seeds = seed_rows(requests, ledger)
-    agg = seeds.groupBy("trace_id").agg(
-        F.array_sort(F.collect_set("item")).alias("items"),
-        F.array_sort(F.collect_set(prime_of("item"))).alias("primes"),
-        F.max_by("day", "txn_key").alias("seed_day"))
-    req = requests.select("trace_id", "key_type", trim_ws("key_value").alias("key_value"), "direction",
-                          "item")
-    plan = req.join(agg, "trace_id", "left")
-    # Repair seeds: d = later of arrival and repaired of the PO's repair, and its serial neighbours.
-    reps = current.where(F.col("po").isNotNull()).select(
-        "po", "serial", "repair_key", F.to_date(F.greatest("arrival_date", "repaired_date")).alias("d"))
-    w = Window.partitionBy("serial").orderBy("repair_key")
-    # Repairs without a usable serial have no neighbours.
-    none = F.lit(None).cast("date")
-    reps = (reps.where(is_usable_serial("serial"))
-            .withColumns({"next_d": F.lead("d").over(w), "prev_d": F.lag("d").over(w)})
-            .unionByName(reps.where(~F.coalesce(is_usable_serial("serial"), F.lit(False)))
-                         .withColumns({"next_d": none, "prev_d": none})))
-    rep_win = (reps.groupBy("po").agg(F.min_by(F.struct("d", "next_d", "prev_d"), "repair_key").alias("r")))
-    plan = plan.join(rep_win, (F.col("key_type") == "repair") & (F.col("key_value") == F.col("po")), "left")
-    d, nxt, prv = F.col("r.d"), F.col("r.next_d"), F.col("r.prev_d")
-    fwd, bwd = F.col("direction") == "F", F.col("direction").isin("B", "A")
-    is_rep = F.col("key_type") == "repair"
-    lower = (F.when(is_rep & fwd, d)
-             .when(is_rep & bwd & (F.datediff(d, prv) >= REPAIR_GAP_BACKWARD), prv)
-             .when(~is_rep & fwd, F.col("seed_day")))
-    upper = (F.when(is_rep & fwd & (F.datediff(nxt, d) > REPAIR_GAP_FORWARD), nxt)
-             .when(is_rep & bwd, d)
-             .when(~is_rep & (F.col("direction") == "B"), F.col("seed_day")))
-    status = (F.when(F.col("items").isNull(), F.lit("unfound"))
-              .when((F.size("primes") > 1) & F.col("item").isNull(), F.lit("ambiguous"))
-              .otherwise(F.lit("found")))
-    plan = plan.select("trace_id", "key_type", "key_value", "direction", status.alias("status"),
-                       "seed_day", lower.alias("lower"), upper.alias("upper"),
-                       F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-    return plan, seeds
-
-
-def _row_keys(rows: DataFrame, expand_orders) -> DataFrame:
-    """Valid keys of trace rows as (trace_id, key_type, key_value); order keys only where allowed."""
-    keys = unpivot_keys(rows.withColumn("_expand", expand_orders), KEY_COLUMNS, ["trace_id", "_expand"])
-    keys = keys.where(F.col("_expand") | ~F.col("key_type").isin(*ORDER_KEYS))
-    return keys.select("trace_id", "key_type", "key_value").distinct()
-
-
-def repair_log_keys(current: DataFrame) -> DataFrame:
-    """(po, key_type, key_value): job, SO and PO keys of the repair log of each repair PO's serial.
-
-    A PO without a usable serial has only its own repairs as its log.
+    usable = F.coalesce(is_usable_serial("serial"), F.lit(False))
+    by_serial, by_po = F.concat(F.lit("serial "), "serial"), F.concat(F.lit("po "), "po")
+    pos = po_serials(current).select("po", usable.alias("_usable"), F.when(usable, by_serial).otherwise(by_po).alias("log_id"))
+    acted = current.where(F.col("repair_action") != BLANK)
+    own = acted.join(pos.where(~F.col("_usable")).select("po"), "po", "left_semi")
+    columns = ["repair_key", "item", "po", "job", "so",
+               F.to_date(F.greatest("arrival_date", "repaired_date")).alias("d"), F.to_date("receipt_date").alias("received")]
+    rows = (acted.where(usable).select(by_serial.alias("log_id"), *columns)
+            .unionByName(own.select(by_po.alias("log_id"), *columns)))
+    return pos.select("po", "log_id"), rows
+
+
+def trace_key_index(ledger: DataFrame, po_logs: DataFrame) -> DataFrame:
+    """A row for every valid key of every ledger row, with all that tracing asks of the row.
+
+    ``log_id`` names the repair log behind a repair order's row; ``boundary``
+    marks receipts from repair, which end a part's earlier life.
     """
-    serials = po_serials(current).where(is_usable_serial("serial"))
-    log = serials.join(current.select("serial", "job", "so", F.col("po").alias("log_po")), "serial")
-    own = current.where(F.col("po").isNotNull()).select("po", "job", "so", F.col("po").alias("log_po"))
-    log = log.select("po", "job", "so", "log_po").unionByName(own).withColumnRenamed("log_po", "po_value")
-    keys = unpivot_keys(log.withColumnRenamed("po_value", "po_key"), ["job", "so", "po_key"], ["po"],
-                        type_names={"po_key": "po"})
-    return keys.distinct()
+    sub_type = F.upper("txn_sub_type")
+    rows = ledger.select("txn_key", "item", F.to_date("txn_day").alias("day"), "qty", *KEY_COLUMNS,
+                         (has(sub_type, "RDE REPAIR") | has(sub_type, "GPO REPAIR")).alias("boundary"),
+                         F.upper("po_type").eqNullSafe("REPAIR").alias("_repair"))
+    # Most rows have no repair PO and need no look-up.
+    rows = (rows.where("_repair").join(po_logs, "po", "left")
+            .unionByName(rows.where("not _repair"), allowMissingColumns=True))
+    return unpivot_keys(rows, KEY_COLUMNS, ["item", *ROW_COLUMNS])
 
 
-def _repair_log_keys(rows: DataFrame, log_keys: DataFrame) -> DataFrame:
-    """Keys of the repair logs reached through the repair-PO rows of a trace."""
-    rep_rows = rows.where(F.upper("po_type") == "REPAIR").select("trace_id", "po").distinct()
-    return rep_rows.join(log_keys, "po").select("trace_id", "key_type", "key_value").distinct()
+def write_trace_tables(ledger: DataFrame, current: DataFrame, sales_orders: DataFrame | None, path: str) -> None:
+    """Write the tables that all traces of a dataset share."""
+    po_logs, logs = part_logs(current)
+    tables = {"po_logs": po_logs, "logs": logs}
+    if sales_orders is not None:
+        tables["first_so"] = po_first_so(sales_orders).select(F.col("customer_po").alias("po"), "so")
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{path}/{name}")
+    # Neighbouring keys lie in the same files, so that a look-up reads few row groups.
+    (trace_key_index(ledger, po_logs).repartitionByRange("key_type", "key_value", "txn_key")
+     .sortWithinPartitions("key_type", "key_value").write.mode("overwrite").parquet(f"{path}/index"))
+    storage.touch(ledger.sparkSession, f"{path}/_DONE")
 
 
-def _bucket_count(spark: SparkSession, prep: str) -> int:
-    """Buckets of a run's tables: fixed when the run is prepared, read back on resume."""
-    for child in storage.list_children(spark, prep):
-        if child.startswith("buckets_"):
-            return int(child.split("_")[1])
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    storage.touch(spark, f"{prep}/buckets_{n}")
-    return n
+class TraceTables:
+    """The shared tables of a dataset: key index, repair logs and first SO of each PO."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.index, self.logs, self.po_logs = (spark.read.parquet(f"{path}/{n}") for n in ("index", "logs", "po_logs"))
+        self.first_so = (spark.read.parquet(f"{path}/first_so") if storage.exists(spark, f"{path}/first_so")
+                         else spark.createDataFrame([], "po string, so string"))
 
-def _table_name(path: str) -> str:
-    return "trace_" + hashlib.md5(path.encode()).hexdigest()[:20]
 
+# ------------------------------------------------------------------- starts
 
-def _write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
-    """Write ``df`` under ``path`` as a table bucketed and sorted by ``keys`` (one file per bucket)."""
-    (df.repartition(buckets, *keys).write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
-     .option("path", path).saveAsTable(_table_name(path)))
+def _within(day: str = "day") -> Column:
+    """The day lies in the inclusive search window; a missing bound is open."""
+    return (F.coalesce(F.col(day) >= F.col("lower"), F.lit(True)) & F.coalesce(F.col(day) <= F.col("upper"), F.lit(True)))
 
 
-def _bucketed(spark: SparkSession, path: str, keys: list[str], buckets: int) -> DataFrame:
-    """The bucketed table at ``path``, registered again when a run resumes in a new session."""
-    name = _table_name(path)
-    if not spark.catalog.tableExists(name):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
-        key_list = ", ".join(f"`{k}`" for k in keys)
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet CLUSTERED BY ({key_list}) "
-                  f"SORTED BY ({key_list}) INTO {buckets} BUCKETS LOCATION '{path}'")
-    return spark.table(name)
+def _repair_starts(asked: DataFrame, tables: TraceTables) -> tuple[DataFrame, DataFrame]:
+    """Scope (trace_id, lower, upper, scope) and ranked candidates of requests that name a repair PO.
+
+    The window reaches to the neighbouring repairs of the log.  Candidates are the
+    PO itself, then its first SO, the log's SOs and their pieces, and the log's
+    jobs and theirs: repair orders may list several values in one field.
+    """
+    log = (asked.select("trace_id", "direction", F.col("key_value").alias("asked_po"))
+           .join(tables.po_logs.withColumnRenamed("po", "asked_po"), "asked_po").join(tables.logs, "log_id"))
+    order = Window.partitionBy("trace_id").orderBy("repair_key")
+    log = log.withColumns({"next_d": F.lead("d").over(order), "prev_d": F.lag("d").over(order)})
+    own = F.when(F.col("po") == F.col("asked_po"), F.col("repair_key"))
+    scope = log.groupBy("trace_id", "direction").agg(
+        F.collect_set("item").alias("scope"), F.min_by(F.struct("d", "next_d", "prev_d"), own).alias("r"))
+    d, forward = F.col("r.d"), F.col("direction") == "F"
+    later = F.when(F.datediff("r.next_d", d) > REPAIR_GAP_FORWARD, F.col("r.next_d"))
+    earlier = F.when(F.datediff(d, "r.prev_d") >= REPAIR_GAP_BACKWARD, F.col("r.prev_d"))
+    scope = scope.select("trace_id", "scope", F.when(forward, d).otherwise(earlier).alias("lower"),
+                         F.when(forward, later).otherwise(d).alias("upper"))
+
+    def values(rank: int, column: str) -> Column:
+        """The field's value, then its pieces, as (rank, repair, position, type, value)."""
+        def entry(stage, position, value):
+            return F.struct(F.lit(stage).alias("rank"), F.col("repair_key").alias("repair"), position.alias("position"),
+                            F.lit(column).alias("key_type"), value.alias("key_value"))
+        pieces = F.transform(F.split(column, "[;,]"), lambda v, k: entry(rank + 1, k, v))
+        return F.concat(F.array(entry(rank, F.lit(0), F.col(column))),
+                        F.coalesce(pieces, F.array().cast("array<struct<rank:int,repair:bigint,position:int,"
+                                                          "key_type:string,key_value:string>>")))
+
+    listed = log.select("trace_id", F.inline(F.concat(values(2, "so"), values(4, "job"))))
+    none = {"repair": F.lit(0).cast("long"), "position": F.lit(0)}
+    itself = asked.select("trace_id", F.lit(0).alias("rank"), F.lit("po").alias("key_type"), "key_value").withColumns(none)
+    first = (asked.select("trace_id", F.col("key_value").alias("po")).join(tables.first_so, "po")
+             .select("trace_id", F.lit(1).alias("rank"), F.lit("so").alias("key_type"), F.col("so").alias("key_value"))
+             .withColumns(none))
+    return scope, listed.unionByName(itself).unionByName(first)
+
+
+def trace_starts(requests: DataFrame, tables: TraceTables, path: str) -> tuple[DataFrame, DataFrame]:
+    """Where each trace starts: its plan row and its seed rows, both written under ``path``.
+
+    plan: the request with its status (found, unfound, ambiguous), what matched,
+    items, ``seed_day`` (of the newest seed row) and the first search window.
+    Seed rows of several item primes are narrowed to the request's item.
+    """
+    spark = requests.sparkSession
+    if not storage.exists(spark, f"{path}/_DONE"):
+        req = requests.select("trace_id", "key_type", trim_ws("key_value").alias("key_value"), "direction", "item")
+        # A placeholder names no part, and joining on one would meet much of the ledger.
+        asked = req.where(is_valid_key("key_value"))
+        repair = F.col("key_type") == "repair"
+        scope, candidates = _repair_starts(asked.where(repair), tables)
+        kinds = F.create_map(*[F.lit(v) for pair in TRACE_SEEDS.items() for v in pair])
+        plain = asked.where(~repair).select("trace_id", kinds[F.col("key_type")].alias("key_type"), "key_value")
+        candidates = candidates.where(is_valid_key("key_value")).join(scope, "trace_id").unionByName(
+            plain.withColumns({"rank": F.lit(0), "repair": F.lit(0).cast("long"), "position": F.lit(0)}),
+            allowMissingColumns=True)
+        hits = (candidates.join(tables.index, ["key_type", "key_value"])
+                .where(F.coalesce(F.array_contains("scope", F.col("item")), F.lit(True)) & _within())
+                .withColumn("at", F.struct("rank", "repair", "position")))
+        hits.drop("rank", "repair", "position", "scope").write.mode("overwrite").parquet(f"{path}/candidates")
+        hits = spark.read.parquet(f"{path}/candidates")
+        first = hits.groupBy("trace_id").agg(F.min("at").alias("first"))
+        rows = hits.join(first, "trace_id").where(F.col("at") == F.col("first"))
+        primes = rows.groupBy("trace_id").agg(F.count_distinct(prime_of("item")).alias("n_primes"))
+        rows = (rows.join(primes, "trace_id").join(req.select("trace_id", F.col("item").alias("asked_item")), "trace_id")
+                .where((F.col("n_primes") == 1) | (F.col("item") == F.col("asked_item"))))
+        found = rows.groupBy("trace_id").agg(
+            F.first("key_type").alias("matched_type"), F.first("key_value").alias("matched_value"),
+            F.count(F.lit(1)).alias("n_seed_rows"), F.array_sort(F.collect_set("item")).alias("items"),
+            F.max_by("day", "txn_key").alias("seed_day"), F.first("lower").alias("lower"), F.first("upper").alias("upper"),
+            F.max_by("log_id", F.when(F.col("log_id").isNotNull(), F.col("txn_key"))).alias("log_id"))
+        # Around a ledger seed, the search runs between the repair receipts next to it.
+        around = (found.where(F.col("log_id").isNotNull()).select("trace_id", "seed_day", "log_id")
+                  .join(tables.logs, "log_id").groupBy("trace_id").agg(
+                      F.max(F.when(F.col("received") < F.col("seed_day"), F.col("received"))).alias("before"),
+                      F.min(F.when(F.col("received") >= F.col("seed_day"), F.col("received"))).alias("after")))
+        plan = req.join(found, "trace_id", "left").join(around, "trace_id", "left").join(primes, "trace_id", "left")
+        way = F.col("direction")
+        status = (F.when(F.col("n_seed_rows").isNotNull(), "found")
+                  .when((F.col("n_primes") > 1) & F.col("item").isNull(), "ambiguous").otherwise("unfound"))
+        plan = plan.select(
+            "trace_id", "key_type", "key_value", "direction", status.alias("status"), "matched_type", "matched_value",
+            "n_seed_rows", "seed_day",
+            F.when(repair, F.col("lower")).when(way == "F", F.col("seed_day")).when(way == "A", F.col("before")).alias("lower"),
+            F.when(repair, F.col("upper")).when(way == "B", F.col("seed_day")).when(way == "A", F.col("after")).alias("upper"),
+            "items", "log_id")
+        rows.select("trace_id", *ROW_COLUMNS).write.mode("overwrite").parquet(f"{path}/seeds")
+        plan.write.mode("overwrite").parquet(f"{path}/plan")
+        storage.touch(spark, f"{path}/_DONE")
+    return spark.read.parquet(f"{path}/plan"), spark.read.parquet(f"{path}/seeds")
+
+
+# ------------------------------------------------------------------- rounds
+
+def _is_key(value: str | None) -> bool:
+    """``is_valid_key`` for a single value."""
+    return value is not None and not any(token in value for token in INVALID_KEY_TOKENS)
+
+
+class Spans:
+    """Ranges of txn_key taken by the values of one key type."""
+
+    def __init__(self, rows: Iterable[Record], key_type: str):
+        self.own: dict[str, tuple[int, int]] = {}
+        for row in rows:
+            if _is_key(value := getattr(row, key_type)):
+                low, high = self.own.get(value, (row.txn_key, row.txn_key))
+                self.own[value] = min(low, row.txn_key), max(high, row.txn_key)
+        self._merge()
+
+    def _merge(self) -> None:
+        """The union of all ranges, as sorted ranges that don't touch."""
+        self.union: list[tuple[int, int]] = []
+        for low, high in sorted(self.own.values()):
+            if self.union and low <= self.union[-1][1]:
+                self.union[-1] = self.union[-1][0], max(high, self.union[-1][1])
+            else:
+                self.union.append((low, high))
+
+    def take(self, value: str, low: int, high: int) -> bool:
+        """Give the range to ``value`` with what it has already, unless another value's range overlaps."""
+        if value in self.own:
+            low, high = min(low, self.own[value][0]), max(high, self.own[value][1])
+            if any(a <= high and b >= low for other, (a, b) in self.own.items() if other != value):
+                return False
+            self.own[value] = low, high
+            self._merge()
+            return True
+        at = bisect_right(self.union, high, key=itemgetter(0))
+        if at and self.union[at - 1][1] >= low:
+            return False
+        self.own[value] = low, high
+        insort(self.union, (low, high))
+        return True
+
+
+def is_grouped(rows: Iterable[Record]) -> bool:
+    """More than one unit moves in total, under one SO, or under two neighbouring SOs."""
+    total, nets = 0, defaultdict(int)
+    for row in rows:
+        total += row.qty or 0
+        if row.so is not None:
+            nets[row.so] += row.qty or 0
+    net = [nets[so] for so in sorted(nets)]
+    return any(abs(n) > 1 for n in (total, *net, *(a + b for a, b in zip(net, net[1:]))))
+
+
+def judge_round(records: Iterable[Record], step: int) -> Iterator[Record]:
+    """One round of one trace: new rows, judged keys, keys to look up next, and the new state."""
+    kinds = defaultdict(list)
+    for record in records:
+        kinds[record.kind].append(record)
+    state, = kinds["state"]
+    history = {r.txn_key: r for r in kinds["row"]}
+    probed = {(r.key_type, r.key_value) for r in kinds["key"]}
+    pending = {(r.key_type, r.key_value) for r in kinds["pending"]} - probed
+    found, hits = defaultdict(set), {}
+    for hit in kinds["hit"]:
+        if (hit.key_type, hit.key_value) in pending:
+            found[hit.key_type, hit.key_value].add(hit.txn_key)
+            hits[hit.txn_key] = hit
+    kept = dict(hits)
+
+    interleaved = {}
+    for key_type in CONTIGUOUS_KEYS:
+        through_job = {t for (kind, _), own in found.items() if kind == "job" for t in own}
+        values = defaultdict(list)
+        for txn_key, row in kept.items():
+            if _is_key(value := getattr(row, key_type)) and (key_type != "so" or txn_key in through_job):
+                values[value].append(txn_key)
+        spans = Spans(history.values(), key_type)
+        for value, own in sorted(values.items(), key=lambda item: -max(item[1])):
+            if not spans.take(value, min(own), max(own)):
+                interleaved[key_type, value] = len(own)
+                for txn_key in own:
+                    if txn_key not in history:
+                        del kept[txn_key]
+
+    blocked = set()
+    for key in sorted(pending | interleaved.keys()):
+        own = [kept[t] for t in found[key] if t in kept]
+        outcome = "interleaved" if key in interleaved else "grouped" if is_grouped(own) else "followed"
+        if outcome == "grouped":
+            blocked |= {(c, getattr(row, c)) for row in own for c in ORDER_KEYS}
+        yield EMPTY._replace(kind="key", step=step, key_type=key[0], key_value=key[1], outcome=outcome,
+                             n_hits=len(found[key]) or interleaved.get(key, 0))
+    probed |= pending | interleaved.keys()
+    blocked = {key for key in blocked - probed if _is_key(key[1])}
+    for key_type, value in sorted(blocked):
+        yield EMPTY._replace(kind="key", step=step, key_type=key_type, key_value=value)
+    following = {(c, getattr(row, c)) for row in kept.values() for c in KEY_COLUMNS} - probed - blocked
+    for key_type, value in following:
+        if _is_key(value):
+            yield EMPTY._replace(kind="next", step=step, key_type=key_type, key_value=value)
+    new = [row._replace(kind="row", step=step, key_type=None, key_value=None)
+           for txn_key, row in kept.items() if txn_key not in history]
+    yield from new
+
+    newest_first = sorted(kept.values(), key=attrgetter("txn_key"), reverse=True)
+    log_id = None if state.has_log else next((r.log_id for r in newest_first if r.log_id), None)
+    received = [r for r in [*history.values(), *new] if r.boundary and r.step != -1]
+    lower, upper = state.lower, state.upper
+    if received:
+        day = max(received, key=attrgetter("txn_key")).day
+        if state.direction == "F" and lower is not None and lower < day or state.direction == "A" and state.start_day < day:
+            upper = day
+        elif state.direction == "B" and upper is not None and upper > day or state.direction == "A" and state.start_day > day:
+            lower = day
+    yield state._replace(step=step, log_id=log_id, has_log=state.has_log or log_id is not None, lower=lower, upper=upper)
+
+
+def _judged(records: DataFrame, step: int) -> DataFrame:
+    """``judge_round`` for every trace of the records."""
+    schema = to_arrow_schema(RECORD)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (Record(*row) for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        done: list[Record] = []
+        for trace_id, own in groupby(rows, key=attrgetter("trace_id")):
+            done += [r._replace(trace_id=trace_id) for r in judge_round(own, step)]
+            if len(done) >= 20_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*done), schema)], schema=schema)
+                done = []
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*done), schema)], schema=schema)
+
+    return records.repartition("trace_id").sortWithinPartitions("trace_id").mapInArrow(judge, RECORD)
+
+
+def _records(df: DataFrame, kind: str, **columns: Column) -> DataFrame:
+    """Rows in the form that rounds exchange; columns that ``df`` lacks are null."""
+    df = df.withColumns({"kind": F.lit(kind), **columns})
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in RECORD])
 
 
 class _Rounds:
-    """Round folders of one trace run: each holds the rows it added, the SOs it found
-    grouped and the next frontier, plus a completion marker."""
+    """Round folders of one trace run: each holds its records, the next frontier and a completion marker."""
 
-    def __init__(self, spark: SparkSession, work_dir: str):
-        self.spark, self.work_dir = spark, work_dir
+    def __init__(self, spark: SparkSession, work_dir: str, logs: DataFrame):
+        self.spark, self.work_dir, self.logs = spark, work_dir, logs
 
     def folder(self, k: int) -> str:
         return f"{self.work_dir}/round_{k:04d}"
 
-    def completed(self) -> list[int]:
-        return sorted(int(d.split("_")[1]) for d in storage.list_children(self.spark, self.work_dir)
-                      if d.startswith("round_") and storage.exists(self.spark, f"{self.work_dir}/{d}/_DONE"))
-
-    def write(self, k: int, parts: dict[str, DataFrame]) -> None:
-        for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{self.folder(k)}/{name}")
+    def completed(self) -> int | None:
+        done = [int(d.split("_")[1]) for d in storage.list_children(self.spark, self.work_dir)
+                if d.startswith("round_") and storage.exists(self.spark, f"{self.work_dir}/{d}/_DONE")]
+        return max(done, default=None)
+
+    def records(self, upto: int, *kinds: str, since: int = 0) -> DataFrame:
+        paths = [f"{self.folder(k)}/records" for k in range(since, upto + 1)]
+        return self.spark.read.schema(RECORD).parquet(*paths).where(F.col("kind").isin(*kinds))
+
+    def frontier(self, k: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder(k)}/frontier")
+
+    def write(self, k: int, records: DataFrame) -> None:
+        """Store a round; keys of repair logs discovered in it join the next frontier."""
+        records.write.mode("overwrite").parquet(f"{self.folder(k)}/records")
+        key = ["trace_id", "key_type", "key_value"]
+        logs = self.records(k, "state", since=k).where(F.col("log_id").isNotNull()).select("trace_id", "log_id")
+        logged = unpivot_keys(logs.join(self.logs, "log_id"), ["job", "so", "po"], ["trace_id"])
+        ahead = self.records(k, "next", since=k).select(*key).unionByName(logged.select(*key)).distinct()
+        ahead.write.mode("overwrite").parquet(f"{self.folder(k)}/frontier")
         storage.touch(self.spark, f"{self.folder(k)}/_DONE")
 
-    def read(self, name: str, upto: int) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.folder(k)}/{name}" for k in range(upto + 1)])
+
+def _first_records(plan: DataFrame, seeds: DataFrame) -> DataFrame:
+    """State, seed rows, the key that led to them, and their keys to look up."""
+    found = plan.where(F.col("status") == "found")
+    repair = F.col("key_type") == "repair"
+    rows = seeds.join(found.select("trace_id", "matched_type", "matched_value"), "trace_id")
+    keys = unpivot_keys(rows, KEY_COLUMNS, ["trace_id", "matched_type", "matched_value"])
+    keys = keys.where((F.col("key_type") != F.col("matched_type")) | (F.col("key_value") != F.col("matched_value"))).select(
+        "trace_id", "key_type", "key_value").distinct()
+    step = F.lit(-1)
+    return (_records(found.withColumn("known", repair | F.col("log_id").isNotNull()), "state", step=step,
+                     start_day=F.col("seed_day"), has_log=F.col("known"), log_id=F.when(~repair, F.col("log_id")),
+                     key_type=F.lit(None), key_value=F.lit(None))
+            .unionByName(_records(rows, "row", step=step))
+            .unionByName(_records(found, "key", step=step, key_type=F.col("matched_type"), key_value=F.col("matched_value"),
+                                  log_id=F.lit(None), items=F.lit(None), lower=F.lit(None), upper=F.lit(None)))
+            .unionByName(_records(keys, "next", step=step)))
 
 
 def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, current: DataFrame,
-              work_dir: str | None = None, max_rounds: int | None = None) -> dict[str, DataFrame]:
-    """Trace every request to a fixed point; returns plan (with final status), history and warnings.
+              work_dir: str | None = None, max_rounds: int | None = None, sales_orders: DataFrame | None = None,
+              tables_path: str | None = None) -> dict[str, DataFrame]:
+    """Trace every request to a fixed point; returns plan (with final status), history, warnings and probes.
 
     Calling again with the same ``work_dir`` resumes after the last completed
     round.  ``max_rounds`` stops a run early on purpose, to go on another time.
+    ``tables_path`` names a folder where the tables shared by all traces of a
+    dataset are written once and found again.
     """
     work_dir = (work_dir or f"{checkpoint_dir(spark)}/trace-{uuid.uuid4().hex}").rstrip("/")
-    prep = f"{work_dir}/prep"
-    buckets = _bucket_count(spark, prep)
-    if not storage.exists(spark, f"{prep}/_DONE"):
-        plan, seeds = trace_plan(requests, ledger, current)
-        plan.write.mode("overwrite").parquet(f"{prep}/plan")
-        seeds.write.mode("overwrite").parquet(f"{prep}/seeds")
-        _write_bucketed(trace_key_index(ledger), f"{prep}/index", ["key_type", "key_value"], buckets)
-        _write_bucketed(ledger.select(*LEDGER_COLUMNS), f"{prep}/rows", ["txn_key"], buckets)
-        repair_log_keys(current).write.mode("overwrite").parquet(f"{prep}/repair_keys")
-        storage.touch(spark, f"{prep}/_DONE")
-    plan = spark.read.parquet(f"{prep}/plan")
-    seeds = spark.read.parquet(f"{prep}/seeds")
-    index = _bucketed(spark, f"{prep}/index", ["key_type", "key_value"], buckets)
-    rows_of = _bucketed(spark, f"{prep}/rows", ["txn_key"], buckets)
-    reps = spark.read.parquet(f"{prep}/repair_keys")
-    found = plan.where(F.col("status") == "found").select("trace_id", "lower", "upper", "items")
-    scope = found.select("trace_id", F.explode("items").alias("item"))
-    window = found.select("trace_id", "lower", "upper")
-    rounds = _Rounds(spark, work_dir)
-    keys = ["trace_id", "key_type", "key_value"]
-
+    tables_path = tables_path or f"{work_dir}/tables"
+    if not storage.exists(spark, f"{tables_path}/_DONE"):
+        write_trace_tables(ledger, current, sales_orders, tables_path)
+    tables = TraceTables(spark, tables_path)
+    plan, seeds = trace_starts(requests, tables, f"{work_dir}/starts")
+    rounds = _Rounds(spark, work_dir, tables.logs)
     done = rounds.completed()
-    if not done:
-        new = (seeds.join(found.select("trace_id"), "trace_id", "left_semi")
-               .select("trace_id", "txn_key", F.lit(-1).alias("step"), F.lit(True).alias("expand")))
-        nrows = new.join(rows_of, "txn_key")
-        frontier = _row_keys(nrows, F.lit(True)).unionByName(_repair_log_keys(nrows, reps)).distinct()
-        empty_grouped = spark.createDataFrame([], "trace_id long, so_value string")
-        rounds.write(0, {"new": new, "grouped": empty_grouped, "frontier": frontier})
-        done = [0]
-    rnd = done[-1]
-    while max_rounds is None or rnd < max_rounds:
-        front = spark.read.parquet(f"{rounds.folder(rnd)}/frontier")
-        if front.isEmpty():
-            break
-        history = rounds.read("new", rnd).select("trace_id", "txn_key")
-        hits = front.join(index, ["key_type", "key_value"])
-        hits = hits.join(scope, ["trace_id", "item"], "left_semi").join(window, "trace_id")
-        hits = hits.where((F.col("lower").isNull() | (F.col("day") >= F.col("lower")))
-                          & (F.col("upper").isNull() | (F.col("day") <= F.col("upper")))).persist()
-        # Grouped shipment: an SO probe whose rows net more than one unit in absolute value.
-        grouped = (hits.where(F.col("key_type") == "so").groupBy("trace_id", "key_value")
-                   .agg(F.sum("qty").alias("net")).where(F.abs("net") > 1)
-                   .select("trace_id", F.col("key_value").alias("so_value")))
-        flags = grouped.select("trace_id", F.lit("so").alias("key_type"), F.col("so_value").alias("key_value"),
-                               F.lit(True).alias("via_grouped"))
-        new = (hits.join(history, ["trace_id", "txn_key"], "left_anti")
-               .join(flags, keys, "left")
-               .groupBy("trace_id", "txn_key")
-               .agg(F.bool_and(F.col("via_grouped").isNull()).alias("expand"))
-               .select("trace_id", "txn_key", F.lit(rnd).alias("step"), "expand"))
-        k = rnd + 1
-        folder = rounds.folder(k)
-        new.write.mode("overwrite").parquet(f"{folder}/new")
-        grouped.write.mode("overwrite").parquet(f"{folder}/grouped")
-        new_rows = spark.read.parquet(f"{folder}/new").join(rows_of, "txn_key")
-        # Every key ever probed is in some earlier frontier; the frontiers up to now are the visited set.
-        visited = rounds.read("frontier", rnd)
-        nxt = (_row_keys(new_rows, F.col("expand")).unionByName(_repair_log_keys(new_rows, reps)).distinct()
-               .join(visited, keys, "left_anti"))
-        nxt.write.mode("overwrite").parquet(f"{folder}/frontier")
-        storage.touch(spark, f"{folder}/_DONE")
-        hits.unpersist()
-        rnd = k
-    last_front = spark.read.parquet(f"{rounds.folder(rnd)}/frontier")
-    truncated = not last_front.isEmpty()
-    warnings = (rounds.read("grouped", rnd).select("trace_id", F.lit("so").alias("key_type"),
-                                                   F.col("so_value").alias("key_value")).distinct())
-    unfinished = last_front.select("trace_id").distinct().withColumn("_open", F.lit(True))
-    status = (plan.join(unfinished, "trace_id", "left")
-              .withColumn("status", F.when(F.col("_open") & (F.col("status") == "found"), F.lit("truncated"))
-                          .otherwise(F.col("status"))).drop("_open"))
-    return {"plan": status, "history": rounds.read("new", rnd).select("trace_id", "txn_key", "step"),
-            "warnings": warnings, "rounds": rnd, "truncated": truncated}
+    if done is None:
+        rounds.write(0, _first_records(plan, seeds))
+        done = 0
+    while (max_rounds is None or done < max_rounds) and not rounds.frontier(done).isEmpty():
+        frontier = rounds.frontier(done)
+        state = rounds.records(done, "state", since=done)
+        hits = (frontier.join(tables.index, ["key_type", "key_value"])
+                .join(state.select("trace_id", "items", "lower", "upper"), "trace_id")
+                .where(F.array_contains("items", F.col("item")) & _within()).drop("items", "lower", "upper"))
+        known = rounds.records(done, "row", "key").unionByName(state.withColumn("log_id", F.lit(None).cast("string")))
+        known = known.join(frontier.select("trace_id").distinct(), "trace_id", "left_semi").select(*RECORD.names)
+        step = done
+        records = known.unionByName(_records(frontier, "pending")).unionByName(_records(hits, "hit"))
+        done += 1
+        rounds.write(done, _judged(records, step))
+
+    unfinished = rounds.frontier(done).select("trace_id").distinct().withColumn("_open", F.lit(True))
+    status = F.when(F.col("_open") & (F.col("status") == "found"), F.lit("truncated")).otherwise(F.col("status"))
+    probes = rounds.records(done, "key").where(F.col("outcome").isNotNull()).select(
+        "trace_id", "step", "key_type", "key_value", "outcome", "n_hits")
+    return {"plan": plan.join(unfinished, "trace_id", "left").withColumn("status", status).drop("_open", "log_id"),
+            "history": rounds.records(done, "row").select("trace_id", "txn_key", "step"), "probes": probes,
+            "warnings": probes.where(F.col("outcome") == "grouped").select("trace_id", "key_type", "key_value").distinct(),
+            "rounds": done, "truncated": not rounds.frontier(done).isEmpty()}
 
 
 def history_rows(history: DataFrame, ledger: DataFrame) -> DataFrame:

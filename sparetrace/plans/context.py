@@ -66,6 +66,10 @@ class Dataset:
         """Newest version of every repair order, as the merge job maintains it."""
         return self._materialised("current_repairs", lambda: ingest.current_repairs(self.raw("repairs")))
 
+    def trace_tables(self) -> str:
+        """Folder of the tables that all traces of the dataset share (written by the first of them)."""
+        return self.work_dir("trace_tables")
+
     def failures(self) -> DataFrame:
         return ingest.clean_failures(self.raw("failures"))
 

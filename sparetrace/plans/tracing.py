@@ -61,6 +61,12 @@ def repair_po_requests(ds: Dataset) -> DataFrame:
     return numbered_requests(bridged_repairs(ds), "F")
 
 
+def run_requests(ds: Dataset, requests: DataFrame, work_dir: str | None = None, max_rounds: int | None = None) -> dict:
+    """Trace requests with the tables that all traces of the dataset share."""
+    return trace.run_trace(ds.spark, requests, ds.ledger(), ds.current_repairs(), work_dir, max_rounds,
+                           ds.raw("sales_orders"), ds.trace_tables())
+
+
 _RUNS: dict = {}
 
 
@@ -71,7 +77,7 @@ def traced(spark: SparkSession, root: str, which: str, requests_fn, work_dir: st
     key = (spark.sparkContext.applicationId, ds.version, which)
     if key not in _RUNS or work_dir is not None:
         requests = requests_fn(ds)
-        result = trace.run_trace(spark, requests, ds.ledger(), ds.current_repairs(), work_dir, max_rounds)
+        result = run_requests(ds, requests, work_dir, max_rounds)
         # The history rows feed every section and feature: materialise them once.
         result["history"] = result["history"].checkpoint()
         result["sections"] = tr.sections(result, ds.ledger(), ds.current_repairs(), ds.raw("components"),
@@ -123,7 +129,7 @@ def trace_batch_resume_job(spark: SparkSession, root: str) -> DataFrame:
     work = f"{checkpoint_dir(spark)}/sparetrace-trace-resume-{uuid.uuid4().hex}"
     ds = Dataset(spark, root)
     requests = user_requests(ds).checkpoint()
-    trace.run_trace(spark, requests, ds.ledger(), ds.current_repairs(), work, max_rounds=1)
+    run_requests(ds, requests, work, max_rounds=1)
     result = traced(spark, root, "user-resume", lambda _ds: requests, work_dir=work)
     return result["sections"]["summary"]
 

@@ -68,17 +68,19 @@ def test_sections_and_summary(spark, tmp_path):
 
 def test_unusable_serials_link_nothing_and_long_chains_are_traced_in_full(spark, tmp_path):
     def repair(key, po):
-        row = dict.fromkeys(REPAIRS_COLUMNS) | {"repair_key": key, "item": "100-R", "po": po, "serial": "N/A"}
+        row = dict.fromkeys(REPAIRS_COLUMNS) | {"repair_key": key, "item": "100-R", "po": po, "serial": "N/A",
+                                                "repair_action": "REPLACED"}
         return tuple(row[c] for c in REPAIRS_COLUMNS)
 
     current = spark.createDataFrame([repair(k, f"P{k}") for k in range(3)], REPAIRS)
-    keys = trace.repair_log_keys(current).collect()
-    assert {(r.po, r.key_value) for r in keys} == {("P0", "P0"), ("P1", "P1"), ("P2", "P2")}
+    pos, logs = trace.part_logs(current)
+    log_of = {r.po: r.log_id for r in pos.collect()}
+    assert {(r.log_id, r.po) for r in logs.collect()} == {(log_of[po], po) for po in ("P0", "P1", "P2")}
 
     # Each row shares one key with the next: sixty hops from end to end.
     first = golden_ledger(spark).limit(1).collect()[0].asDict()
     blank = first | dict.fromkeys(["rma", "lpn", "job", "so", "sopo", "po", "po_type"])
-    rows = [blank | {"txn_key": k, "lpn": f"L{(k + 1) // 2}", "job": f"J{k // 2}"} for k in range(1, 61)]
+    rows = [blank | {"txn_key": k, "qty": (-1) ** k, "lpn": f"L{(k + 1) // 2}", "job": f"J{k // 2}"} for k in range(1, 61)]
     schema = golden_ledger(spark).schema
     ledger = spark.createDataFrame([tuple(r[f.name] for f in schema) for r in rows], schema)
     request = spark.createDataFrame([(1, "lpn", "L1", "A", None), (2, "lpn", "Unknown", "A", None)], requests(spark).schema)
