@@ -120,6 +120,14 @@ class TraceTables:
                          else spark.createDataFrame([], "po string, so string"))
 
 
+def shared_tables(spark: SparkSession, ledger: DataFrame, current: DataFrame, sales_orders: DataFrame | None,
+                  path: str) -> TraceTables:
+    """The shared tables at ``path``, written first if they aren't there yet."""
+    if not storage.exists(spark, f"{path}/_DONE"):
+        write_trace_tables(ledger, current, sales_orders, path)
+    return TraceTables(spark, path)
+
+
 # ------------------------------------------------------------------- starts
 
 def _within(day: str = "day") -> Column:
@@ -418,7 +426,11 @@ def _first_records(plan: DataFrame, seeds: DataFrame) -> DataFrame:
 def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, current: DataFrame,
               work_dir: str | None = None, max_rounds: int | None = None, sales_orders: DataFrame | None = None,
               tables_path: str | None = None) -> dict[str, DataFrame]:
-    """Trace every request to a fixed point; returns plan (with final status), history, warnings and probes.
+    """Trace every request to a fixed point.
+
+    Returns plan (with final status), history, warnings (grouped shipments),
+    probes (every key looked up, with its outcome) and repairs (the repair log of
+    each trace).
 
     Calling again with the same ``work_dir`` resumes after the last completed
     round.  ``max_rounds`` stops a run early on purpose, to go on another time.
@@ -426,10 +438,7 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
     dataset are written once and found again.
     """
     work_dir = (work_dir or f"{checkpoint_dir(spark)}/trace-{uuid.uuid4().hex}").rstrip("/")
-    tables_path = tables_path or f"{work_dir}/tables"
-    if not storage.exists(spark, f"{tables_path}/_DONE"):
-        write_trace_tables(ledger, current, sales_orders, tables_path)
-    tables = TraceTables(spark, tables_path)
+    tables = shared_tables(spark, ledger, current, sales_orders, tables_path or f"{work_dir}/tables")
     plan, seeds = trace_starts(requests, tables, f"{work_dir}/starts")
     rounds = _Rounds(spark, work_dir, tables.logs)
     done = rounds.completed()
@@ -451,9 +460,13 @@ def run_trace(spark: SparkSession, requests: DataFrame, ledger: DataFrame, curre
 
     unfinished = rounds.frontier(done).select("trace_id").distinct().withColumn("_open", F.lit(True))
     status = F.when(F.col("_open") & (F.col("status") == "found"), F.lit("truncated")).otherwise(F.col("status"))
+    own = plan.where((F.col("status") == "found") & (F.col("key_type") == "repair")).select(
+        "trace_id", F.col("key_value").alias("po")).join(tables.po_logs, "po").select("trace_id", "log_id")
+    met = rounds.records(done, "state").where(F.col("log_id").isNotNull()).select("trace_id", "log_id")
+    repairs = own.unionByName(met).join(tables.logs, "log_id").select("trace_id", "repair_key")
     probes = rounds.records(done, "key").where(F.col("outcome").isNotNull()).select(
         "trace_id", "step", "key_type", "key_value", "outcome", "n_hits")
-    return {"plan": plan.join(unfinished, "trace_id", "left").withColumn("status", status).drop("_open", "log_id"),
+    return {"repairs": repairs, "plan": plan.join(unfinished, "trace_id", "left").withColumn("status", status).drop("_open", "log_id"),
             "history": rounds.records(done, "row").select("trace_id", "txn_key", "step"), "probes": probes,
             "warnings": probes.where(F.col("outcome") == "grouped").select("trace_id", "key_type", "key_value").distinct(),
             "rounds": done, "truncated": not rounds.frontier(done).isEmpty()}

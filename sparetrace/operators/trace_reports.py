@@ -13,22 +13,19 @@ from sparetrace.functions.keys import BLANK, has, is_present, is_usable_serial
 from sparetrace.operators import journey_reports as jr
 from sparetrace.operators.ledger import field_returns, movement_narrative
 from sparetrace.operators.repairs import (SERIAL_REPORT_COLUMNS, component_counts, component_usage,
-                                          next_repair_receipt, po_serials)
-from sparetrace.operators.trace import as_journeys, history_rows
+                                          next_repair_receipt)
+from sparetrace.operators.trace import as_journeys, history_rows, part_logs
 
 
 def trace_rows(result: dict, ledger: DataFrame) -> DataFrame:
     return history_rows(result["history"], ledger)
 
 
-def trace_repairs(hist: DataFrame, current: DataFrame) -> DataFrame:
-    """Repair log of every serial met through a repair PO of the trace, in repaired-date order."""
-    pos = hist.where(F.upper("po_type") == "REPAIR").select("trace_id", "po").distinct()
-    serials = pos.join(po_serials(current), "po").where(is_usable_serial("serial"))
-    log = serials.select("trace_id", "serial").distinct().join(current, "serial")
-    w = Window.partitionBy("trace_id", "serial").orderBy(F.col("repaired_date").asc_nulls_last(), "repair_key")
-    return log.select("trace_id", "repair_key", F.row_number().over(w).alias("seq"), *SERIAL_REPORT_COLUMNS,
-                      "vendor_site", "receipt_date")
+def trace_repairs(log: DataFrame, current: DataFrame) -> DataFrame:
+    """Report rows of each trace's repair log (trace_id, repair_key), in repaired-date order."""
+    w = Window.partitionBy("trace_id").orderBy(F.col("repaired_date").asc_nulls_last(), "repair_key")
+    return log.join(current, "repair_key").select("trace_id", "repair_key", F.row_number().over(w).alias("seq"),
+                                                  *SERIAL_REPORT_COLUMNS, "vendor_site", "receipt_date")
 
 
 def sections(result: dict, ledger: DataFrame, current: DataFrame, components: DataFrame,
@@ -39,7 +36,7 @@ def sections(result: dict, ledger: DataFrame, current: DataFrame, components: Da
     traced_ledger = ledger.join(keys.select("txn_key").distinct(), "txn_key", "left_semi")
     returns = field_returns(traced_ledger).join(keys, "txn_key")
     narrative = movement_narrative(traced_ledger).join(keys, "txn_key")
-    repairs = trace_repairs(hist, current)
+    repairs = trace_repairs(result["repairs"], current)
     comps = (component_usage(components, current)
              .join(repairs.select("trace_id", F.col("po").alias("repair_po")).distinct(), "repair_po"))
     summary = trace_summary(result, hist, ledger, current, components, sales_orders, repairs)
@@ -158,7 +155,8 @@ def trace_summary(result: dict, hist: DataFrame, ledger: DataFrame, current: Dat
     counts = jr.journey_returns(jl, returns).groupBy(F.col("journey_id").alias("trace_id")).agg(
         F.count(F.lit(1)).alias("n_returns"), F.count_if(F.col("status") == "GOOD").alias("n_surplus"))
     rep = repairs.groupBy("trace_id").agg(F.count(F.lit(1)).alias("repair_qty"),
-                                          F.min_by("serial", "repair_key").alias("serial"))
+                                          F.min_by("serial", F.when(is_usable_serial("serial"), F.col("repair_key")))
+                                          .alias("serial"))
     grouped = result["warnings"].select("trace_id").distinct().withColumn("grouped_shipment", F.lit(True))
     out = (plan.join(route, "trace_id", "left").join(status, "trace_id", "left")
            .join(counts, "trace_id", "left").join(rep, "trace_id", "left").join(grouped, "trace_id", "left")
@@ -200,14 +198,16 @@ def seed_lag(hist: DataFrame) -> DataFrame:
 
 
 def repair_discovery(hist: DataFrame, current: DataFrame) -> DataFrame:
-    """Newest repair-PO row of each trace whose PO has repair records, with that serial's log."""
-    have = current.where(F.col("po").isNotNull()).select("po").distinct()
-    rows = hist.where(F.upper("po_type") == "REPAIR").join(have, "po", "left_semi")
-    newest = rows.groupBy("trace_id").agg(F.max_by("po", "txn_key").alias("po"),
-                                          F.max("txn_key").alias("txn_key"))
-    found = newest.join(po_serials(current), "po", "left")
-    log = found.where(is_usable_serial("serial")).join(
-        current.select("serial", F.col("repair_key"), F.col("po").alias("log_po"), "repaired_date",
-                       "failure_code", "repair_action"), "serial")
+    """Newest repair-PO row of each trace whose PO has repair records, with the repair log behind it.
+
+    The log is that of the PO's serial; a PO without a usable serial has its own repairs.
+    """
+    pos, logs = part_logs(current)
+    rows = hist.where(F.upper("po_type") == "REPAIR").join(pos, "po")
+    newest = rows.groupBy("trace_id").agg(F.max_by(F.struct("po", "log_id"), "txn_key").alias("r"),
+                                          F.max("txn_key").alias("txn_key")).select("trace_id", "txn_key", "r.*")
+    log = newest.join(logs.select("log_id", "repair_key"), "log_id").join(
+        current.select("repair_key", "serial", F.col("po").alias("log_po"), "repaired_date", "failure_code",
+                       "repair_action"), "repair_key")
     return log.select("trace_id", "txn_key", "po", "serial", "repair_key", "log_po", "repaired_date",
                       "failure_code", "repair_action")

@@ -29,6 +29,12 @@ def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = Tru
 
 
 def read_seed_list(spark: SparkSession, path: str) -> DataFrame:
-    """First column of a headerless text file of keys, as distinct strings."""
-    raw = spark.read.schema("key_value string").option("header", False).csv(path)
-    return raw.where(F.col("key_value").isNotNull()).distinct()
+    """(key_value, n_lines): the distinct keys in the first column of a headerless, comma-separated file.
+
+    Keys stay text, whatever they look like, and lose white space at both ends;
+    quoted ones may hold commas, quotes and line breaks.
+    """
+    lines = (spark.read.schema("key_value string").option("header", False).option("multiLine", True)
+             .option("quote", '"').option("escape", '"').option("enforceSchema", True).csv(path))
+    key = F.regexp_replace(F.coalesce("key_value", F.lit("")), r"^\s+|\s+$", "")
+    return lines.groupBy(key.alias("key_value")).agg(F.count(F.lit(1)).alias("n_lines"))
