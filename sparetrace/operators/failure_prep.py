@@ -237,9 +237,9 @@ def approx_quantile_bands(failures: DataFrame, accuracy: int = 10000) -> DataFra
 
 # ------------------------------------------------------- new-part tables
 
-def _new_part_table(rows: DataFrame, columns: list[str]) -> DataFrame:
+def _new_part_table(rows: DataFrame, columns: list[str], dicts: DataFrame | None) -> DataFrame:
     df = with_system_age(rows)
-    dicts = checkpointed(fit_dictionaries(df, columns))
+    dicts = checkpointed(fit_dictionaries(df, columns)) if dicts is None else dicts
     kept = df.where(~F.coalesce(F.col("system_age") < 0, F.lit(False)))
     mean = kept.select(F.avg("system_age")).scalar()
     enc = encode(kept.select("rma", "system_age", *columns), dicts, columns)
@@ -247,13 +247,15 @@ def _new_part_table(rows: DataFrame, columns: list[str]) -> DataFrame:
                       F.col("system_age").isNull().alias("imputed"))
 
 
-def build_new_part_table(failures: DataFrame) -> DataFrame:
-    return _new_part_table(failures, CATEGORICAL_COLUMNS)
+def build_new_part_table(failures: DataFrame, dicts: DataFrame | None = None) -> DataFrame:
+    """The new-part table, with the value dictionaries ``dicts`` or such as fit the rows."""
+    return _new_part_table(failures, CATEGORICAL_COLUMNS, dicts)
 
 
-def build_supplier_table(failures: DataFrame) -> DataFrame:
+def build_supplier_table(failures: DataFrame, dicts: DataFrame | None = None) -> DataFrame:
+    """The new-part table of failures with a known supplier site, which is encoded too."""
     rows = failures.where(F.col("supplier_site").isNotNull())
-    out = _new_part_table(rows, CATEGORICAL_COLUMNS + ["supplier_site"])
+    out = _new_part_table(rows, CATEGORICAL_COLUMNS + ["supplier_site"], dicts)
     return out.select("rma", *CATEGORICAL_COLUMNS, "system_age", "imputed", "supplier_site")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sparetrace.operators import dimensions, failure_prep as fp, journey_reports as jr, ml
 from sparetrace.plans.context import Dataset
+from sparetrace.sources import storage
 from sparetrace.sources.sinks import write_table
 
 _MODELS: dict[tuple[str, str], tuple] = {}
@@ -64,12 +65,22 @@ def experience_bands_job(spark: SparkSession, root: str) -> DataFrame:
     return fp.experience_bands(ds.returns(), ds.raw("engineers"))
 
 
+def saved_dictionaries(ds: Dataset, supplier: bool = False) -> DataFrame:
+    """Value dictionaries of the new-part or supplier table, saved for whoever encodes later rows."""
+    path = ds.work_dir("supplier_dictionaries" if supplier else "new_part_dictionaries")
+    if not storage.is_complete(ds.spark, path):
+        write_table(fp.new_part_dictionaries(ds.failures(), supplier), path)
+    return ds.spark.read.parquet(path)
+
+
 def build_new_part_table_job(spark: SparkSession, root: str) -> DataFrame:
-    return fp.build_new_part_table(Dataset(spark, root).failures())
+    ds = Dataset(spark, root)
+    return fp.build_new_part_table(ds.failures(), saved_dictionaries(ds))
 
 
 def build_supplier_table_job(spark: SparkSession, root: str) -> DataFrame:
-    return fp.build_supplier_table(Dataset(spark, root).failures())
+    ds = Dataset(spark, root)
+    return fp.build_supplier_table(ds.failures(), saved_dictionaries(ds, supplier=True))
 
 
 def run_label_encoding(spark: SparkSession, root: str, out_dir: str) -> str:
@@ -201,14 +212,10 @@ def _classifier(spark: SparkSession, root: str):
     ds = Dataset(spark, root)
     key = (spark.sparkContext.applicationId, ds.version)
     if key not in _MODELS:
-        table = fp.build_new_part_table(ds.failures())
-        path = ds.work_dir("new_part_table")
-        table.write.mode("overwrite").parquet(path)
-        table = spark.read.parquet(path)
-        path = ds.work_dir("new_part_dictionaries")
-        fp.new_part_dictionaries(ds.failures()).write.mode("overwrite").parquet(path)
+        dicts = saved_dictionaries(ds)
+        table = spark.read.parquet(write_table(fp.build_new_part_table(ds.failures(), dicts), ds.work_dir("new_part_table")))
         pred, model, acc = ml.train_failure_classifier(table)
-        _MODELS[key] = (pred, model, acc, table, spark.read.parquet(path))
+        _MODELS[key] = (pred, model, acc, table, dicts)
     return _MODELS[key]
 
 

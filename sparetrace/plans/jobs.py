@@ -388,3 +388,11 @@ def foa_exposure_rates_job(spark: SparkSession, root: str) -> DataFrame:
     """Failure-on-arrival rate per repair vendor, vendor site, carrier and stock location met before the return."""
     ds = Dataset(spark, root)
     return failure_reports.foa_exposure_rates(ds.journey_ledger(), ds.returns())
+
+
+def component_failure_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which components fitted in repairs go with parts that fail on arrival afterwards."""
+    ds = Dataset(spark, root)
+    current = ds.current_repairs()
+    return failure_reports.component_failure_rates(repairs.component_usage(ds.raw("components"), current), current,
+                                                   ds.journey_ledger(), ds.returns())

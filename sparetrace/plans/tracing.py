@@ -109,7 +109,7 @@ def trace_batch_job(spark: SparkSession, root: str) -> DataFrame:
     result = traced(spark, root, "user", user_requests)
     store = store_of(spark, root)
     if "batch" not in result:
-        result["batch"] = trace_store.save(store, result["sections"])
+        result["batch"] = trace_store.save(store, result["sections"], result["requests"])
     return trace_store.read_batch(spark, store, result["batch"], "summary")
 
 
@@ -117,11 +117,13 @@ def stored_trace_lists_job(spark: SparkSession, root: str) -> DataFrame:
     """Attribute lists of the stored traces; only requests that no earlier batch holds are traced."""
     store = store_of(spark, root)
     requests = user_requests(Dataset(spark, root))
-    missing = requests.join(trace_store.stored_traces(spark, store), "trace_id", "left_anti")
+    stored = trace_store.stored_traces(spark, store)
+    same = [requests[c].eqNullSafe(stored[c]) for c in ["trace_id", *trace_store.ASKED]]
+    missing = requests.join(stored, same, "left_anti")
     if not missing.isEmpty():
         missing = checkpointed(missing)
         new = traced(spark, root, f"unstored-{uuid.uuid4().hex}", lambda _ds: missing)
-        trace_store.save(store, new["sections"])
+        trace_store.save(store, new["sections"], missing)
     traces = (trace_store.stored_traces(spark, store).where("has_history")
               .join(requests, "trace_id", "left_semi"))
     return tr.stored_trace_lists(trace_store.read_section(spark, store, "repairs"),
