@@ -392,7 +392,7 @@ class _Rounds:
         return self.spark.read.schema(RECORD).parquet(*paths).where(F.col("kind").isin(*kinds))
 
     def frontier(self, k: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder(k)}/frontier")
+        return self.spark.read.schema("trace_id long, key_type string, key_value string").parquet(f"{self.folder(k)}/frontier")
 
     def write(self, k: int, records: DataFrame) -> None:
         """Store a round; keys of repair logs discovered in it join the next frontier."""
