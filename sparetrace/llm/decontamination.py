@@ -6,13 +6,16 @@ joined with the benchmark's.  Where enough windows of an item stand in one
 passage of a document, give or take a few words, what fills the placeholders is compared:
 the same name in the item must always have the same counterpart in the
 document.  That tells a re-parameterised question from chance likeness.
+Windows with hardly a word say nothing once their numbers are gone, so lists of
+numbers are no match for each other.  Items without a telling window, as very
+short ones, are sought with their own numbers and names.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,66 +25,86 @@ from pyspark.sql import functions as F
 
 from sparetrace.llm.common import whole_text, written
 
-TOKEN = re.compile(r"[^\s]+|\n")
+#: Stands for a line feed among the tokens.
+LINE_END = "\0"
 EDGE = re.compile(r"^\W+|\W+$")
 NUMBER = re.compile(r"[-+$€£]?\d[\d.,:/]*(?:%|°?[a-zµ]{1,3})?")
 UNITS = frozenset("""mm cm m km in ft yd mi inches feet yards miles meters metres kilometers kilometres
     mg g kg lb lbs oz grams kilograms pounds tons ml l liters litres gallons s sec seconds min minutes h hours days
     weeks months years km/h mph m/s hz khz mhz ghz w kw kwh v a j kj n pa °c °f percent % dollars euros usd eur
     cents""".split())
-#: The low bits of a token's code tell what it may be.
+#: The low bits of a token's code tell what it may be; those of words and signs stay in the template.
 CAPITAL, DIGITS, UNIT, SENTENCE_END, LOW = 1, 2, 4, 8, 15
-NAME, QUANTITY, NEW_LINE = 16, 32, 64 | SENTENCE_END
+NAME, QUANTITY, NEW_LINE, SIGN, WORD = 16, 32, 64 | SENTENCE_END, 128 | 16, 128
 #: Marks what fills a placeholder at the start of a sentence, where it may be no name.
 OPENER = "^"
 MIX = 0x9E3779B97F4A7C15
 #: Size of the filter that spares the join most windows of documents; it only lets too many through.
 FILTER_BITS = 1 << 22
 CACHED_TOKENS = 300_000
+#: Share of words that a window needs to tell something without its numbers and names.
+LEAST_WORDS = 3 / 8
 
 
 class TokenCodes(dict):
     """Code of each token: a hash of the bare lower-case word, and flags."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) >= CACHED_TOKENS:
-            self.clear()
-        bare = EDGE.sub("", token)
-        flags = CAPITAL * (bare[:1].isupper()) | SENTENCE_END * (token[-1] in ".!?:")
-        flags |= DIGITS * bool(NUMBER.fullmatch(token.lower().rstrip(".,;:!?)"))) | UNIT * (bare.lower() in UNITS)
-        code = xxhash.xxh64_intdigest((bare or token).lower()) & ~127 | 128 | flags
-        self[token] = code = NEW_LINE if token == "\n" else code
+        if token.isalpha():
+            bare, flags = token, 0
+        else:
+            bare = EDGE.sub("", token)
+            flags = SENTENCE_END * (token[-1] in ".!?:")
+            flags |= DIGITS * bool(NUMBER.fullmatch(token.lower().rstrip(".,;:!?)")))
+        lower = bare.lower()
+        flags |= CAPITAL * bare[:1].isupper() | UNIT * (lower in UNITS) | (WORD if bare else SIGN)
+        code = NEW_LINE if token == LINE_END else xxhash.xxh64_intdigest(lower or token) & ~255 | flags
+        # Frequent words come early, so what is known stays when the cache is full.
+        if len(self) < CACHED_TOKENS:
+            self[token] = code
         return code
 
 
 _CODES = TokenCodes()
 
 
-def template(text: str, codes: TokenCodes = _CODES) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
-    """Template codes of a text, where each begins among its tokens, those tokens, and which codes open a sentence.
+class Template(NamedTuple):
+    """A text's tokens and, for each place of its template, the following."""
+
+    tokens: list[str]
+    codes: np.ndarray  #: Code of the word or placeholder.
+    values: np.ndarray  #: Code of what the text has there.
+    starts: np.ndarray  #: Where it begins among the tokens.
+    opens: np.ndarray  #: Whether it opens a sentence.
+
+
+def template(text: str, codes: TokenCodes = _CODES) -> Template:
+    """Template of a text.
 
     A capitalised word that opens a sentence may be a name, so it gives way to
     a name's placeholder too.
     """
-    tokens = TOKEN.findall(text)
+    tokens = text.replace("\n", f" {LINE_END} ").split()
     code = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
     opens = np.concatenate(([True], code[:-1] & np.uint64(SENTENCE_END) != 0))[: len(code)]
     words = code != NEW_LINE
-    code, opens = code[words], opens[words]
     if not words.all():
-        tokens = [t for t in tokens if t != "\n"]
+        code, opens = code[words], opens[words]
+        tokens = [t for t in tokens if t != LINE_END]
     number = code & np.uint64(DIGITS) != 0
     capital = (code & np.uint64(CAPITAL) != 0) & ~number
     name = capital & ~opens
     before = lambda mask: np.concatenate(([False], mask[:-1]))[: len(mask)]
     unit = (code & np.uint64(UNIT) != 0) & before(number)
-    kind = np.where(number, np.uint64(QUANTITY), np.where(capital, np.uint64(NAME), code & np.uint64(~LOW & (1 << 64) - 1)))
+    value = code & np.uint64(~LOW & (1 << 64) - 1)
+    kind = np.where(number, np.uint64(QUANTITY), np.where(capital, np.uint64(NAME), value))
     starts = np.flatnonzero(~(unit | name & before(name)))
-    return kind[starts], starts, tokens, opens[starts]
+    values = np.add.reduceat(value, starts) if len(starts) else value
+    return Template(tokens, kind[starts], values, starts, opens[starts])
 
 
 def window_hashes(codes: np.ndarray, window: int) -> np.ndarray:
-    """Hash of every run of ``window`` template codes."""
+    """Hash of every run of ``window`` codes."""
     n = max(0, len(codes) - window + 1)
     out, factor = np.zeros(n, np.uint64), 1
     for k in range(window):
@@ -91,36 +114,69 @@ def window_hashes(codes: np.ndarray, window: int) -> np.ndarray:
     return out * np.uint64(MIX)
 
 
-def _windows(window: int, wanted: np.ndarray | None):
-    """Windows of each text with what fills their placeholders; ``wanted`` is the filter's bits."""
+def telling_windows(own: Template, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every window, and whether it has enough words to tell something without its numbers and names.
+
+    The hash of one that has not is of what the text has there.
+    """
+    hashes = window_hashes(own.codes, window)
+    words = np.concatenate(([0], np.cumsum(own.codes & np.uint64(SIGN) == WORD)))
+    telling = (words[window:] - words[:-window] >= LEAST_WORDS * window)[: len(hashes)]
+    return hashes if telling.all() else np.where(telling, hashes, window_hashes(own.values, window)), telling
+
+
+def _fillers(own: Template, at: int, window: int) -> list[str]:
+    """What fills the placeholders of a window."""
+    ends = [*own.starts[at + 1:at + window].tolist(), own.starts[at + window] if at + window < len(own.starts) else None]
+    return [OPENER * bool(own.opens[k] and own.codes[k] == NAME) + EDGE.sub("", " ".join(own.tokens[own.starts[k]:end]))
+            for k, end in zip(range(at, at + window), ends) if own.codes[k] in (NAME, QUANTITY)]
+
+
+def _item_windows(own: Template, window: int) -> list[tuple]:
+    """Rows (at, hash, n, length, slots) of a benchmark item: its telling windows, else all, else the whole item."""
+    length = len(own.codes)
+    if length < window:
+        return [(0, int(window_hashes(own.values, length).view(np.int64)[0]), 1, length, [])] if length else []
+    hashes, telling = telling_windows(own, window)
+    found = np.flatnonzero(telling if telling.any() else ~telling).tolist()
+    return [(k, int(hashes.view(np.int64)[k]), len(found), window, _fillers(own, k, window)) for k in found]
+
+
+def _text_windows(own: Template, window: int, wanted: np.ndarray, short: list[int]) -> list[tuple]:
+    """The same rows of a document, for hashes in the filter ``wanted``; ``short`` has the lengths of short items."""
+
+    def known(hashes: np.ndarray) -> np.ndarray:
+        bit = hashes & np.uint64(FILTER_BITS - 1)
+        return wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 != 0
+
+    hashes = telling_windows(own, window)[0]
+    out = [(k, int(hashes.view(np.int64)[k]), len(hashes), window, _fillers(own, k, window))
+           for k in np.flatnonzero(known(hashes)).tolist()]
+    for length in short:
+        hashes = window_hashes(own.values, length)
+        found = known(hashes)
+        if 2 * length < window:
+            # A few words may stand in any text; as sentences of their own they are the item.
+            found &= own.opens[: len(hashes)] & np.append(own.opens[length:], True)[: len(hashes)]
+        out += [(k, int(hashes.view(np.int64)[k]), len(hashes), length, []) for k in np.flatnonzero(found).tolist()]
+    return out
+
 
-    def fillers(codes: np.ndarray, starts: np.ndarray, tokens: list[str], opens: np.ndarray, at: int) -> list[str]:
-        ends = [*starts[1:].tolist(), len(tokens)]
-        return [OPENER * bool(opens[k] and codes[k] == NAME) + EDGE.sub("", " ".join(tokens[starts[k]:ends[k]]))
-                for k in range(at, at + window)
-                if codes[k] in (NAME, QUANTITY)]
+def _windows(rows_of: Callable[[Template], list[tuple]]):
+    """Windows of each text, by ``rows_of`` its template."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for key, tie, text in zip(batch["id"].astype(object).tolist(), batch["tie"].tolist(), batch["text"]):
-                codes, starts, tokens, opens = template(text)
-                hashes = window_hashes(codes, window)
-                if wanted is None:
-                    found = np.arange(len(hashes))
-                else:
-                    bit = hashes & np.uint64(FILTER_BITS - 1)
-                    found = np.flatnonzero(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                signed = hashes.view(np.int64)
                 key = None if pd.isna(key) else int(key)
-                out += [(key, tie, k, int(signed[k]), len(hashes), fillers(codes, starts, tokens, opens, k))
-                        for k in found.tolist()]
-            yield pd.DataFrame(out, columns=["id", "tie", "at", "hash", "n", "slots"]).astype({"id": "Int64"})
+                out += [(key, tie, *row) for row in rows_of(template(text))]
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in SCHEMA.split(", ")]).astype({"id": "Int64"})
 
     return run
 
 
-SCHEMA = "id long, tie long, at int, hash long, n int, slots array<string>"
+SCHEMA = "id long, tie long, at int, hash long, n int, length int, slots array<string>"
 
 
 def _filter_bits(windows: DataFrame) -> np.ndarray:
@@ -136,15 +192,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_
 
     ``share`` is the part of the item's windows found in place; ``reworded``
     tells that numbers or names differ.  Items of under ``window`` template
-    tokens have no window and match nothing, as do null and empty texts.
+    tokens are found where a document has them word for word, those of under
+    half as many only as sentences of their own.  Null and empty texts match
+    nothing.
     Repeated documents give one row, null ids are kept apart by their texts'
     hash, and an empty table gives an empty result.
     """
     read = lambda rows, key: rows.select(F.col(key).cast("long").alias("id"), F.xxhash64("text").alias("tie"),
                                          whole_text().alias("text"))
-    items = written(read(benchmark, "item_id").distinct().mapInPandas(_windows(window, None), SCHEMA), "benchmark-windows")
-    own = read(docs, "doc_id").mapInPandas(_windows(window, _filter_bits(items)), SCHEMA)
-    pairs = own.alias("d").join(items.alias("i"), "hash").select(
+    items = written(read(benchmark, "item_id").distinct().mapInPandas(
+        _windows(lambda item: _item_windows(item, window)), SCHEMA), "benchmark-windows")
+    wanted = _filter_bits(items)
+    short = sorted(r.length for r in items.where(F.col("length") < window).select("length").distinct().collect())
+    own = read(docs, "doc_id").mapInPandas(_windows(lambda doc: _text_windows(doc, window, wanted, short)), SCHEMA)
+    pairs = own.alias("d").join(items.alias("i"), ["hash", "length"]).select(
         F.struct("d.id", "d.tie").alias("doc"), F.struct("i.id", "i.tie").alias("item"), F.col("i.n").alias("n"),
         (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.at").alias("at"),
         F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("found")).alias("slots"))

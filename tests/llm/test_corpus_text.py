@@ -167,3 +167,32 @@ def test_sentences_may_begin_with_other_names(spark):
                                  "doc_id long, text string")
     leaks = decontamination.benchmark_leaks(rows, item).collect()
     assert sorted((r.doc_id, r.share, r.reworded) for r in leaks) == [(1, 1.0, True), (2, 1.0, False)]
+
+
+def leaks_in(spark, texts, items):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(rows, asked).collect()}
+
+
+def test_lists_of_numbers_are_no_match_for_each_other(spark):
+    asked = "Sort these numbers: 5 3 8 1 9 12 7 4 16 2 11 6"
+    texts = ["Rain fell every month, in millimetres: 50 38 81 14 92 27 75 43 61 22 19 60 and so on.",
+             "A copy. " + asked, "| 1 | 2 | 3 | 4 | 5 | 6 | 7 | 8 |", "Now 4 8 15 16 23 42 108 7 9 end"]
+    assert leaks_in(spark, texts, [asked, "4 8 15 16 23 42 108 7", "| 9 | 8 | 7 | 6 | 5 | 4 | 3 |"]) == {(1, 0), (3, 1)}
+
+
+def test_short_questions_are_found_word_for_word(spark):
+    texts = ["Quick one. What is 12 times 7? Think hard.", "What is 13 times 7?", "So what is 12 times 7", "Why not? Because.",
+             "He asked why not to go", "", None]
+    assert leaks_in(spark, texts, ["What is 12 times 7?", "Why not?", "", None, "?"]) == {(0, 0), (2, 0), (3, 1)}
+
+
+def test_copied_items_are_found_as_by_plain_search(spark):
+    rng = random.Random(8)
+    words = [a + b for a in "bdfgklmnprst" for b in ("a", "ob", "ine", "ust")] + ["Anna", "Paris", "12", "3.5", "kg"]
+    text = lambda n: " ".join(rng.choices(words, k=n))
+    items = [text(rng.choice((4, 6, 9, 15, 40))) for _ in range(30)]
+    texts = [" ".join([text(30), *rng.sample(items, k % 3), text(30)]) for k in range(120)]
+    want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if f" {item} " in t}
+    assert len(want) > 100 and leaks_in(spark, texts, items) == want
