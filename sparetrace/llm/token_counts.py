@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -26,12 +26,27 @@ from sparetrace.llm.common import whole_text
 #: A run of blanks with the characters up to the next one; a text is read as if it began with a blank.
 #: The model reads the sign that stands for a blank in its pieces as one.
 WORD = re.compile(r"[ ▁]+[^ ▁]*")
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 #: Longer words are rarely met again and would fill the cache.
 CACHED_LENGTH = 64
 CACHED_PAIRS = 1_000_000
 
 
+class WordSteps(dict):
+    """Of each word its token count, and by how much each character changes the count (signed bytes)."""
+
+    def __init__(self, steps: Callable[[str], tuple[int, bytes]]):
+        super().__init__()
+        self.steps = steps
+
+    def __missing__(self, word: str) -> tuple[int, bytes]:
+        found = self.steps(word)
+        # Frequent words come early, so what is known stays when the cache is full.
+        if len(self) < CACHED_WORDS and len(word) <= CACHED_LENGTH:
+            self[word] = found
+        return found
+
+
 class PrefixCounter:
     """Counts of a sentencepiece BPE model, by words and by prefixes of words."""
 
@@ -48,8 +63,10 @@ class PrefixCounter:
         self.has_bytes = any(map(model.is_byte, ids))
         self.longest = max(map(len, self.scores))
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, bytes]] = {}
-        self.starts: dict[str, tuple[list[str], list[int]]] = {}
+        self.known = WordSteps(self._steps)
+        #: Last pieces and counts at the prefixes of words that begin so; tuples of texts and numbers spare the
+        #: garbage collector.
+        self.starts: dict[str, tuple[tuple[str, ...], tuple[int, ...]]] = {}
 
     def _pieces(self, text: str) -> list[str]:
         """A short text's pieces, by merging the best pair again and again."""
@@ -71,8 +88,6 @@ class PrefixCounter:
 
     def _steps(self, word: str) -> tuple[int, bytes]:
         """A word's token count, and by how much each character changes the count (signed bytes)."""
-        if word in self.known:
-            return self.known[word]
         text, scores, pairs = word.replace(" ", "▁"), self.scores, self.pairs
         # The last piece of each prefix; empty after a character that no piece has.
         last, counts, longest = [""], [0], self.longest
@@ -81,7 +96,7 @@ class PrefixCounter:
             # Many words begin alike; what is known of the longest shared beginning is taken over.
             for end in range(len(text) - 1, 1, -1):
                 if text[:end] in starts:
-                    last, counts = (own[:end + 1] for own in starts[text[:end]])
+                    last, counts = (list(own[:end + 1]) for own in starts[text[:end]])
                     break
         for end in range(len(last), len(text) + 1):
             for start in range(end - 1, max(-1, end - longest - 1), -1):
@@ -97,33 +112,29 @@ class PrefixCounter:
                 last.append("")
                 counts.append(counts[-1] + new)
         out = counts[-1], bytes([b - a & 255 for a, b in zip(counts, counts[1:])])
-        if short:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-                starts.clear()
-            self.known[word] = out
+        if short and len(starts) < CACHED_WORDS:
+            own = tuple(last), tuple(counts)
             for end in range(3, min(len(text), 12), 2):
-                starts.setdefault(text[:end], (last, counts))
+                starts.setdefault(text[:end], own)
         return out
 
     def prefix_counts(self, word: str) -> list[int]:
         """Token count of each prefix of a word, the empty one first."""
-        return [0, *np.frombuffer(self._steps(word)[1], np.int8).cumsum(dtype=np.int64).tolist()]
-
-    def steps(self, words: list[str]) -> bytes:
-        """By how much each character of the text with these words changes the token count (signed bytes)."""
-        steps = b"".join([self._steps(w)[1] for w in words])
+        return [0, *np.frombuffer(self.known[word][1], np.int8).cumsum(dtype=np.int64).tolist()]
+
+    def boundaries(self, text: str) -> tuple[list[str], list[int], bytes]:
+        """The text's words, the token count up to the end of each, and by how much each character changes it."""
+        if not text:
+            return [], [], b""
+        words = WORD.findall(" " + text)
+        known = list(map(self.known.__getitem__, words))
+        steps = b"".join([own for _, own in known])
         # The first blank is not in the text; its token comes with the first character.
-        return bytes([steps[0] + steps[1] & 255]) + steps[2:] if words else b""
-
-    def boundaries(self, text: str) -> tuple[list[str], list[int]]:
-        """The text's words and the token count up to the end of each."""
-        words = WORD.findall(" " + text) if text else []
-        return words, list(accumulate([self._steps(w)[0] for w in words]))
+        return words, list(accumulate([n for n, _ in known])), bytes([steps[0] + steps[1] & 255]) + steps[2:]
 
     def count_at(self, text: str, chars: int) -> int:
         """Token count of the text's first ``chars`` characters."""
-        words, counts = self.boundaries(text)
+        words, counts, _ = self.boundaries(text)
         if not words or chars <= 0:
             return 0
         ends = list(accumulate(map(len, words)))
@@ -169,8 +180,9 @@ def with_token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> Da
 
     ``fitting_chars`` is the length of the longest prefix within ``limit``
     tokens.  ``steps`` has a signed byte for each character, by which the token
-    count changes there; ``fitting_chars`` answers other limits from it.  Null texts count as empty; repeated rows and null ids stay; an
-    empty table gives an empty result and other columns are not read.
+    count changes there; ``fitting_chars`` answers other limits from it.  Null
+    texts count as empty; repeated rows and null ids stay; an empty table gives
+    an empty result and other columns are not read.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,10 +190,10 @@ def with_token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> Da
         for batch in batches:
             tokens, fitting, steps = [], [], []
             for text in batch.pop("text"):
-                words, counts = own.boundaries(text)
+                words, counts, changes = own.boundaries(text)
                 tokens.append(counts[-1] if counts else 0)
                 fitting.append(len(text) if tokens[-1] <= limit else own.longest_within(words, counts, limit))
-                steps.append(own.steps(words))
+                steps.append(changes)
             yield batch.assign(n_tokens=tokens, fitting_chars=fitting, steps=steps)
 
     rows = docs.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), whole_text().alias("text"))

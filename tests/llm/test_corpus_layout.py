@@ -39,7 +39,7 @@ def test_every_prefix_count_equals_the_tokenizer(spark, docs, tokenizers):
         exact = [len(model.encode(text[:k])) for k in range(len(text) + 1)]
         assert [own.count_at(text, k) for k in range(len(text) + 1)] == exact
         for limit in range(6):
-            assert own.longest_within(*own.boundaries(text), limit) == max(k for k, n in enumerate(exact) if n <= limit)
+            assert own.longest_within(*own.boundaries(text)[:2], limit) == max(k for k, n in enumerate(exact) if n <= limit)
     got = sorted((r.n_bytes, r.n_tokens, r.over_limit) for r in token_counts.with_token_counts(docs, path).collect())
     texts = [r.text or "" for r in docs.collect()]
     assert got == sorted((len(t.encode()), n := len(model.encode(t)), n > 4096) for t in texts)
