@@ -12,7 +12,7 @@ import struct
 
 #: Letters that the normaliser only lower-cases, optionally followed by one mark.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?]?)")
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS, CACHED_LENGTH = 300_000, 64
 
 
 def _byte_letters() -> dict[int, str]:
@@ -50,9 +50,9 @@ class ChunkEncoder(dict):
             out = self[plain[1]] + self[plain[2]]
         else:
             out = self._word("".join(map(self.letters.__getitem__, chunk.lower().encode())))
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-        self[chunk] = out
+        # Frequent chunks come early, so what is known stays when the cache is full; long ones hardly come twice.
+        if len(self) < CACHED_CHUNKS and len(chunk) <= CACHED_LENGTH:
+            self[chunk] = out
         return out
 
     def encode(self, text: str) -> bytes:
