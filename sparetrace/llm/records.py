@@ -111,8 +111,9 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     """Rows (doc_id, start, n_tokens, ids_crc32, file, offset, size); start counts the ids of all earlier documents."""
     rows = spark.read.schema(INDEX).parquet(index_path)
     # One row for each file: their number bounds both the window and the broadcast.
+    # Longer names come later, as part numbers have more than five digits from 100,000 on.
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("ids")).select("file", F.coalesce(F.sum("ids").over(
-        Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"))
+        Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"))
     return rows.join(F.broadcast(files), "file").select(
         "doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32", "file", "offset", "size")
 

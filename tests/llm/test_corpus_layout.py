@@ -103,6 +103,13 @@ def test_record_files_give_back_all_ids_in_order(spark, docs, tokenizers, expect
     assert sorted(shuffled, key=key) == sorted(((d, ids + [1]) for d, ids in expected_ids), key=key)
 
 
+def test_files_follow_each_other_by_number(spark, tmp_path):
+    rows = [(f"/x/part-{n}-a.txt", 0, 9, n, 5, 0, 0) for n in (99998, 99999, 100000)]
+    spark.createDataFrame(rows, records.INDEX).write.parquet(f"{tmp_path}/index")
+    starts = {r.doc_id: r.start for r in records.read_index(spark, f"{tmp_path}/index").collect()}
+    assert starts == {99998: 0, 99999: 5, 100000: 10}
+
+
 def test_broken_records_are_noticed():
     good = records.frame(b"payload") + b"\n"
     assert [p for _, p in records.frames(good * 2)] == [b"payload"] * 2
