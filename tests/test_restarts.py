@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparetrace.operators import journeys, ledger as lg
 from sparetrace.operators.journey_reports import part_status
+from sparetrace.plans import streams
 from sparetrace.sources import trace_store
 from sparetrace.sources.readers import read_seed_list
 from sparetrace.sources.schemas import LEDGER_COLUMNS
@@ -36,6 +37,20 @@ def test_ledger_stream_goes_on_after_a_stop(spark, tmp_path, deliveries):
     assert sorted(r.txn_key for r in got.collect()) == [1, 2, 3, 4, 5, 6]
 
 
+@pytest.mark.parametrize("n_files", [0, 1, 3])
+def test_streams_read_a_table_that_is_a_file_or_a_folder_of_files(spark, tmp_path, n_files):
+    """Without files in a folder of its own (0), the table is a single file."""
+    folder = f"{tmp_path}/made" if n_files == 0 else f"{tmp_path}/in/declarations.parquet"
+    rows = spark.range(6).selectExpr("timestamp_ntz'2024-01-02 03:04:05' AS declaration_date", "'I' AS item",
+                                     "'DOA/FOA' AS reason_code", "id AS qty")
+    rows.repartition(max(n_files, 1)).write.parquet(folder)
+    if n_files == 0:
+        (tmp_path / "in").mkdir()
+        next((tmp_path / "made").glob("part-*")).rename(tmp_path / "in" / "declarations.parquet")
+    counts = streams.declaration_stream_counts_job(spark, f"{tmp_path}/in")
+    assert [(r.item, r.n, r.total_qty) for r in counts.collect()] == [("I", 5, 15)]
+
+
 def test_journey_status_goes_on_after_a_stop(spark, tmp_path, deliveries, sales_orders):
     seen = []
     for n, part in enumerate(deliveries):
