@@ -51,6 +51,12 @@ def test_streams_read_a_table_that_is_a_file_or_a_folder_of_files(spark, tmp_pat
     assert [(r.item, r.n, r.total_qty) for r in counts.collect()] == [("I", 5, 15)]
 
 
+def test_ledger_stream_reads_a_folder_of_files(spark, tmp_path):
+    rows = golden_ledger(spark)
+    rows.unionByName(rows).repartition(3).write.parquet(f"{tmp_path}/ledger.parquet")
+    assert sorted(r.txn_key for r in streams.ledger_stream_dedup_job(spark, str(tmp_path)).collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_journey_status_goes_on_after_a_stop(spark, tmp_path, deliveries, sales_orders):
     seen = []
     for n, part in enumerate(deliveries):
