@@ -78,6 +78,17 @@ def test_dbscan_cells_match_brute_force(spark, eps, min_pts):
     assert got == brute_dbscan(points, eps, min_pts)
 
 
+def test_dbscan_links_cells_that_only_inner_points_join(spark):
+    w = 1 / math.sqrt(2)
+    # Made-up points for the test: in each cell, the outermost ones are too far from the other cell.
+    cells = [[(0.95, 0.0), (0.0, 0.95), (0.9, 0.9)], [(2.05, 1.9), (2.9, 1.05), (2.1, 1.1)], [(9.1, 9.1), (9.2, 9.2), (9.3, 9.1)]]
+    points = {i + 1: (x * w, y * w) for i, (x, y) in enumerate(p for cell in cells for p in cell * 2)}
+    df = spark.createDataFrame([(k, *p) for k, p in points.items()], "journey_id long, s_a double, s_b double")
+    got = {r.journey_id: (r.cluster, r.is_core) for r in ml.dbscan(spark, df, ["a", "b"], eps=1.0).collect()}
+    assert got == brute_dbscan(points, 1.0, 5)
+    assert {c for c, _ in got.values()} == {1, 13}
+
+
 def test_exact_sample_sizes_and_repeatability(spark):
     df = spark.range(1, 1001).select(F.col("id").alias("journey_id"),
                                      F.when(F.col("id") % 7 == 0, "FOA").otherwise("Debrief").alias("part_status"))
