@@ -89,6 +89,15 @@ def test_dbscan_links_cells_that_only_inner_points_join(spark):
     assert {c for c, _ in got.values()} == {1, 13}
 
 
+def test_dbscan_leaves_no_linked_cells_for_the_point_by_point_check(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ml, "checkpoint_dir", lambda _spark: str(tmp_path))
+    points = spark.range(1, 4001).selectExpr("id AS journey_id", "id / 4000 AS s_a", "id % 7 / 70 AS s_b")
+    clusters = ml.dbscan(spark, points, ["a", "b"], eps=0.3).select("cluster").distinct().collect()
+    assert [r.cluster for r in clusters] == [1]
+    apart, = tmp_path.glob("dbscan-*/apart")
+    assert spark.read.parquet(str(apart)).isEmpty()
+
+
 def test_exact_sample_sizes_and_repeatability(spark):
     df = spark.range(1, 1001).select(F.col("id").alias("journey_id"),
                                      F.when(F.col("id") % 7 == 0, "FOA").otherwise("Debrief").alias("part_status"))
