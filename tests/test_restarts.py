@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from sparetrace.operators import journeys, ledger as lg
+from sparetrace.operators import journeys, ledger as lg, trace
 from sparetrace.operators.journey_reports import part_status
-from sparetrace.plans import streams
+from sparetrace.plans import streams, tracing
 from sparetrace.sources import trace_store
 from sparetrace.sources.readers import read_seed_list
-from sparetrace.sources.schemas import LEDGER_COLUMNS
+from sparetrace.sources.schemas import LEDGER_COLUMNS, TRACE_REQUESTS
 from sparetrace.streaming import journey_merge, journey_status, ledger_stream
 from tests.test_journeys import golden_ledger
+from tests.test_trace import golden_repairs
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +72,19 @@ def test_journey_status_goes_on_after_a_stop(spark, tmp_path, deliveries, sales_
     assert part_status(jl, lg.field_returns(jl)).first().part_status == "FOA"
 
 
+def test_seed_lag_ends_its_trace_after_the_first_hop(spark, tmp_path, monkeypatch):
+    tables = {"ledger": golden_ledger(spark), "repairs": golden_repairs(spark),
+              "sales_orders": spark.createDataFrame([], "so string, customer_po string"),
+              "trace_requests": spark.createDataFrame([(1, "rma", "RMA1", "B", None, dt.datetime(2024, 1, 1))],
+                                                      TRACE_REQUESTS)}
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    monkeypatch.setattr(trace, "checkpoint_dir", lambda _spark: str(tmp_path / "work"))
+    lag, = tracing.seed_lag_job(spark, f"{tmp_path}/in").collect()
+    assert (lag.seed_day, lag.hop_day, lag.seed_lag_days) == (dt.date(2023, 2, 4), dt.date(2023, 1, 15), 20)
+    assert {p.name for p in tmp_path.glob("work/trace-*/round_*")} == {"round_0000", "round_0001"}
+
+
 def test_merged_journeys_are_reported_once_for_each_delivery(spark, tmp_path, deliveries, sales_orders):
     first, second = deliveries
     state = str(tmp_path / "merge")
