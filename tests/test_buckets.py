@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from sparetrace.operators import trace
+from sparetrace.plans.context import Dataset
 from sparetrace.sources import buckets
+from sparetrace.sources.schemas import LEDGER
 from tests.test_journeys import golden_ledger
 from tests.test_trace import golden_repairs
 
@@ -33,6 +35,13 @@ def test_looking_up_keys_of_a_trace_shuffles_only_the_keys(spark, tmp_path, caps
     assert shuffles(asked.join(index, trace.LOOKED_UP), capsys) == 1
 
 
+def test_joins_with_the_clean_ledger_leave_its_rows_in_place(spark, tmp_path, capsys, no_broadcast):
+    golden_ledger(spark).to(spark.createDataFrame([], LEDGER).schema).write.parquet(f"{tmp_path}/ledger.parquet")
+    ledger = Dataset(spark, str(tmp_path)).ledger()
+    assert shuffles(spark.range(9).toDF("txn_key").join(ledger, "txn_key"), capsys) == 1
+    assert ledger.count() == golden_ledger(spark).count()
+
+
 def test_later_sessions_find_the_buckets(spark, tmp_path):
     earlier = {t.name for t in spark.catalog.listTables()}
     buckets.write_buckets(spark.range(50), f"{tmp_path}/it's", ["id"], 4)
