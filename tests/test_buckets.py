@@ -35,6 +35,26 @@ def test_looking_up_keys_of_a_trace_shuffles_only_the_keys(spark, tmp_path, caps
     assert shuffles(asked.join(index, trace.LOOKED_UP), capsys) == 1
 
 
+def sorts(df, capsys) -> int:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.count("Sort [")
+
+
+def test_traces_never_sort_the_key_index_or_the_ledger(spark, tmp_path, capsys, no_broadcast):
+    trace.write_trace_tables(golden_ledger(spark), golden_repairs(spark), None, f"{tmp_path}/tables")
+    index = trace.TraceTables(spark, f"{tmp_path}/tables").index
+    wanted = spark.createDataFrame([(1, "rma", "RMA1", item) for item in ("I1", "nowhere")],
+                                   "trace_id long, key_type string, key_value string, item string")
+    assert sorts(trace.look_up(wanted, index), capsys) == 0
+    rows = index.where("key_type = 'rma' AND key_value = 'RMA1' AND item = 'I1'").count()
+    assert trace.look_up(wanted, index).count() == rows
+    history = spark.createDataFrame([(1, 2, 0), (7, 2, 1)], "trace_id long, txn_key long, step int")
+    met = trace.history_rows(history, golden_ledger(spark))
+    assert sorts(met, capsys) == 0
+    assert {(r.trace_id, r.txn_key, r.step) for r in met.collect()} == {(1, 2, 0), (7, 2, 1)}
+
+
 def test_joins_with_the_clean_ledger_leave_its_rows_in_place(spark, tmp_path, capsys, no_broadcast):
     golden_ledger(spark).to(spark.createDataFrame([], LEDGER).schema).write.parquet(f"{tmp_path}/ledger.parquet")
     ledger = Dataset(spark, str(tmp_path)).ledger()
