@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sparetrace.operators import trace
+from sparetrace.operators import ingest, trace
 from sparetrace.plans.context import Dataset
 from sparetrace.sources import buckets
 from sparetrace.sources.schemas import LEDGER
@@ -62,6 +62,16 @@ def test_joins_with_the_clean_ledger_leave_its_rows_in_place(spark, tmp_path, ca
     assert ledger.count() == golden_ledger(spark).count()
 
 
+def test_clean_ledger_is_shuffled_once_and_never_aggregated(spark, capsys):
+    rows = golden_ledger(spark)
+    rows = rows.unionByName(rows).unionByName(rows.limit(1).selectExpr("* EXCEPT (item)", "CAST(NULL AS STRING) AS item"))
+    clean = ingest.clean_dealt_ledger(rows.repartition(3, "txn_key"))
+    assert shuffles(clean, capsys) == 1
+    clean.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert sorted(map(repr, clean.collect())) == sorted(map(repr, ingest.clean_ledger(rows).collect()))
+
+
 def test_later_sessions_find_the_buckets(spark, tmp_path):
     earlier = {t.name for t in spark.catalog.listTables()}
     buckets.write_buckets(spark.range(50), f"{tmp_path}/it's", ["id"], 4)
