@@ -62,6 +62,14 @@ def test_joins_with_the_clean_ledger_leave_its_rows_in_place(spark, tmp_path, ca
     assert ledger.count() == golden_ledger(spark).count()
 
 
+def test_the_clean_ledger_meets_its_journeys_in_place(spark, tmp_path, capsys, no_broadcast):
+    golden_ledger(spark).to(spark.createDataFrame([], LEDGER).schema).write.parquet(f"{tmp_path}/ledger.parquet")
+    spark.createDataFrame([("SO0", "PO1")], "so string, customer_po string").write.parquet(f"{tmp_path}/sales_orders.parquet")
+    ds = Dataset(spark, str(tmp_path))
+    assert shuffles(ds.ledger().join(ds.journeys(), "txn_key"), capsys) == 0
+    assert {(r.txn_key, r.journey_id) for r in ds.journey_ledger().collect()} == {(k, 1) for k in range(1, 7)}
+
+
 def test_clean_ledger_is_shuffled_once_and_never_aggregated(spark, capsys):
     rows = golden_ledger(spark)
     rows = rows.unionByName(rows).unionByName(rows.limit(1).selectExpr("* EXCEPT (item)", "CAST(NULL AS STRING) AS item"))

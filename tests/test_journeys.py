@@ -92,6 +92,30 @@ def test_components_resume_from_last_round(spark, tmp_path):
     assert all(first[i] == 1 for i in range(1, 41)) and first[101] == 100
 
 
+def test_contraction_leaves_ever_fewer_links(spark, tmp_path):
+    """A chain of ascending ids, which joining the smallest neighbour would shorten by one node in a round."""
+    chain = [(i, i + 1) for i in range(1, 2000)]
+    work = str(tmp_path / "rounds")
+    edges = spark.createDataFrame([*chain, (5000, 5001)], "a long, b long")
+    got = {r.node: r.root for r in journeys.contracted_components(edges, work).collect()}
+    assert got == {i: 1 for i in range(1, 2001)} | {5000: 5000, 5001: 5000}
+    left = [spark.read.parquet(str(p)).count() for p in sorted(tmp_path.glob("rounds/round_*/edges"))]
+    assert left[-1] == 0 and sum(left) < 2 * len(chain)
+    assert {r.node: r.root for r in journeys.contracted_components(edges, work).collect()} == got
+
+
+def test_orders_link_their_two_ends_only(spark):
+    """PO rows of an SO that no ledger row holds stay apart, and placeholders link just the pair that names them."""
+    keys = [(1, "SO1", None), (2, None, "PO1"), (3, None, "PO2"), (4, None, "PO3"), (5, None, "PO4"),
+            (6, "STOCK", None), (7, None, "PO5"), (8, "STOCK", None), (9, "{Blank}", None), (10, "{Blank}", None)]
+    rows = spark.createDataFrame([(k, "I1", None, None, None, so, None, po) for k, so, po in keys],
+                                 "txn_key long, item string, rma string, lpn string, job string, so string, sopo string, po string")
+    orders = spark.createDataFrame([("SO1", "PO1"), ("SO1", "PO2"), ("SO2", "PO3"), ("SO2", "PO4"), ("STOCK", "PO5")],
+                                   "so string, customer_po string")
+    got = {r.txn_key: r.journey_id for r in journeys.ledger_key_components(spark, rows, orders).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, 8: 6, 9: 9, 10: 10}
+
+
 # ------------------------------------------------------------ golden journey
 
 BLANK = "{Blank}"
